@@ -1,0 +1,29 @@
+"""Size checks that decide when a join side may be broadcast.
+
+A side is broadcast only after counting it against a bound; beyond the
+bound the join stays a shuffle join, and adaptive execution splits skewed
+partitions of the large side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup side that may be copied to every executor.  Lookups are
+# narrow (a handful of columns), so this stays well below executor memory.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Only ``max_rows + 1`` rows are ever counted, so the check stays cheap
+    even when the side turns out to be large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it is proven small enough."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
