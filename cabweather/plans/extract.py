@@ -30,7 +30,7 @@ from cabweather.schemas import (
     WEATHER_EXTRACT_COLUMNS,
     WEATHER_EXTRACT_SCHEMA,
 )
-from cabweather.sources.csv_io import read_csv, write_csv
+from cabweather.sources.csv_io import read_csv, read_csv_drift, write_csv
 from cabweather.sources.storage import run_folder
 
 
@@ -161,3 +161,13 @@ def weather_year_shards(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     """Observations of every year the window touches, all columns."""
     ctx = RunContext(spark, tables_dir, as_of)
     return ctx.observations().where(F.year("date").isin(ctx.window.years))
+
+
+def read_weather_extracts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Yearly weather extracts combined into one table, columns aligned by
+    name: the five extract columns typed, then any extra columns as text.
+    Every row is kept; a column a file lacks is null for its rows."""
+    raw = read_csv_drift(spark, paths, WEATHER_EXTRACT_COLUMNS)
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in WEATHER_EXTRACT_SCHEMA.fields]
+    extra = [c for c in raw.columns if c not in WEATHER_EXTRACT_COLUMNS]
+    return raw.select(*typed, *extra)
