@@ -13,7 +13,12 @@ from cabweather.functions.dates import DEFAULT_AS_OF
 from cabweather.functions.scalars import day_key, hhmm, month_key, second_rate
 from cabweather.operators import aggregates as agg
 from cabweather.operators.filters import filter_complete_route, max_rate_rule, min_duration_rule
-from cabweather.plans.common import RunContext
+from cabweather.plans.common import (
+    CLEAN_TRIPS_SQL,
+    EXTRACT_COLUMNS_SQL,
+    MONEY_SUM_SQL,
+    RunContext,
+)
 from cabweather.schemas import EXTRACT_COLUMNS, MONEY
 
 
@@ -222,3 +227,134 @@ def trip_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.count(F.when(F.col("b") == n, 1)).alias(n) for n in names]
     return (t.groupBy("ym").agg(F.count(F.lit(1)).alias("rows_total"), *counts)
             .select("ym", "rows_total", *names))
+
+
+# Reference SQL (DuckDB) for the default window; see plans.common.
+ROUTE_STATS_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL})
+SELECT pickup_location, dropoff_location, count(trip_total) AS cnt, avg(trip_total) AS avg_trip_total
+FROM clean WHERE pickup_location IS NOT NULL AND dropoff_location IS NOT NULL
+GROUP BY pickup_location, dropoff_location"""
+
+TOP_ROUTES_SQL = f"""
+{ROUTE_STATS_SQL}
+ORDER BY cnt DESC, pickup_location, dropoff_location LIMIT 10"""
+
+TAXI_INCOME_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL})
+SELECT taxi_id, {MONEY_SUM_SQL} AS total_income FROM clean GROUP BY taxi_id"""
+
+TOP_TAXIS_BY_INCOME_SQL = f"""
+{TAXI_INCOME_SQL}
+ORDER BY total_income DESC, taxi_id ASC NULLS LAST LIMIT 100"""
+
+TOP_TAXIS_FLAT_SQL = f"""
+WITH top AS ({TOP_TAXIS_BY_INCOME_SQL}),
+ranked AS (SELECT *, row_number() OVER (ORDER BY total_income DESC, taxi_id ASC NULLS LAST) - 1 AS r
+           FROM top)
+SELECT CAST(2 * r AS INTEGER) AS pos, taxi_id AS item FROM ranked
+UNION ALL
+SELECT CAST(2 * r + 1 AS INTEGER) AS pos, CAST(total_income AS VARCHAR) AS item FROM ranked"""
+
+_TOP_EARNERS_SQL = f"""
+SELECT taxi_id FROM ({TAXI_INCOME_SQL}) WHERE taxi_id IS NOT NULL
+ORDER BY total_income DESC, taxi_id LIMIT 100"""
+
+TRIPS_OF_TOP_EARNERS_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL})
+SELECT {EXTRACT_COLUMNS_SQL} FROM clean WHERE taxi_id IN ({_TOP_EARNERS_SQL})"""
+
+_QUARTILES_SQL = """
+CAST(trunc(quantile_cont({v}, 0.25)) AS INTEGER) AS percentile_25,
+CAST(trunc(quantile_cont({v}, 0.5)) AS INTEGER) AS percentile_50,
+CAST(trunc(quantile_cont({v}, 0.75)) AS INTEGER) AS percentile_75"""
+
+TAXI_FARE_QUARTILES_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL})
+SELECT taxi_id, {_QUARTILES_SQL.format(v="trip_total")}
+FROM clean WHERE taxi_id IS NOT NULL GROUP BY taxi_id"""
+
+TOP_EARNER_FARE_QUARTILES_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL})
+SELECT taxi_id, {_QUARTILES_SQL.format(v="trip_total")}
+FROM clean WHERE taxi_id IN ({_TOP_EARNERS_SQL}) GROUP BY taxi_id"""
+
+TAXI_DAILY_INCOME_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL})
+SELECT taxi_id, CAST(trip_start_timestamp AS DATE) AS date, {MONEY_SUM_SQL} AS trip_total_daily
+FROM clean GROUP BY taxi_id, CAST(trip_start_timestamp AS DATE)"""
+
+TAXI_DAILY_INCOME_QUARTILES_SQL = f"""
+WITH daily AS ({TAXI_DAILY_INCOME_SQL})
+SELECT taxi_id, {_QUARTILES_SQL.format(v="CAST(trip_total_daily AS DOUBLE)")}
+FROM daily GROUP BY taxi_id"""
+
+SECOND_RATE_QUANTILES_EXACT_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL}), r AS (SELECT trip_total / trip_seconds AS x FROM clean)
+SELECT 0.25::DOUBLE AS probability, quantile_cont(x, 0.25) AS second_rate FROM r
+UNION ALL SELECT 0.5::DOUBLE, quantile_cont(x, 0.5) FROM r
+UNION ALL SELECT 0.75::DOUBLE, quantile_cont(x, 0.75) FROM r
+UNION ALL SELECT 0.9::DOUBLE, quantile_cont(x, 0.9) FROM r
+UNION ALL SELECT 0.99::DOUBLE, quantile_cont(x, 0.99) FROM r"""
+
+MONTHLY_ROUTE_COUNTS_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL})
+SELECT strftime(trip_start_timestamp, '%Y-%m') AS ym, pickup_location, dropoff_location,
+       count(*) AS trips, {MONEY_SUM_SQL} AS total
+FROM clean WHERE pickup_location IS NOT NULL AND dropoff_location IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+AREA_HOURLY_DEMAND_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL})
+SELECT pickup_community_area, CAST(hour(trip_start_timestamp) AS INTEGER) AS hour, count(*) AS trips,
+       avg(trip_seconds) AS mean_seconds, avg(trip_total / trip_seconds) AS mean_rate
+FROM clean GROUP BY 1, 2"""
+
+COMPANY_MONTHLY_INCOME_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL})
+SELECT company, strftime(trip_start_timestamp, '%Y-%m') AS ym, count(*) AS trips,
+       {MONEY_SUM_SQL} AS income, count(DISTINCT taxi_id) AS taxis
+FROM clean GROUP BY 1, 2"""
+
+PAYMENT_MIX_MONTHLY_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL}),
+t AS (SELECT strftime(trip_start_timestamp, '%Y-%m') AS ym, payment_type, count(*) AS trips,
+             {MONEY_SUM_SQL} AS income FROM clean GROUP BY 1, 2)
+SELECT ym, payment_type, trips, income,
+       CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY ym) AS trip_share FROM t"""
+
+TAXI_MONTHLY_INCOME_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL})
+SELECT taxi_id, strftime(trip_start_timestamp, '%Y-%m') AS ym, count(*) AS trips,
+       {MONEY_SUM_SQL} AS income, count(DISTINCT CAST(trip_start_timestamp AS DATE)) AS days,
+       CAST(sum(trip_seconds) AS DOUBLE) / 3600 AS meter_hours
+FROM clean GROUP BY 1, 2"""
+
+HIGH_RATE_TRIPS_SQL = """
+SELECT unique_key, taxi_id, trip_start_timestamp, trip_seconds, trip_total,
+       trip_total / trip_seconds AS second_rate
+FROM taxi_trips
+WHERE trip_seconds > 60 AND trip_total IS NOT NULL AND trip_total / trip_seconds > 1"""
+
+TRIP_TIME_KEYS_SQL = """
+SELECT unique_key, CAST(trip_start_timestamp AS DATE) AS date,
+       CAST(hour(trip_start_timestamp) * 100 + minute(trip_start_timestamp) AS INTEGER) AS time,
+       strftime(trip_start_timestamp, '%Y-%m') AS ym
+FROM taxi_trips"""
+
+TRIP_CLEANING_REPORT_SQL = """
+WITH b AS (
+  SELECT strftime(trip_start_timestamp, '%Y-%m') AS ym,
+         CASE WHEN trip_seconds IS NULL THEN 'null_seconds'
+              WHEN trip_seconds <= 60 THEN 'short_seconds'
+              WHEN trip_total IS NULL THEN 'null_total'
+              WHEN trip_total / trip_seconds > 1 THEN 'high_rate'
+              ELSE 'kept' END AS b
+  FROM taxi_trips)
+SELECT ym, count(*) AS rows_total,
+       count(*) FILTER (WHERE b = 'null_seconds') AS null_seconds,
+       count(*) FILTER (WHERE b = 'short_seconds') AS short_seconds,
+       count(*) FILTER (WHERE b = 'null_total') AS null_total,
+       count(*) FILTER (WHERE b = 'high_rate') AS high_rate,
+       count(*) FILTER (WHERE b = 'kept') AS kept
+FROM b GROUP BY ym"""

@@ -21,7 +21,13 @@ from cabweather.operators.filters import (
     plausible_since,
 )
 from cabweather.operators.sizing import maybe_broadcast
-from cabweather.plans.common import RunContext
+from cabweather.plans.common import (
+    BOX_STATIONS_SQL,
+    CLEAN_TRIPS_SQL,
+    EXTRACT_COLUMNS_SQL,
+    PLAUSIBLE_SINCE_SQL,
+    RunContext,
+)
 from cabweather.schemas import (
     EXTRACT_COLUMNS,
     EXTRACT_SCHEMA,
@@ -171,3 +177,48 @@ def read_weather_extracts(spark: SparkSession, paths: list[str]) -> DataFrame:
     typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in WEATHER_EXTRACT_SCHEMA.fields]
     extra = [c for c in raw.columns if c not in WEATHER_EXTRACT_COLUMNS]
     return raw.select(*typed, *extra)
+
+
+# Reference SQL (DuckDB); see plans.common.
+EXTRACT_CLEAN_TRIPS_SQL = f"SELECT {EXTRACT_COLUMNS_SQL} FROM ({CLEAN_TRIPS_SQL})"
+
+EXTRACT_CLEAN_TRIPS_WHOLE_END_DAY_SQL = f"""
+SELECT {EXTRACT_COLUMNS_SQL} FROM (
+  SELECT *, CAST(year(trip_start_timestamp) AS INTEGER) AS yr FROM taxi_trips
+  WHERE trip_start_timestamp >= TIMESTAMP '2022-08-01 00:00:00'
+    AND trip_start_timestamp < TIMESTAMP '2023-10-01 00:00:00'
+    AND trip_seconds > 60 AND trip_total / trip_seconds <= 1)"""
+
+PLAUSIBLE_TRIPS_SINCE_SQL = f"SELECT {EXTRACT_COLUMNS_SQL} FROM ({PLAUSIBLE_SINCE_SQL})"
+
+COORDINATE_RANGE_SQL = f"""
+WITH t AS ({PLAUSIBLE_SINCE_SQL}),
+p AS (SELECT pickup_latitude AS lat, pickup_longitude AS lon FROM t
+      UNION ALL SELECT dropoff_latitude, dropoff_longitude FROM t)
+SELECT max(lat) AS latitude_max, min(lat) AS latitude_min,
+       max(lon) AS longitude_max, min(lon) AS longitude_min FROM p"""
+
+DISTINCT_PICKUP_POINTS_SQL = f"""
+SELECT DISTINCT pickup_location AS location, pickup_latitude AS latitude,
+       pickup_longitude AS longitude FROM ({PLAUSIBLE_SINCE_SQL})"""
+
+ENDPOINT_UNION_SQL = f"""
+WITH t AS ({PLAUSIBLE_SINCE_SQL})
+SELECT pickup_location AS location, pickup_latitude AS latitude, pickup_longitude AS longitude FROM t
+UNION
+SELECT dropoff_location, dropoff_latitude, dropoff_longitude FROM t"""
+
+EXTRACT_BOX_STATIONS_SQL = f"SELECT id, latitude, longitude, state, name FROM ({BOX_STATIONS_SQL})"
+
+STATIONS_IN_COMPUTED_BOX_SQL = f"""
+WITH box AS ({COORDINATE_RANGE_SQL})
+SELECT id, latitude, longitude, state, name FROM weather_stations, box
+WHERE latitude BETWEEN latitude_min - 0.05 AND latitude_max + 0.05
+  AND longitude BETWEEN longitude_min - 0.05 AND longitude_max + 0.05"""
+
+EXTRACT_WINDOW_WEATHER_SQL = f"""
+SELECT id, date, element, value, time FROM weather_observations
+WHERE date BETWEEN DATE '2022-08-01' AND DATE '2023-09-30'
+  AND id IN (SELECT id FROM ({BOX_STATIONS_SQL}))"""
+
+WEATHER_YEAR_SHARDS_SQL = "SELECT * FROM weather_observations WHERE year(date) IN (2022, 2023)"

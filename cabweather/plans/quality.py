@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cabweather.functions.dates import rolling_window_columns
 from cabweather.functions.scalars import month_key, observation_time
-from cabweather.plans.common import RunContext
+from cabweather.plans.common import READING_TIME_SQL, RunContext
 from cabweather.schemas import OBSERVATION_COLUMNS, TRIP_COLUMNS
 
 
@@ -75,3 +75,38 @@ def rolling_window_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = trips.select(F.to_date("trip_start_timestamp").alias("as_of")).distinct()
     cols = rolling_window_columns("as_of")
     return days.select("as_of", *[c.alias(n) for n, c in cols.items()])
+
+
+# Reference SQL (DuckDB); see plans.common.
+DEDUPE_TRIP_ROWS_SQL = "SELECT DISTINCT * FROM taxi_trips"
+
+TRIP_KEY_CONFLICTS_SQL = """
+WITH seen AS (SELECT unique_key, count(*) AS rows_seen FROM taxi_trips GROUP BY unique_key
+              HAVING count(*) > 1),
+versions AS (SELECT unique_key, count(*) AS versions
+             FROM (SELECT DISTINCT * FROM taxi_trips) GROUP BY unique_key)
+SELECT seen.unique_key, rows_seen, versions FROM seen JOIN versions USING (unique_key)"""
+
+WEATHER_QUALITY_REPORT_SQL = """
+WITH o AS (SELECT *, strftime(date, '%Y-%m') AS ym FROM weather_observations),
+d AS (SELECT id, ym, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM o) GROUP BY id, ym)
+SELECT o.id, o.ym, count(*) AS readings,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE time IS NULL) AS null_times,
+       count(*) FILTER (WHERE qflag IS NOT NULL) AS flagged,
+       count(*) - any_value(d.distinct_rows) AS repeated
+FROM o JOIN d ON o.id = d.id AND o.ym = d.ym GROUP BY o.id, o.ym"""
+
+STATION_DAILY_PRECIPITATION_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM weather_observations WHERE element = 'PRCP'),
+t AS (SELECT *, {READING_TIME_SQL} AS t FROM d)
+SELECT id, date, count(*) AS readings, sum(value) AS total,
+       first(value ORDER BY t DESC, value DESC NULLS LAST) AS latest_value
+FROM t GROUP BY id, date"""
+
+ROLLING_WINDOW_BOUNDS_SQL = """
+WITH d AS (SELECT DISTINCT CAST(trip_start_timestamp AS DATE) AS as_of FROM taxi_trips),
+w AS (SELECT as_of, CAST(date_trunc('month', as_of) - INTERVAL 14 MONTH AS DATE) AS window_start,
+             CAST(date_trunc('month', as_of) - INTERVAL 1 DAY AS DATE) AS window_end FROM d)
+SELECT as_of, window_start, window_end, CAST(year(window_start) AS INTEGER) AS start_year,
+       CAST(year(window_end) AS INTEGER) AS end_year FROM w"""

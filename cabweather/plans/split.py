@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabweather.functions.dates import DEFAULT_AS_OF
 from cabweather.functions.scalars import month_key
-from cabweather.plans.common import RunContext
+from cabweather.plans.common import (
+    BOX_STATIONS_SQL,
+    CLEAN_TRIPS_SQL,
+    EXTRACT_COLUMNS_SQL,
+    RunContext,
+)
 from cabweather.plans.extract import window_weather
 from cabweather.schemas import EXTRACT_COLUMNS, WEATHER_EXTRACT_COLUMNS
 from cabweather.sources.storage import read_partitioned, run_folder, write_partitioned
@@ -84,3 +89,25 @@ def monthly_refresh_keep_months(spark: SparkSession, tables_dir: str,
     store_trips_by_month(RunContext(spark, tables_dir, second_as_of), path,
                          replace_months_only=True)
     return read_trips_by_month(spark, path)
+
+
+# Reference SQL (DuckDB); see plans.common.
+SPLIT_TRIPS_BY_MONTH_SQL = f"""
+SELECT {EXTRACT_COLUMNS_SQL}, strftime(trip_start_timestamp, '%Y-%m') AS ym
+FROM ({CLEAN_TRIPS_SQL})"""
+
+SPLIT_WEATHER_BY_MONTH_SQL = f"""
+SELECT id, date, element, value, time, strftime(date, '%Y-%m') AS ym FROM weather_observations
+WHERE date BETWEEN DATE '2022-08-01' AND DATE '2023-09-30'
+  AND id IN (SELECT id FROM ({BOX_STATIONS_SQL}))"""
+
+MONTHLY_REFRESH_KEEP_MONTHS_SQL = f"""
+WITH later AS (
+  SELECT *, CAST(year(trip_start_timestamp) AS INTEGER) AS yr FROM taxi_trips
+  WHERE trip_start_timestamp BETWEEN TIMESTAMP '2022-10-01 00:00:00' AND TIMESTAMP '2023-11-30 00:00:00'
+    AND trip_seconds > 60 AND trip_total / trip_seconds <= 1),
+earlier AS ({CLEAN_TRIPS_SQL})
+SELECT {EXTRACT_COLUMNS_SQL}, strftime(trip_start_timestamp, '%Y-%m') AS ym FROM later
+UNION ALL
+SELECT {EXTRACT_COLUMNS_SQL}, strftime(trip_start_timestamp, '%Y-%m') AS ym FROM earlier
+WHERE strftime(trip_start_timestamp, '%Y-%m') < '2022-10'"""

@@ -12,7 +12,7 @@ from cabweather.functions.dates import DEFAULT_AS_OF
 from cabweather.operators import endpoints, spatial
 from cabweather.operators.filters import filter_element, filter_weather_period
 from cabweather.operators.sizing import maybe_broadcast
-from cabweather.plans.common import RunContext
+from cabweather.plans.common import CLEAN_TRIPS_SQL, RunContext
 from cabweather.schemas import NEAREST_SCHEMA
 from cabweather.sources.csv_io import read_csv, write_csv
 from cabweather.sources.storage import run_folder
@@ -143,3 +143,18 @@ def dropoff_station_lookup(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
             & (F.col("dropoff_longitude") == F.col("trip_longitude")))
     return trips.join(lookup, cond, "left").select("unique_key", "dropoff_location", "id",
                                                     "name", "distance")
+
+
+# Reference SQL (DuckDB); see plans.common.
+TRIP_LOCATIONS_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL})
+SELECT pickup_location AS location, pickup_latitude AS latitude, pickup_longitude AS longitude
+FROM clean WHERE pickup_location IS NOT NULL
+UNION
+SELECT dropoff_location, dropoff_latitude, dropoff_longitude FROM clean
+WHERE dropoff_location IS NOT NULL"""
+
+LOCATION_BOUNDING_BOX_SQL = f"""
+SELECT max(latitude) AS latitude_max, min(latitude) AS latitude_min,
+       max(longitude) AS longitude_max, min(longitude) AS longitude_min
+FROM ({TRIP_LOCATIONS_SQL})"""

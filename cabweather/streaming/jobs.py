@@ -30,7 +30,13 @@ from cabweather.operators.filters import (
 from cabweather.operators.sizing import maybe_broadcast
 from cabweather.plans.trip_weather import combined_from_tables, window_readings
 from cabweather.operators import endpoints, spatial
-from cabweather.plans.common import RunContext
+from cabweather.plans.common import (
+    BOX_STATIONS_SQL,
+    CLEAN_TRIPS_SQL,
+    EXTRACT_COLUMNS_SQL,
+    MONEY_SUM_SQL,
+    RunContext,
+)
 from cabweather.schemas import (
     COMBINED_COLUMNS,
     EXTRACT_COLUMNS,
@@ -214,3 +220,38 @@ def stream_trip_weather(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     _run(stream.writeStream.option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).foreachBatch(enrich_batch).start())
     return spark.read.parquet(table).select(*COMBINED_COLUMNS)
+
+
+# Reference SQL (DuckDB) of each stream's final stored result; see plans.common.
+STREAM_CLEAN_TRIPS_SQL = f"SELECT {EXTRACT_COLUMNS_SQL} FROM ({CLEAN_TRIPS_SQL})"
+
+STREAM_DEDUPE_TRIP_ROWS_SQL = "SELECT DISTINCT * FROM taxi_trips"
+
+STREAM_ROUTE_COUNTS_SQL = f"""
+SELECT pickup_location, dropoff_location, count(*) AS trips, {MONEY_SUM_SQL} AS total
+FROM taxi_trips
+WHERE trip_seconds > 60 AND trip_total IS NOT NULL AND trip_total / trip_seconds <= 1
+  AND pickup_location IS NOT NULL AND dropoff_location IS NOT NULL
+GROUP BY pickup_location, dropoff_location"""
+
+STREAM_HOURLY_PICKUPS_SQL = f"""
+SELECT date_trunc('hour', trip_start_timestamp) AS window_start, pickup_community_area,
+       count(*) AS trips, {MONEY_SUM_SQL} AS revenue
+FROM taxi_trips GROUP BY 1, 2"""
+
+STREAM_TAXI_SHIFTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM taxi_trips WHERE taxi_id IS NOT NULL),
+o AS (SELECT taxi_id, trip_start_timestamp AS ts, trip_total,
+             lag(trip_start_timestamp) OVER (PARTITION BY taxi_id ORDER BY trip_start_timestamp) AS prev
+      FROM d),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch(ts) - epoch(prev) >= 7200 THEN 1 ELSE 0 END)
+               OVER (PARTITION BY taxi_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS shift_no
+      FROM o)
+SELECT taxi_id, min(ts) AS shift_start, max(ts) AS shift_end, count(*) AS trips,
+       {MONEY_SUM_SQL} AS income
+FROM s GROUP BY taxi_id, shift_no"""
+
+STREAM_WEATHER_MONTHLY_SQL = f"""
+SELECT id, date, element, value, time, strftime(date, '%Y-%m') AS ym FROM weather_observations
+WHERE date BETWEEN DATE '2022-08-01' AND DATE '2023-09-30'
+  AND id IN (SELECT id FROM ({BOX_STATIONS_SQL}))"""
