@@ -4,7 +4,7 @@
 between two points on the WGS-84 ellipsoid, by Vincenty's inverse method
 (Survey Review, 1975).  Each iteration is one projection of native functions,
 so the computation stays inside generated code, with no Python worker.
-Eight iterations settle the longitude on the auxiliary sphere far below a
+Ten iterations settle the longitude on the auxiliary sphere far below a
 millimetre for any pair that is not nearly antipodal; for nearly antipodal
 pairs the method does not settle and the result is only approximate.
 """
@@ -27,7 +27,7 @@ MIN_RADIUS = WGS84_A * (1 - (2 * WGS84_F - WGS84_F ** 2))
 # Shortest length of one degree of latitude (at the equator), in metres.
 MIN_METRES_PER_DEGREE_LAT = MIN_RADIUS * math.pi / 180
 
-ITERATIONS = 8
+ITERATIONS = 10
 
 _TEMP = ["_g_l", "_g_su1", "_g_cu1", "_g_su2", "_g_cu2", "_g_lam"]
 
@@ -85,3 +85,27 @@ def with_geodesic_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2:
              f" - {big_b} / 6D * {c2m} * (-3D + 4D * pow({ss}, 2)) * (-3D + 4D * pow({c2m}, 2)))))")
     df = df.withColumn(name, F.expr(f"{_num(b)} * {big_a} * ({t['sig']} - {delta})"))
     return df.drop(*_TEMP)
+
+
+# Mean Earth radius in metres, for great-circle bounds.
+MEAN_RADIUS = 6371008.8
+# The WGS-84 geodesic and the great circle on the mean sphere differ by
+# less than 0.6 percent for any pair of points; 1 percent bounds both ways.
+SPHERE_RATIO_MARGIN = 0.01
+
+
+def great_circle_distance(lat1: str, lon1: str, lat2: str, lon2: str) -> F.Column:
+    """Haversine distance in metres on the mean sphere: a cheap bound on the
+    ellipsoidal distance, within ``SPHERE_RATIO_MARGIN`` of it."""
+    c = F.col
+    p1, p2 = F.radians(c(lat1)), F.radians(c(lat2))
+    dp = p2 - p1
+    dl = F.radians(c(lon2) - c(lon1))
+    h = F.sin(dp / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dl / 2) ** 2
+    return 2 * MEAN_RADIUS * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+
+
+def iterations_for(max_degrees: float) -> int:
+    """Vincenty iterations needed for pairs at most ``max_degrees`` apart on
+    each axis: short pairs settle to well under a millimetre in five."""
+    return 5 if max_degrees <= 10 else ITERATIONS

@@ -16,12 +16,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabweather.functions.geodesy import (
     MIN_METRES_PER_DEGREE_LAT,
     MIN_RADIUS,
+    SPHERE_RATIO_MARGIN,
+    great_circle_distance,
+    iterations_for,
     with_geodesic_distance,
 )
 from cabweather.operators.sizing import BROADCAST_MAX_ROWS, maybe_broadcast
@@ -52,19 +55,22 @@ def as_stations(stations: DataFrame) -> DataFrame:
 def with_distance(pairs: DataFrame,
                   a: tuple[str, str] = ("trip_latitude", "trip_longitude"),
                   b: tuple[str, str] = ("station_latitude", "station_longitude"),
-                  name: str = "distance") -> DataFrame:
-    """Adds the WGS-84 geodesic distance in metres between two points."""
-    return with_geodesic_distance(pairs, a[0], a[1], b[0], b[1], name)
+                  name: str = "distance", max_degrees: float = 180.0) -> DataFrame:
+    """Adds the WGS-84 geodesic distance in metres between two points that
+    are at most ``max_degrees`` apart on each axis."""
+    return with_geodesic_distance(pairs, a[0], a[1], b[0], b[1], name,
+                                  iterations_for(max_degrees))
 
 
 def band_join(points: DataFrame, stations: DataFrame, degrees: float = DEFAULT_BAND,
               wrap_longitude: bool = False,
-              broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+              broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+              distance: bool = True) -> DataFrame:
     """Candidate pairs: stations within ``degrees`` of a point on both axes.
 
     Edges are included and null coordinates give no pair.  Longitudes do not
     wrap at the antimeridian unless ``wrap_longitude`` is set.  Each pair
-    appears once, with its geodesic ``distance``.
+    appears once, with its geodesic ``distance`` unless ``distance`` is off.
     """
     cell = degrees * (1 + 1e-6)
     pts = (points
@@ -91,7 +97,25 @@ def band_join(points: DataFrame, stations: DataFrame, degrees: float = DEFAULT_B
              .where((F.abs(F.col("station_latitude") - F.col("trip_latitude")) <= degrees)
                     & (F.abs(F.col("_band_lon") - F.col("trip_longitude")) <= degrees))
              .drop("_cell_lat", "_cell_lon", "_band_lon"))
-    return with_distance(pairs)
+    return with_distance(pairs, max_degrees=degrees) if distance else pairs
+
+
+def near_candidates(pairs: DataFrame) -> DataFrame:
+    """Drops candidates that cannot be a point's nearest station.
+
+    The great-circle distance bounds the ellipsoidal one within a known
+    ratio, so a candidate whose lower bound exceeds the smallest upper bound
+    of its point is provably farther than another candidate.  The window
+    runs within the point partitions the candidates already have.
+    """
+    rough = great_circle_distance("trip_latitude", "trip_longitude",
+                                  "station_latitude", "station_longitude")
+    by_point = Window.partitionBy(*POINT_KEY)
+    return (pairs.withColumn("_rough", rough)
+            .withColumn("_reach", F.min(F.col("_rough")).over(by_point)
+                        * (1 + SPHERE_RATIO_MARGIN))
+            .where(F.col("_rough") * (1 - SPHERE_RATIO_MARGIN) <= F.col("_reach"))
+            .drop("_rough", "_reach"))
 
 
 def nearest_of_candidates(pairs: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -111,8 +135,13 @@ def nearest_of_candidates(pairs: DataFrame, extra: list[str] | None = None) -> D
 
 def nearest_join(points: DataFrame, stations: DataFrame, degrees: float = DEFAULT_BAND,
                  broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Nearest station within the band; a point with no candidate has no row."""
-    pairs = band_join(points, stations, degrees, broadcast_max_rows=broadcast_max_rows)
+    """Nearest station within the band; a point with no candidate has no row.
+
+    Only candidates that may be nearest get the exact geodesic distance.
+    """
+    pairs = band_join(points, stations, degrees, broadcast_max_rows=broadcast_max_rows,
+                      distance=False)
+    pairs = with_distance(near_candidates(pairs), max_degrees=degrees)
     return nearest_of_candidates(pairs).select(*NEAREST_COLUMNS)
 
 
@@ -174,7 +203,8 @@ def nearest_join_global(points: DataFrame, stations: DataFrame,
     band = start
     while True:
         pairs = band_join(remaining, stations, band, wrap_longitude=True,
-                          broadcast_max_rows=broadcast_max_rows)
+                          broadcast_max_rows=broadcast_max_rows, distance=False)
+        pairs = with_distance(near_candidates(pairs), max_degrees=band)
         nearest = nearest_of_candidates(pairs)
         settled = _checkpointed(nearest.where(F.col("distance") <= _unseen_bound(band))
                                 .select(*NEAREST_COLUMNS))
