@@ -35,9 +35,11 @@ def shifts_of(trips: DataFrame, gap_seconds: int = 7200) -> DataFrame:
     previous = F.coalesce(F.col("prev_secs"), F.col("before_secs"))
     rows = rows.withColumn(
         "is_start", previous.isNull() | (F.col("secs") - previous >= gap_seconds))
+    # The frame takes in trips with the same start, so equal starts always
+    # share a shift whatever order the window gives them.
     rows = rows.withColumn(
         "start_here", F.last(F.when(F.col("is_start"), F.col("secs")), ignorenulls=True)
-        .over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .over(in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
 
     opened = rows.groupBy("taxi_id", "chunk").agg(
         F.max(F.when(F.col("is_start"), F.col("secs"))).alias("last_start"))
