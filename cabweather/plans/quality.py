@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from cabweather.functions.dates import rolling_window_columns
 from cabweather.functions.scalars import month_key, observation_time
-from cabweather.plans.common import READING_TIME_SQL, RunContext
+from cabweather.functions.dates import DEFAULT_AS_OF
+from cabweather.operators.filters import filter_weather_period
+from cabweather.operators.sizing import maybe_broadcast
+from cabweather.plans.common import BOX_STATIONS_SQL, READING_TIME_SQL, RunContext
 from cabweather.schemas import OBSERVATION_COLUMNS, TRIP_COLUMNS
 
 
@@ -77,6 +80,21 @@ def rolling_window_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days.select("as_of", *[c.alias(n) for n, c in cols.items()])
 
 
+def station_element_coverage(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per box station and element: on how many days of the window it
+    reported, how many readings, its first and last day, and the share of
+    the window's days covered.  Shows which stations can actually feed a
+    weather match for a given element."""
+    ctx = RunContext(spark, tables_dir, as_of)
+    obs = filter_weather_period(ctx.observations(), ctx.window, ["id", "date", "element"])
+    obs = obs.join(maybe_broadcast(ctx.box_stations().select("id")), "id", "left_semi")
+    window_days = (ctx.window.end - ctx.window.start).days + 1
+    return (obs.groupBy("id", "element")
+            .agg(F.count_distinct("date").alias("days"), F.count(F.lit(1)).alias("readings"),
+                 F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+            .withColumn("day_share", F.col("days") / F.lit(float(window_days))))
+
+
 # Reference SQL (DuckDB); see plans.common.
 DEDUPE_TRIP_ROWS_SQL = "SELECT DISTINCT * FROM taxi_trips"
 
@@ -110,3 +128,13 @@ w AS (SELECT as_of, CAST(date_trunc('month', as_of) - INTERVAL 14 MONTH AS DATE)
              CAST(date_trunc('month', as_of) - INTERVAL 1 DAY AS DATE) AS window_end FROM d)
 SELECT as_of, window_start, window_end, CAST(year(window_start) AS INTEGER) AS start_year,
        CAST(year(window_end) AS INTEGER) AS end_year FROM w"""
+
+STATION_ELEMENT_COVERAGE_SQL = f"""
+SELECT id, element, count(DISTINCT date) AS days, count(*) AS readings,
+       min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT date) / CAST(date_diff('day', DATE '2022-08-01', DATE '2023-09-30') + 1 AS DOUBLE)
+         AS day_share
+FROM weather_observations
+WHERE date BETWEEN DATE '2022-08-01' AND DATE '2023-09-30'
+  AND id IN (SELECT id FROM ({BOX_STATIONS_SQL}))
+GROUP BY id, element"""
