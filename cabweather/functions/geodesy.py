@@ -2,8 +2,9 @@
 
 ``with_geodesic_distance`` adds the length in metres of the shortest path
 between two points on the WGS-84 ellipsoid, by Vincenty's inverse method
-(Survey Review, 1975).  Each iteration is one projection of native functions,
-so the computation stays inside generated code, with no Python worker.
+(Survey Review, 1975).  Each iteration is two short projections of native
+functions, so the computation stays inside generated code, with no Python
+worker.
 Ten iterations settle the longitude on the auxiliary sphere far below a
 millimetre for any pair that is not nearly antipodal; for nearly antipodal
 pairs the method does not settle and the result is only approximate.
@@ -29,7 +30,7 @@ MIN_METRES_PER_DEGREE_LAT = MIN_RADIUS * math.pi / 180
 
 ITERATIONS = 10
 
-_TEMP = ["_g_l", "_g_su1", "_g_cu1", "_g_su2", "_g_cu2", "_g_lam"]
+_TEMP = ["_g_l", "_g_su1", "_g_cu1", "_g_su2", "_g_cu2", "_g_lam", "_g_ss", "_g_cs", "_g_sa"]
 
 
 def _num(x: float) -> str:
@@ -37,18 +38,23 @@ def _num(x: float) -> str:
     return f"{x!r}D"
 
 
-def _sigma_terms() -> dict[str, str]:
-    """SQL text of the angular distance and azimuth terms for the current
-    ``_g_lam``.  Terms repeat inside larger terms; code generation evaluates
-    each repeated subexpression once per row."""
+def _with_sigma(df: DataFrame) -> DataFrame:
+    """Adds ``_g_ss``, ``_g_cs`` and ``_g_sa``: sine and cosine of the
+    angular distance and sine of the azimuth for the current ``_g_lam``."""
     sl, cl = "sin(_g_lam)", "cos(_g_lam)"
     ss = (f"sqrt(pow(_g_cu2 * {sl}, 2) + "
           f"pow(_g_cu1 * _g_su2 - _g_su1 * _g_cu2 * {cl}, 2))")
-    cs = f"(_g_su1 * _g_su2 + _g_cu1 * _g_cu2 * {cl})"
-    sa = f"(CASE WHEN {ss} = 0 THEN 0D ELSE _g_cu1 * _g_cu2 * {sl} / {ss} END)"
-    csa = f"(1D - {sa} * {sa})"
-    c2m = f"(CASE WHEN {csa} = 0 THEN 0D ELSE {cs} - 2D * _g_su1 * _g_su2 / {csa} END)"
-    return {"ss": ss, "cs": cs, "sig": f"atan2({ss}, {cs})", "sa": sa, "csa": csa, "c2m": c2m}
+    df = df.withColumns({"_g_ss": F.expr(ss),
+                         "_g_cs": F.expr(f"_g_su1 * _g_su2 + _g_cu1 * _g_cu2 * {cl}")})
+    return df.withColumn("_g_sa", F.expr(
+        f"CASE WHEN _g_ss = 0 THEN 0D ELSE _g_cu1 * _g_cu2 * {sl} / _g_ss END"))
+
+
+def _terms() -> dict[str, str]:
+    """SQL text of the terms built on the stored sigma columns."""
+    csa = "(1D - _g_sa * _g_sa)"
+    c2m = f"(CASE WHEN {csa} = 0 THEN 0D ELSE _g_cs - 2D * _g_su1 * _g_su2 / {csa} END)"
+    return {"csa": csa, "c2m": c2m, "sig": "atan2(_g_ss, _g_cs)"}
 
 
 def with_geodesic_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
@@ -70,19 +76,21 @@ def with_geodesic_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2:
     })
     fl = _num(f)
     for _ in range(iterations):
-        t = _sigma_terms()
+        df = _with_sigma(df)
+        t = _terms()
         cc = f"({_num(f / 16)} * {t['csa']} * (4D + {fl} * (4D - 3D * {t['csa']})))"
-        lam = (f"_g_l + (1D - {cc}) * {fl} * {t['sa']} * ({t['sig']} + {cc} * {t['ss']} * "
-               f"({t['c2m']} + {cc} * {t['cs']} * (-1D + 2D * pow({t['c2m']}, 2))))")
+        lam = (f"_g_l + (1D - {cc}) * {fl} * _g_sa * ({t['sig']} + {cc} * _g_ss * "
+               f"({t['c2m']} + {cc} * _g_cs * (-1D + 2D * pow({t['c2m']}, 2))))")
         df = df.withColumn("_g_lam", F.expr(lam))
-    t = _sigma_terms()
+    df = _with_sigma(df)
+    t = _terms()
     a, b = WGS84_A, WGS84_B
     u_sq = f"({t['csa']} * {_num((a * a - b * b) / (b * b))})"
     big_a = f"(1D + {u_sq} / 16384D * (4096D + {u_sq} * (-768D + {u_sq} * (320D - 175D * {u_sq}))))"
     big_b = f"({u_sq} / 1024D * (256D + {u_sq} * (-128D + {u_sq} * (74D - 47D * {u_sq}))))"
-    c2m, ss = t["c2m"], t["ss"]
-    delta = (f"({big_b} * {ss} * ({c2m} + {big_b} / 4D * ({t['cs']} * (-1D + 2D * pow({c2m}, 2))"
-             f" - {big_b} / 6D * {c2m} * (-3D + 4D * pow({ss}, 2)) * (-3D + 4D * pow({c2m}, 2)))))")
+    c2m = t["c2m"]
+    delta = (f"({big_b} * _g_ss * ({c2m} + {big_b} / 4D * (_g_cs * (-1D + 2D * pow({c2m}, 2))"
+             f" - {big_b} / 6D * {c2m} * (-3D + 4D * pow(_g_ss, 2)) * (-3D + 4D * pow({c2m}, 2)))))")
     df = df.withColumn(name, F.expr(f"{_num(b)} * {big_a} * ({t['sig']} - {delta})"))
     return df.drop(*_TEMP)
 

@@ -100,11 +100,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return values.select("file_name", "line_no", "line", *typed_cols, reason.alias("_reason"))
 
 
+def _emit_when(parsed: DataFrame, keep, cols: list) -> DataFrame:
+    """Rows of ``parsed`` for which ``keep`` holds, as ``cols``.
+
+    Emitted through a generator rather than a filter, so the optimizer does
+    not push the condition below the parsing and parse every line again
+    for each field the condition reads.
+    """
+    packed = F.struct(*cols)
+    return parsed.select(F.inline(F.when(keep, F.array(packed))))
+
+
 def good_rows(parsed: DataFrame) -> DataFrame:
     names = [n for n, _ in EXTRACT_FIELDS]
-    return parsed.where(F.col("_reason").isNull()).select("file_name", "line_no", *names)
+    return _emit_when(parsed, F.col("_reason").isNull(), ["file_name", "line_no", *names])
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
-    return (parsed.where(F.col("_reason").isNotNull())
-            .select("file_name", "line_no", "line", F.col("_reason").alias("reason")))
+    return _emit_when(parsed, F.col("_reason").isNotNull(),
+                      ["file_name", "line_no", "line", F.col("_reason").alias("reason")])
