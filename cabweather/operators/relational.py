@@ -1,0 +1,36 @@
+"""Small relational helpers: column selection and tidying, ordered
+previews and sorts."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def select_except(df: DataFrame, *cols: str) -> DataFrame:
+    """All columns but the named ones, such as a helper column."""
+    return df.drop(*cols)
+
+
+def project_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Only the named columns, so joins and aggregates read no more."""
+    return df.select(*cols)
+
+
+def tidy_columns(df: DataFrame, drop: list[str] | None = None,
+                 rename: dict[str, str] | None = None) -> DataFrame:
+    """Drops duplicate or helper columns and restores suffixed names."""
+    out = df.drop(*(drop or []))
+    return out.withColumnsRenamed(rename) if rename else out
+
+
+def sort_by_time(df: DataFrame, on: str = "time") -> DataFrame:
+    """Ascending total sort by a time column (a range-partitioned sort)."""
+    return df.orderBy(F.asc_nulls_first(on))
+
+
+def preview(df: DataFrame, n: int = 10, order: list[Column | str] | None = None) -> DataFrame:
+    """The first ``n`` rows in a stated order, so a preview is repeatable;
+    without an order, by all columns."""
+    keys = order or [F.asc_nulls_last(c) for c in df.columns]
+    return df.orderBy(*keys).limit(n)
