@@ -28,7 +28,11 @@ from cabweather.operators.filters import (
     plausible,
 )
 from cabweather.operators.sizing import maybe_broadcast
-from cabweather.plans.trip_weather import combined_from_tables, window_readings
+from cabweather.plans.trip_weather import (
+    combined_from_tables,
+    readings_lookup,
+    window_readings,
+)
 from cabweather.operators import endpoints, spatial
 from cabweather.plans.common import (
     BOX_STATIONS_SQL,
@@ -208,12 +212,12 @@ def stream_trip_weather(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     table, checkpoint = _folders(spark, "stream-trip-weather", out_dir)
     ctx = RunContext(spark, tables_dir, as_of)
     stations = spatial.as_stations(ctx.box_stations())
-    readings = window_readings(ctx)
+    prepared = readings_lookup(window_readings(ctx))
 
     def enrich_batch(batch: DataFrame, batch_id: int) -> None:
         points = spatial.as_points(endpoints.distinct_locations(batch))
-        lookup = spatial.nearest_join(points, stations)
-        out = combined_from_tables(batch, lookup, readings)
+        lookup = spatial.nearest_join(points, stations).checkpoint()
+        out = combined_from_tables(batch, lookup, prepared=prepared)
         out.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
 
     stream = clean_trip_stream(trip_stream(spark, tables_dir), as_of)
