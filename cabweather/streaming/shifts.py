@@ -21,7 +21,11 @@ def shifts_of(trips: DataFrame, gap_seconds: int = 7200) -> DataFrame:
     rows = (trips.where(F.col("taxi_id").isNotNull() & ts.isNotNull())
             .select("taxi_id", ts.alias("ts"), "trip_total")
             .withColumn("chunk", F.date_trunc("hour", "ts")))
-    secs = F.unix_micros(F.col("ts").cast("timestamp")) / 1_000_000
+    # Wall-clock seconds since 1970, computed without any time zone, so a
+    # daylight-saving change in the session zone never shifts a gap.
+    ts_col = F.col("ts")
+    secs = (F.datediff(F.to_date(ts_col), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+            + F.hour(ts_col) * 3600 + F.minute(ts_col) * 60 + F.second(ts_col))
     rows = rows.withColumn("secs", secs)
     in_chunk = Window.partitionBy("taxi_id", "chunk").orderBy("secs")
     rows = rows.withColumn("prev_secs", F.lag("secs").over(in_chunk))

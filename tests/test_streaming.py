@@ -67,3 +67,19 @@ def test_shifts_cross_hour_and_day_boundaries(spark):
     assert got == [("a", "2023-01-01 22:30:00", "2023-01-02 00:15:00", 2, "3.00"),
                    ("a", "2023-01-02 02:15:00", "2023-01-02 03:00:00", 2, "3.00"),
                    ("b", "2023-01-02 03:00:00", "2023-01-02 03:00:00", 2, "9.00")]
+
+
+def test_shift_gaps_ignore_the_session_time_zone(spark):
+    # Wall-clock times across the 2023-03-12 daylight-saving change in Chicago.
+    rows = [("a", "2023-03-12 01:30:00", 1.0), ("a", "2023-03-12 03:29:00", 1.0),
+            ("a", "2023-03-12 05:29:00", 1.0)]
+    df = (spark.createDataFrame(rows, "taxi_id string, ts string, trip_total double")
+          .select("taxi_id", F.col("ts").cast("timestamp_ntz").alias("trip_start_timestamp"),
+                  "trip_total"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        got = sorted((str(r.shift_start), r.trips) for r in shifts_of(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [("2023-03-12 01:30:00", 2), ("2023-03-12 05:29:00", 1)]
