@@ -114,6 +114,29 @@ def _folders(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str,
     return os.path.join(folder, "table"), os.path.join(folder, "_checkpoint")
 
 
+def row_fingerprint(cols: list[str], doubles: frozenset[str] = frozenset()) -> F.Column:
+    """A 256-bit digest of a whole row, nulls told apart from empty text.
+
+    Streaming de-duplication keeps one state entry per distinct row; keying
+    it by this 32-byte digest instead of the row keeps the state a small
+    fraction of the data.  Two distinct rows share a digest with
+    probability far below 2^-100 even for 10^12 rows.  Negative zero in
+    the ``doubles`` columns is written as zero, as grouping treats them.
+    """
+    fields = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) if c in doubles
+              else F.col(c) for c in cols]
+    text = F.to_json(F.struct(*fields))
+    return F.unhex(F.sha2(text, 256))
+
+
+def distinct_rows(stream: DataFrame, cols: list[str]) -> DataFrame:
+    """Each distinct row of a stream once, however late its copy arrives."""
+    doubles = frozenset(f.name for f in stream.schema.fields
+                        if f.name in cols and f.dataType.typeName() in ("double", "float"))
+    return (stream.select(*cols).withColumn("_row", row_fingerprint(cols, doubles))
+            .dropDuplicates(["_row"]).drop("_row"))
+
+
 def clean_trip_stream(trips: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Arriving trips cleaned into the window extract; late rows kept."""
     return clean_trips(trips, month_window(as_of)).select(*EXTRACT_COLUMNS)
@@ -132,12 +155,12 @@ def stream_dedupe_trip_rows(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Store each distinct arriving trip row once, however late its copy.
 
-    The de-duplication state keeps every row seen; with the RocksDB state
-    store it lives on local disk and in the checkpoint, not in memory.
+    The de-duplication state keeps a 32-byte digest of every row seen; with
+    the RocksDB state store it lives on local disk and in the checkpoint,
+    not in memory.
     """
     table, checkpoint = _folders(spark, "stream-dedupe", out_dir)
-    stream = (trip_stream(spark, tables_dir)
-              .select(*TRIP_COLUMNS).dropDuplicates(TRIP_COLUMNS))
+    stream = distinct_rows(trip_stream(spark, tables_dir), TRIP_COLUMNS)
     append_to_table(stream, table, checkpoint)
     return spark.read.parquet(table).select(*TRIP_COLUMNS)
 
@@ -178,9 +201,8 @@ def stream_taxi_shifts(spark: SparkSession, tables_dir: str, gap_seconds: int =
     shifts merges them correctly.
     """
     table, checkpoint = _folders(spark, "stream-taxi-trips", out_dir)
-    stream = (trip_stream(spark, tables_dir)
-              .where(F.col("taxi_id").isNotNull())
-              .select(*TRIP_COLUMNS).dropDuplicates(TRIP_COLUMNS))
+    stream = distinct_rows(trip_stream(spark, tables_dir).where(F.col("taxi_id").isNotNull()),
+                           TRIP_COLUMNS)
     append_to_table(stream, table, checkpoint)
     return shifts_of(spark.read.parquet(table), gap_seconds)
 
