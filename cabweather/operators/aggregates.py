@@ -66,11 +66,6 @@ def semi_join_top_taxis(trips: DataFrame, top: DataFrame) -> DataFrame:
     return trips.join(F.broadcast(top.select("taxi_id")), "taxi_id", "left_semi")
 
 
-def _quartile_columns(values: Column, names=("percentile_25", "percentile_50", "percentile_75")):
-    q = F.percentile(values, list(QUARTILES))
-    return [truncate_int(q[i]).alias(n) for i, n in enumerate(names)]
-
-
 def fare_quartiles(trips: DataFrame, by: str = "taxi_id") -> DataFrame:
     """Exact interpolated quartiles of ``trip_total`` per taxi, truncated
     toward zero to integers, from one percentile state per group."""
@@ -102,12 +97,6 @@ def approx_accuracy(rel_error: float) -> int:
     return int(math.ceil(2.0 / rel_error))
 
 
-def quantile_rows(values: Column, probabilities, name: str) -> list[Column]:
-    """Columns ``probability`` and ``name`` from an array of quantiles."""
-    probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    return [F.arrays_zip(probs.alias("probability"), values.alias(name)).alias("_z")]
-
-
 def rate_quantiles(trips: DataFrame, probabilities=RATE_PROBABILITIES,
                    rel_error: float = 0.02, by: list[str] | None = None) -> DataFrame:
     """Quantiles of cost per second, one row per probability (and group).

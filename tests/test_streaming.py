@@ -83,3 +83,12 @@ def test_shift_gaps_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [("2023-03-12 01:30:00", 2), ("2023-03-12 05:29:00", 1)]
+
+
+def test_streaming_enrichment_equals_batch(spark, sf001):
+    from cabweather.plans import trip_weather
+
+    streamed = jobs.stream_trip_weather(spark, sf001)
+    batch = trip_weather.trip_weather_combined(spark, sf001)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
