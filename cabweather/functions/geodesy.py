@@ -115,5 +115,5 @@ def great_circle_distance(lat1: str, lon1: str, lat2: str, lon2: str) -> F.Colum
 
 def iterations_for(max_degrees: float) -> int:
     """Vincenty iterations needed for pairs at most ``max_degrees`` apart on
-    each axis: short pairs settle to well under a millimetre in five."""
-    return 5 if max_degrees <= 10 else ITERATIONS
+    each axis: short pairs settle to far below a micrometre in seven."""
+    return 7 if max_degrees <= 10 else ITERATIONS

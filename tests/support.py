@@ -23,7 +23,7 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.9g}")
+        return None if math.isnan(v) else float(f"{v:.8g}")
     if isinstance(v, decimal.Decimal):
         return float(round(v, 2))
     if isinstance(v, dt.datetime):
