@@ -16,7 +16,11 @@ from cabweather.operators.aggregates import money_sum
 
 
 def shifts_of(trips: DataFrame, gap_seconds: int = 7200) -> DataFrame:
-    """One row per shift: ``taxi_id, shift_start, shift_end, trips, income``."""
+    """One row per shift: ``taxi_id, shift_start, shift_end, trips, income``.
+
+    The trips shuffle once, by taxi and hour; everything else moves one
+    summary row per taxi-hour.
+    """
     ts = F.col("trip_start_timestamp")
     rows = (trips.where(F.col("taxi_id").isNotNull() & ts.isNotNull())
             .select("taxi_id", ts.alias("ts"), "trip_total")
@@ -27,31 +31,36 @@ def shifts_of(trips: DataFrame, gap_seconds: int = 7200) -> DataFrame:
     secs = (F.datediff(F.to_date(ts_col), F.lit("1970-01-01").cast("date")).cast("long") * 86400
             + F.hour(ts_col) * 3600 + F.minute(ts_col) * 60 + F.second(ts_col))
     rows = rows.withColumn("secs", secs)
-    in_chunk = Window.partitionBy("taxi_id", "chunk").orderBy("secs")
-    rows = rows.withColumn("prev_secs", F.lag("secs").over(in_chunk))
-
-    summary = rows.groupBy("taxi_id", "chunk").agg(
-        F.max("secs").alias("last_secs"), F.min("secs").alias("first_secs"))
-    by_taxi = Window.partitionBy("taxi_id").orderBy("chunk")
-    summary = summary.withColumn("before_secs", F.lag("last_secs").over(by_taxi))
 
-    rows = rows.join(summary.select("taxi_id", "chunk", "before_secs"), ["taxi_id", "chunk"])
-    previous = F.coalesce(F.col("prev_secs"), F.col("before_secs"))
+    # Inside each taxi-hour: starts that follow a gap within the hour, and the
+    # latest such start at or before each trip.  The range frame takes in
+    # trips with the same start, so equal starts always share a shift.
+    in_chunk = Window.partitionBy("taxi_id", "chunk").orderBy("secs")
+    prev = F.lag("secs").over(in_chunk)
     rows = rows.withColumn(
-        "is_start", previous.isNull() | (F.col("secs") - previous >= gap_seconds))
-    # The frame takes in trips with the same start, so equal starts always
-    # share a shift whatever order the window gives them.
+        "inner_start", F.when(prev.isNotNull() & (F.col("secs") - prev >= gap_seconds),
+                              F.col("secs")))
     rows = rows.withColumn(
-        "start_here", F.last(F.when(F.col("is_start"), F.col("secs")), ignorenulls=True)
+        "start_here", F.last("inner_start", ignorenulls=True)
         .over(in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    opened = rows.groupBy("taxi_id", "chunk").agg(
-        F.max(F.when(F.col("is_start"), F.col("secs"))).alias("last_start"))
-    carried = opened.withColumn(
+    # Per taxi-hour summary, carried across hours in time order.
+    summary = rows.groupBy("taxi_id", "chunk").agg(
+        F.min("secs").alias("first_secs"), F.max("secs").alias("last_secs"),
+        F.max("inner_start").alias("inner_last"))
+    by_taxi = Window.partitionBy("taxi_id").orderBy("chunk")
+    before = F.lag("last_secs").over(by_taxi)
+    summary = summary.withColumn(
+        "first_start", F.when(before.isNull() | (F.col("first_secs") - before >= gap_seconds),
+                              F.col("first_secs")))
+    summary = summary.withColumn("last_start", F.coalesce("inner_last", "first_start"))
+    summary = summary.withColumn(
         "carry", F.last("last_start", ignorenulls=True)
         .over(by_taxi.rowsBetween(Window.unboundedPreceding, -1)))
-    rows = rows.join(carried.select("taxi_id", "chunk", "carry"), ["taxi_id", "chunk"])
-    rows = rows.withColumn("shift_secs", F.coalesce("start_here", "carry"))
+
+    rows = rows.join(summary.select("taxi_id", "chunk", "first_start", "carry"),
+                     ["taxi_id", "chunk"])
+    rows = rows.withColumn("shift_secs", F.coalesce("start_here", "first_start", "carry"))
     shifts = rows.groupBy("taxi_id", "shift_secs").agg(
         F.min("ts").alias("shift_start"), F.max("ts").alias("shift_end"),
         F.count(F.lit(1)).alias("trips"), money_sum().alias("income"))
