@@ -63,7 +63,8 @@ def run_window(spark: SparkSession, tables_dir: str, out_dir: str,
     combined = combined_from_tables(trips, spark.read.schema(NEAREST_SCHEMA)
                                     .parquet(paths["nearest_station"]), readings)
     combined.write.mode("overwrite").parquet(paths["combined"])
-    export_combined(spark.read.parquet(paths["combined"]), paths["combined_csv"])
+    export_combined(spark.read.parquet(paths["combined"]), paths["combined_csv"],
+                    single_file=False)
     return paths
 
 
