@@ -80,10 +80,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     after a size check and the lines are never shuffled.
     """
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    head = headers(lines)
-    if not lines.isStreaming:
-        head = head.checkpoint()
-    joined = data.join(maybe_broadcast(head), "file_name", "left")
+    # The header scan reads only first lines: Parquet statistics on line_no
+    # skip every other row group, so the size check and the join stay cheap.
+    joined = data.join(maybe_broadcast(headers(lines)), "file_name", "left")
     fields = F.transform(split_fields(F.col("line")), field_value)
     joined = joined.select("*", fields.alias("_values"))
     count_ok = (F.size("_values") == F.coalesce(F.col("_width"), F.lit(-1))).alias("_count_ok")
