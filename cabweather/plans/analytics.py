@@ -229,7 +229,7 @@ def trip_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("ym", "rows_total", *names))
 
 
-# Reference SQL (DuckDB) for the default window; see plans.common.
+# Expected-result SQL (DuckDB) for the default window; see plans.common.
 ROUTE_STATS_SQL = f"""
 WITH clean AS ({CLEAN_TRIPS_SQL})
 SELECT pickup_location, dropoff_location, count(trip_total) AS cnt, avg(trip_total) AS avg_trip_total

@@ -42,7 +42,7 @@ class RunContext:
 # DuckDB-dialect SQL over the input tables (registered as views under their
 # table names) that states what the jobs return for the default run date
 # 2023-10-15, whose window is 2022-08-01 to 2023-09-30.  The job modules
-# build their reference SQL from these pieces.
+# build their expected-result SQL from these pieces.
 CLEAN_TRIPS_SQL = """
 SELECT *, CAST(year(trip_start_timestamp) AS INTEGER) AS yr FROM taxi_trips
 WHERE trip_start_timestamp BETWEEN TIMESTAMP '2022-08-01 00:00:00' AND TIMESTAMP '2023-09-30 00:00:00'

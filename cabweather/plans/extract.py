@@ -179,7 +179,7 @@ def read_weather_extracts(spark: SparkSession, paths: list[str]) -> DataFrame:
     return raw.select(*typed, *extra)
 
 
-# Reference SQL (DuckDB); see plans.common.
+# Expected-result SQL (DuckDB); see plans.common.
 EXTRACT_CLEAN_TRIPS_SQL = f"SELECT {EXTRACT_COLUMNS_SQL} FROM ({CLEAN_TRIPS_SQL})"
 
 EXTRACT_CLEAN_TRIPS_WHOLE_END_DAY_SQL = f"""

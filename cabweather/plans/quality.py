@@ -95,7 +95,7 @@ def station_element_coverage(spark: SparkSession, tables_dir: str, as_of=DEFAULT
             .withColumn("day_share", F.col("days") / F.lit(float(window_days))))
 
 
-# Reference SQL (DuckDB); see plans.common.
+# Expected-result SQL (DuckDB); see plans.common.
 DEDUPE_TRIP_ROWS_SQL = "SELECT DISTINCT * FROM taxi_trips"
 
 TRIP_KEY_CONFLICTS_SQL = """

@@ -91,7 +91,7 @@ def monthly_refresh_keep_months(spark: SparkSession, tables_dir: str,
     return read_trips_by_month(spark, path)
 
 
-# Reference SQL (DuckDB); see plans.common.
+# Expected-result SQL (DuckDB); see plans.common.
 SPLIT_TRIPS_BY_MONTH_SQL = f"""
 SELECT {EXTRACT_COLUMNS_SQL}, strftime(trip_start_timestamp, '%Y-%m') AS ym
 FROM ({CLEAN_TRIPS_SQL})"""

@@ -145,7 +145,7 @@ def dropoff_station_lookup(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
                                                     "name", "distance")
 
 
-# Reference SQL (DuckDB); see plans.common.
+# Expected-result SQL (DuckDB); see plans.common.
 TRIP_LOCATIONS_SQL = f"""
 WITH clean AS ({CLEAN_TRIPS_SQL})
 SELECT pickup_location AS location, pickup_latitude AS latitude, pickup_longitude AS longitude

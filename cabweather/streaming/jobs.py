@@ -248,7 +248,7 @@ def stream_trip_weather(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     return spark.read.parquet(table).select(*COMBINED_COLUMNS)
 
 
-# Reference SQL (DuckDB) of each stream's final stored result; see plans.common.
+# Expected-result SQL (DuckDB) of each stream's final stored result; see plans.common.
 STREAM_CLEAN_TRIPS_SQL = f"SELECT {EXTRACT_COLUMNS_SQL} FROM ({CLEAN_TRIPS_SQL})"
 
 STREAM_DEDUPE_TRIP_ROWS_SQL = "SELECT DISTINCT * FROM taxi_trips"

@@ -1,4 +1,4 @@
-"""Brute-force references for the station and weather matching: every
+"""Brute-force answers for the station and weather matching: every
 endpoint against every station in plain Python, then DuckDB's own as-of
 join over the result."""
 

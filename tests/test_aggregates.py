@@ -7,6 +7,7 @@ from cabweather.schemas import TRIP_SCHEMA
 
 
 def trips(spark, rows):
+    """Made-up trips of the given taxis, starts, totals and routes."""
     full = []
     for taxi, start, total, pick, drop in rows:
         v = {f.name: None for f in TRIP_SCHEMA.fields}

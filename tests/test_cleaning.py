@@ -13,6 +13,7 @@ def trip(key, start, seconds, total):
 
 
 def test_cleaning_rules(spark):
+    # Made-up trips, one per boundary of the cleaning rules.
     day = dt.datetime(2023, 5, 5, 10, 0)
     rows = [
         trip("sixty", day, 60, 10.0),

@@ -42,7 +42,7 @@ def test_second_rate_and_money(spark):
     assert df.select(truncate_int(F.lit(-4.75))).first()[0] == -4
 
 
-# Known geodesics: a standard survey example (Flinders Peak to Buninyong),
+# Known geodesics: a standard geodesy example (Flinders Peak to Buninyong),
 # and two Chicago pairs where the ellipsoid, not a sphere, decides which
 # station is nearer.
 @pytest.mark.parametrize("a, b, metres, tol", [

@@ -16,7 +16,7 @@ NAMES = [n for n, _ in EXTRACT_FIELDS]
 
 
 def split_line(line):
-    """Reference tokenizer: a character-by-character state machine."""
+    """Plain-Python tokenizer: a character-by-character state machine."""
     fields, cur, quoted, i = [], [], False, 0
     while i < len(line):
         ch = line[i]
@@ -73,7 +73,7 @@ def convert(name, text):
     return True, text
 
 
-def reference_parse(rows):
+def plain_parse(rows):
     headers = {}
     for f, n, line in rows:
         if n == 1:
@@ -125,7 +125,7 @@ def run_both(spark, rows):
     got_good = {(r.file_name, r.line_no): {n: r[n] for n in NAMES}
                 for r in good_rows(parsed).collect()}
     got_bad = {(r.file_name, r.line_no): r.reason for r in rejected_rows(parsed).collect()}
-    return (got_good, got_bad), reference_parse(rows)
+    return (got_good, got_bad), plain_parse(rows)
 
 
 def test_hand_made_lines(spark):
@@ -139,11 +139,11 @@ def test_hand_made_lines(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_export_lines_match_reference_parser(spark, data_root, folder):
+def test_export_lines_match_plain_parser(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     lines = spark.read.parquet(os.path.join(tables, "trip_export_lines.parquet"))
     rows = [tuple(r) for r in lines.select("file_name", "line_no", "line").collect()]
-    good, bad = reference_parse(rows)
+    good, bad = plain_parse(rows)
     got_good = {(r.file_name, r.line_no): {n: r[n] for n in NAMES}
                 for r in ingest.ingest_trip_export_lines(spark, tables).collect()}
     got_bad = {(r.file_name, r.line_no): r.reason

@@ -10,7 +10,7 @@ from cabweather.plans.common import RunContext
 
 
 def vincenty(lat1, lon1, lat2, lon2):
-    """Independent reference: Vincenty's inverse method in plain Python."""
+    """Independent check: Vincenty's inverse method in plain Python."""
     a, f = 6378137.0, 1 / 298.257223563
     b = (1 - f) * a
     big_l = math.radians(lon2 - lon1)

@@ -1,4 +1,4 @@
-"""Station and weather matching jobs against brute-force references."""
+"""Station and weather matching jobs against brute-force answers."""
 
 import os
 
