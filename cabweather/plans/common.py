@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabweather.functions.dates import DEFAULT_AS_OF, MonthWindow, month_window
 from cabweather.operators.filters import STATION_BOX, clean_trips, filter_bbox
+from cabweather.sources.storage import use_checkpoint_dir
 from cabweather.sources.tables import TripTables
 
 
@@ -21,6 +22,7 @@ class RunContext:
     def __init__(self, spark: SparkSession, tables_dir: str,
                  as_of: dt.date | str = DEFAULT_AS_OF):
         self.spark = spark
+        use_checkpoint_dir(spark)
         self.tables = TripTables(spark, tables_dir)
         self.window: MonthWindow = month_window(as_of)
 

@@ -32,6 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def use_checkpoint_dir(spark: SparkSession) -> None:
+    """Points DataFrame checkpoints at the session's ``spark.checkpoint.dir``
+    when the setting was given after the context started."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+
+
 def run_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """``out_dir`` if given, else a new folder for this run under the
     session's checkpoint folder."""
