@@ -70,7 +70,9 @@ def band_join(points: DataFrame, stations: DataFrame, degrees: float = DEFAULT_B
 
     Edges are included and null coordinates give no pair.  Longitudes do not
     wrap at the antimeridian unless ``wrap_longitude`` is set.  Each pair
-    appears once, with its geodesic ``distance`` unless ``distance`` is off.
+    appears once (with wrapping, a pair exactly half the globe apart in
+    longitude may appear twice), with its geodesic ``distance`` unless
+    ``distance`` is off.
     """
     cell = degrees * (1 + 1e-6)
     pts = (points
