@@ -47,6 +47,7 @@ def top_taxis_flat(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                    k: int = 100) -> DataFrame:
     """The top earners flattened to ``pos, item``: taxi id, then income."""
     top = agg.top_taxis(RunContext(spark, tables_dir, as_of).clean_trips(), k)
+    # The ranking window sees only the k rows left after the top-k.
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("total_income"),
                                                    F.asc_nulls_last("taxi_id"))) - 1)
