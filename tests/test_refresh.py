@@ -14,6 +14,6 @@ def test_rerun_leaves_the_same_tables(spark, sf001, scratch):
     for key in ("trips_by_month", "weather_by_month", "nearest_station", "combined"):
         assert is_complete(spark, paths[key])
     batch = trip_weather.trip_weather_combined(spark, sf001)
-    assert first.exceptAll(batch).count() == 0 and batch.exceptAll(first).count() == 0
+    assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
     months = {r.ym for r in spark.read.parquet(paths["trips_by_month"]).select("ym").collect()}
     assert len(months) == 14
