@@ -23,14 +23,13 @@ def shifts_of(trips: DataFrame, gap_seconds: int = 7200) -> DataFrame:
     """
     ts = F.col("trip_start_timestamp")
     rows = (trips.where(F.col("taxi_id").isNotNull() & ts.isNotNull())
-            .select("taxi_id", ts.alias("ts"), "trip_total")
-            .withColumn("chunk", F.date_trunc("hour", "ts")))
+            .select("taxi_id", ts.alias("ts"), "trip_total"))
     # Wall-clock seconds since 1970, computed without any time zone, so a
     # daylight-saving change in the session zone never shifts a gap.
     ts_col = F.col("ts")
     secs = (F.datediff(F.to_date(ts_col), F.lit("1970-01-01").cast("date")).cast("long") * 86400
             + F.hour(ts_col) * 3600 + F.minute(ts_col) * 60 + F.second(ts_col))
-    rows = rows.withColumn("secs", secs)
+    rows = rows.withColumn("secs", secs).withColumn("chunk", F.floor(F.col("secs") / 3600))
 
     # Inside each taxi-hour: starts that follow a gap within the hour, and the
     # latest such start at or before each trip.  The range frame takes in
