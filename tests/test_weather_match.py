@@ -128,3 +128,18 @@ def test_lookups_by_side_and_by_text(spark, world):
              AND c.pickup_longitude = l.trip_longitude GROUP BY l.id)
         SELECT p.id, points, COALESCE(pickups, 0) AS pickups, max_distance, mean_distance
         FROM p LEFT JOIN k ON p.id = k.id""")
+
+
+def test_daily_precipitation_per_trip(spark, world):
+    tables, con, _, _ = world
+    assert_same(trip_weather.trip_daily_precipitation(spark, tables), con, f"""
+        WITH t AS ({TIMED_TRIPS}),
+        s AS (SELECT t.unique_key, t.date, l.id FROM t LEFT JOIN lookup l
+              ON t.pickup_location = l.trip_location AND t.pickup_latitude = l.trip_latitude
+             AND t.pickup_longitude = l.trip_longitude),
+        d AS (SELECT DISTINCT * FROM weather_observations
+              WHERE element = 'PRCP' AND {WINDOW} AND {BOX_IDS}),
+        day AS (SELECT id, date, sum(value) AS prcp_total, count(*) AS readings
+                FROM d GROUP BY id, date)
+        SELECT s.unique_key, s.date, s.id, day.prcp_total, COALESCE(day.readings, 0) AS readings
+        FROM s LEFT JOIN day ON s.id = day.id AND s.date = day.date""")
