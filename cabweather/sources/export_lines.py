@@ -114,10 +114,12 @@ def _emit_when(parsed: DataFrame, keep, cols: list) -> DataFrame:
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
+    """Lines that became typed trip rows, with their file and line number."""
     names = [n for n, _ in EXTRACT_FIELDS]
     return _emit_when(parsed, F.col("_reason").isNull(), ["file_name", "line_no", *names])
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """Quarantined lines: file, line number, the text as delivered, reason."""
     return _emit_when(parsed, F.col("_reason").isNotNull(),
                       ["file_name", "line_no", "line", F.col("_reason").alias("reason")])
