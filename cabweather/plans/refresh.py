@@ -3,7 +3,10 @@ table of a window.
 
 Stages hand over through stored tables, as separate jobs would: the
 extracts as CSV, the month-partitioned trips and observations as Parquet,
-the nearest-station lookup, and the combined table.  Later stages read the
+the nearest-station lookup, and the combined table, each stored once, in
+Parquet after the extracts; a CSV export of the combined table is its own
+job (``plans.trip_weather.combined_csv_export``) so the run never writes
+the widest table twice.  Later stages read the
 stored Parquet instead of recomputing earlier ones, which also cuts the
 lineage.  Every write replaces its target through Spark's commit protocol,
 so rerunning a window, also after a stop part way, leaves the same stored
@@ -23,7 +26,7 @@ from cabweather.operators import endpoints, spatial
 from cabweather.operators.filters import STATION_BOX, filter_bbox
 from cabweather.plans import extract, split
 from cabweather.plans.common import RunContext
-from cabweather.plans.trip_weather import combined_from_tables, export_combined
+from cabweather.plans.trip_weather import combined_from_tables
 from cabweather.schemas import COMBINED_COLUMNS, NEAREST_SCHEMA, STATION_EXTRACT_SCHEMA
 from cabweather.sources.csv_io import read_csv, write_csv
 from cabweather.sources.storage import run_folder
@@ -41,7 +44,6 @@ def run_window(spark: SparkSession, tables_dir: str, out_dir: str,
         "weather_by_month": os.path.join(out_dir, "splitted", "weather"),
         "nearest_station": os.path.join(out_dir, "processed", "nearest_station"),
         "combined": os.path.join(out_dir, "processed", "trip_weather_combined"),
-        "combined_csv": os.path.join(out_dir, "processed", "trip_weather_combined_csv"),
     }
     extract.store_trip_extract(ctx, os.path.dirname(paths["trip_extract"]))
     write_csv(extract.box_stations(ctx), paths["station_list"])
@@ -54,8 +56,6 @@ def run_window(spark: SparkSession, tables_dir: str, out_dir: str,
     points = spatial.as_points(endpoints.distinct_locations(trips))
     lookup = spatial.nearest_join(points, spatial.as_stations(filter_bbox(stations, STATION_BOX)))
     lookup.write.mode("overwrite").parquet(paths["nearest_station"])
-    write_csv(spark.read.parquet(paths["nearest_station"]),
-              paths["nearest_station"] + "_csv")
 
     weather = split.read_weather_by_month(spark, paths["weather_by_month"])
     readings = (weather.where(F.col("element") == "PRCP")
@@ -63,8 +63,6 @@ def run_window(spark: SparkSession, tables_dir: str, out_dir: str,
     combined = combined_from_tables(trips, spark.read.schema(NEAREST_SCHEMA)
                                     .parquet(paths["nearest_station"]), readings)
     combined.write.mode("overwrite").parquet(paths["combined"])
-    export_combined(spark.read.parquet(paths["combined"]), paths["combined_csv"],
-                    single_file=False)
     return paths
 
 
