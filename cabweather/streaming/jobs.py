@@ -3,10 +3,10 @@ enrichment jobs.
 
 Every job reads its input folder as a file stream, keeps its progress in a
 checkpoint folder and writes through a sink that commits each micro-batch
-once, so a restart neither loses nor repeats rows.  Jobs run with the
-``availableNow`` trigger: they process everything that has arrived and
-stop, which suits scheduled refreshes; the same plans run continuously
-with a processing-time trigger.
+once, so a restart neither loses nor repeats rows.  By default a job
+processes everything that has arrived and stops, which suits scheduled
+refreshes; with ``every`` it keeps running on a processing-time trigger
+once it has caught up.
 """
 
 from __future__ import annotations
@@ -82,31 +82,41 @@ def observation_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_stream(spark, tables_dir, "weather_observations", OBSERVATION_SCHEMA)
 
 
-def _run(query) -> None:
-    query.awaitTermination()
+def _run(writer, every: str | None, path: str | None = None):
+    """Start a stream.  Without ``every`` it processes what has arrived and
+    stops; with ``every`` (such as ``"1 minute"``) it keeps running on that
+    processing-time trigger after catching up, and the caller stops it
+    through ``spark.streams``."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = writer.trigger(**trigger).start(path) if path else writer.trigger(**trigger).start()
+    if every:
+        query.processAllAvailable()
+    else:
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def append_to_table(stream: DataFrame, table: str, checkpoint: str,
-                    partition_by: str | None = None) -> None:
+                    partition_by: str | None = None, every: str | None = None):
     """Append a stream to a Parquet table; the sink's log makes each batch
     visible exactly once."""
     writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    _run(writer.start(table))
+    return _run(writer, every, table)
 
 
 def replace_table_each_batch(stream: DataFrame, table: str, checkpoint: str,
-                             mode: str = "complete") -> None:
+                             mode: str = "complete", every: str | None = None):
     """Keep a table equal to the running result of a stateful aggregate."""
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
-    _run(stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).foreachBatch(write).start())
+    return _run(stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+                .foreachBatch(write), every)
 
 
 def _folders(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
@@ -143,16 +153,16 @@ def clean_trip_stream(trips: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def stream_clean_trips(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Clean arriving trips into a stored extract table."""
     table, checkpoint = _folders(spark, "stream-clean-trips", out_dir)
     stream = clean_trip_stream(trip_stream(spark, tables_dir), as_of)
-    append_to_table(stream, table, checkpoint)
+    append_to_table(stream, table, checkpoint, every=every)
     return spark.read.parquet(table).select(*EXTRACT_COLUMNS)
 
 
 def stream_dedupe_trip_rows(spark: SparkSession, tables_dir: str,
-                            out_dir: str | None = None) -> DataFrame:
+                            out_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Store each distinct arriving trip row once, however late its copy.
 
     The de-duplication state keeps a 32-byte digest of every row seen; with
@@ -161,24 +171,24 @@ def stream_dedupe_trip_rows(spark: SparkSession, tables_dir: str,
     """
     table, checkpoint = _folders(spark, "stream-dedupe", out_dir)
     stream = distinct_rows(trip_stream(spark, tables_dir), TRIP_COLUMNS)
-    append_to_table(stream, table, checkpoint)
+    append_to_table(stream, table, checkpoint, every=every)
     return spark.read.parquet(table).select(*TRIP_COLUMNS)
 
 
 def stream_route_counts(spark: SparkSession, tables_dir: str,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Running trips and total per directed route over plausible arriving trips."""
     table, checkpoint = _folders(spark, "stream-route-counts", out_dir)
     trips = filter_complete_route(plausible(
         trip_stream(spark, tables_dir)))
     counts = trips.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("trips"),
                                        money_sum().alias("total"))
-    replace_table_each_batch(counts, table, checkpoint)
+    replace_table_each_batch(counts, table, checkpoint, every=every)
     return spark.read.parquet(table).select(*ROUTE, "trips", "total")
 
 
 def stream_hourly_pickups(spark: SparkSession, tables_dir: str,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Pickups and revenue per community area in tumbling one-hour windows."""
     table, checkpoint = _folders(spark, "stream-hourly-pickups", out_dir)
     trips = trip_stream(spark, tables_dir)
@@ -188,12 +198,12 @@ def stream_hourly_pickups(spark: SparkSession, tables_dir: str,
                    F.sum(money("trip_total")).cast("decimal(18,2)").alias("revenue")))
     replace_table_each_batch(counts.select(F.col("w.start").alias("window_start"),
                                            "pickup_community_area", "trips", "revenue"),
-                             table, checkpoint)
+                             table, checkpoint, every=every)
     return spark.read.parquet(table)
 
 
 def stream_taxi_shifts(spark: SparkSession, tables_dir: str, gap_seconds: int = 7200,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Shifts of each taxi from the de-duplicated arriving trips.
 
     The stream stores every distinct trip row of a known taxi once; shifts
@@ -203,12 +213,12 @@ def stream_taxi_shifts(spark: SparkSession, tables_dir: str, gap_seconds: int =
     table, checkpoint = _folders(spark, "stream-taxi-trips", out_dir)
     stream = distinct_rows(trip_stream(spark, tables_dir).where(F.col("taxi_id").isNotNull()),
                            TRIP_COLUMNS)
-    append_to_table(stream, table, checkpoint)
+    append_to_table(stream, table, checkpoint, every=every)
     return shifts_of(spark.read.parquet(table), gap_seconds)
 
 
 def stream_weather_monthly(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Append arriving box-station observations of the window into the
     month-partitioned weather table."""
     table, checkpoint = _folders(spark, "stream-weather-monthly", out_dir)
@@ -217,12 +227,12 @@ def stream_weather_monthly(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     obs = observation_stream(spark, tables_dir)
     obs = filter_weather_period(obs, ctx.window, WEATHER_EXTRACT_COLUMNS)
     stream = obs.join(ids, "id", "left_semi").withColumn("ym", month_key("date"))
-    append_to_table(stream, table, checkpoint, partition_by="ym")
+    append_to_table(stream, table, checkpoint, partition_by="ym", every=every)
     return spark.read.parquet(table).select(*WEATHER_EXTRACT_COLUMNS, "ym")
 
 
 def stream_trip_weather(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Enrich arriving clean trips with the pickup's nearest station and its
     latest same-day precipitation reading, appending to the combined table.
 
@@ -244,7 +254,7 @@ def stream_trip_weather(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
 
     stream = clean_trip_stream(trip_stream(spark, tables_dir), as_of)
     _run(stream.writeStream.option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).foreachBatch(enrich_batch).start())
+         .foreachBatch(enrich_batch), every)
     return spark.read.parquet(table).select(*COMBINED_COLUMNS)
 
 

@@ -92,3 +92,16 @@ def test_streaming_enrichment_equals_batch(spark, sf001):
     batch = trip_weather.trip_weather_combined(spark, sf001)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_continuous_trigger_catches_up_and_keeps_running(spark, sf001, scratch):
+    out = os.path.join(scratch, "continuous")
+    result = jobs.stream_clean_trips(spark, sf001, out_dir=out, every="1 second")
+    try:
+        running = [q for q in spark.streams.active if q.isActive]
+        assert running
+        expected = analytics.RunContext(spark, sf001).clean_trips()
+        assert result.count() == expected.count()
+    finally:
+        for q in spark.streams.active:
+            q.stop()
