@@ -56,8 +56,13 @@ from cabweather.streaming.shifts import shifts_of
 SHIFT_GAP = "2 hours"
 
 
+# Files one micro-batch takes at most, so a large backlog is worked off in
+# bounded batches (the availableNow trigger honours it) instead of one.
+FILES_PER_BATCH = 1000
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema,
-                 files_per_batch: int | None = None) -> DataFrame:
+                 files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """An input table read as a file stream.
 
     A table stored as a folder of files streams that folder; a table stored
