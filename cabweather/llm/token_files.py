@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,31 +35,41 @@ from cabweather.sources.storage import run_folder
 MAGIC = b"IDPLANE1"
 BLOCK_IDS = 1 << 16
 END_ID = 2
-CACHED_WORDS = 200_000     # words whose ids a worker remembers
-WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+BATCH_TEXTS = 4000         # texts whose words are encoded together
+CACHED_WORDS = 300_000     # words whose ids a worker remembers
 
 
 @cache
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, np.ndarray]]:
+def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_file(path), {}
 
 
-def encoded(texts: list[str], tokenizer_file: str) -> list[np.ndarray]:
-    """Ids of whole texts, for tokenizers that drop white space.
+def encoded(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row and the offset of each text, for tokenizers that drop
+    white space.
 
     White space always ends a token there, so a text's ids are those of its words in
-    a row, and each word of a batch needs encoding only once.
+    a row, and each word of a batch needs encoding only once.  Null texts are empty.
     """
     tokenizer, known = _tokenizer(tokenizer_file)
-    split = [WORDS.findall(text) for text in texts]
-    new = list({w for words in split for w in words if w not in known})
-    ids = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    coded = split.flatten().dictionary_encode()
+    words = coded.dictionary.to_pylist()
+    new = [w for w in words if w not in known]
+    ids = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
     here = dict(zip(new, ids, strict=True))
     for word in new[:max(0, CACHED_WORDS - len(known))]:
         known[word] = here[word]
-    empty = np.zeros(0, np.uint32)
-    return [np.concatenate([empty, *[here[w] if w in here else known[w] for w in words]]) for words in split]
+    parts = [here[w] if w in here else known[w] for w in words]
+    size = np.array([len(x) // 4 for x in parts], np.int64)
+    begin = np.cumsum(size) - size
+    places = coded.indices.to_numpy()
+    sizes = size[places]
+    ends = np.append(0, np.cumsum(sizes))
+    at = np.repeat(begin[places] - ends[:-1], sizes) + np.arange(ends[-1])
+    offsets = split.offsets.to_numpy()
+    return np.frombuffer(b"".join(parts), "<u4")[at], ends[offsets - offsets[0]]
 
 
 def _planes(block: np.ndarray, bits: bool) -> np.ndarray:
@@ -175,15 +185,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = None
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoded(texts, tokenizer_file), strict=True):
+            for at in range(0, len(batch), BATCH_TEXTS):
+                part = batch.slice(at, BATCH_TEXTS)
+                ids, ends = encoded(part.column(1), tokenizer_file)
+                for k, doc_id in enumerate(part.column(0).to_pylist()):
                     if writer is None:
                         first = doc_id
                         path = f"{folder}/ids-{first + 2**63:020d}.bin"
                         writer = IdWriter(path, bit_planes)
-                    writer.add(doc_id, np.append(ids, np.uint32(end_id)))
+                    writer.add(doc_id, np.append(ids[ends[k]:ends[k + 1]], np.uint32(end_id)))
         if writer is not None:
             yield pa.RecordBatch.from_pydict({"path": [path], "first_doc": [first], "n_ids": [writer.close()]})
 
@@ -207,7 +217,8 @@ def read_token_files(written: DataFrame) -> DataFrame:
     # One row per file, so the running total is small whatever the corpus.
     before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
     placed = written.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
-    return placed.repartition("path").mapInArrow(
+    n_tasks = int(written.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(n_tasks, "path").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
