@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -55,12 +56,22 @@ def unit_pattern(pieces: list[str]) -> str:
     return LETTER_RUNS if all(len(finest.findall(p)) == 1 for p in pieces) else WORDS
 
 
-def _batch_name(ids: pa.Array) -> str:
-    return f"{ids[0].as_py()}_{ids[-1].as_py()}_{len(ids)}"
+def _batch_name(ids: pa.Array) -> int:
+    """A number for a batch of rows.  Batches that share one share a dictionary."""
+    return zlib.crc32(f"{ids[0]} {ids[-1]} {len(ids)}".encode())
 
 
-def _prepared(text: str | None) -> str:
-    return " " + text.replace(SPACE, " ") if text else ""
+def _words(text: str | None) -> list[str]:
+    """The words of a text, each without the space before it.
+
+    Further spaces belong to the word they stand before.  An empty text has none.
+    """
+    if not text:
+        return []
+    text = text.replace(SPACE, " ")
+    if "  " in text or text[0] == " " or text[-1] == " ":
+        return [word[1:] for word in re.findall(WORDS, " " + text)]
+    return text.split(" ")
 
 
 def lattices(units: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
@@ -154,29 +165,41 @@ def encoded_documents(docs: DataFrame, model_file: str, merges: bool = True) ->
         find = re.compile(pattern).findall
         for batch in batches:
             if len(batch):
-                seen = {u for text in batch.column(1) for u in find(_prepared(text.as_py()))}
+                words: set[str] = set()
+                for text in batch.column(1):
+                    words.update(_words(text.as_py()))
+                seen = {unit for word in words for unit in find(" " + word)}
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_batch_name(batch.column(0))] * len(seen), pa.string()), pa.array(seen, pa.string())],
+                    [pa.array(np.full(len(seen), _batch_name(batch.column(0)))), pa.array(seen, pa.string())],
                     ["batch", "unit"])
 
-    used = stored(docs.mapInArrow(units, "batch string, unit string"), "text-units")
+    used = stored(docs.mapInArrow(units, "batch long, unit string"), "text-units")
     ids = stored(encoded_units(used.select("unit").distinct(), pieces, max(len(r[0]) for r in rows), merges,
                                model.piece_to_id("<0x00>")), "unit-ids")
     folder = run_folder(spark, "batch-dictionaries")
     used.join(ids, "unit").repartition("batch").write.partitionBy("batch").parquet(folder)
 
+    class Words(dict):
+        """Ids of words, put together from their units when first asked for."""
+
+        def __init__(self, units: dict[str, bytes]):
+            self.units, self.find = units, re.compile(pattern).findall
+
+        def __missing__(self, word: str) -> bytes:
+            self[word] = ids = b"".join([self.units[u] for u in self.find(" " + word)])
+            return ids
+
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, decode = re.compile(pattern).findall, piece_bytes(_model(model_file))
+        decode = Decoder(_model(model_file))
         for batch in batches:
-            known = _dictionary(f"{folder}/batch={_batch_name(batch.column(0))}") if len(batch) else {}
+            known = Words(_dictionary(f"{folder}/batch={_batch_name(batch.column(0))}") if len(batch) else {})
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 found, restored = [], []
                 for text in part.column(1).to_pylist():
-                    text = _prepared(text)
-                    ids = np.frombuffer(b"".join([known[u] for u in find(text)]), np.int32)
+                    ids = np.frombuffer(b"".join([known[w] for w in _words(text)]), np.int32)
                     found.append(ids)
-                    restored.append(b"".join([decode[i] for i in ids.tolist()]) == text.encode())
+                    restored.append(decode(ids) == (text or "").replace(SPACE, " ").encode())
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(np.diff(ends).astype(np.int64)),
@@ -200,17 +223,23 @@ def _dictionary(folder: str) -> dict[str, bytes]:
     return known
 
 
-def piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
-    """What each id stands for in UTF-8; control pieces stand for nothing."""
-    return [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
-            else b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
-            for i in range(model.get_piece_size())]
+class Decoder:
+    """Turns ids back into the UTF-8 bytes of their text."""
 
+    def __init__(self, model: SentencePieceProcessor):
+        pieces = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
+                  else b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
+                  for i in range(model.get_piece_size())]
+        self.size = np.array([len(p) for p in pieces])
+        self.begin = np.cumsum(self.size) - self.size
+        self.data = np.frombuffer(b"".join(pieces), np.uint8)
 
-def decoded(ids: list[int], model_file: str) -> str:
-    """The text that was encoded; the space put before it is taken off."""
-    table = piece_bytes(_model(model_file))
-    return b"".join([table[i] for i in ids]).decode("utf-8", "replace")[1:]
+    def __call__(self, ids: np.ndarray) -> bytes:
+        """The text, without the space that encoding puts before it."""
+        sizes = self.size[ids]
+        ends = np.cumsum(sizes)
+        at = np.repeat(self.begin[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        return self.data[at].tobytes()[1:]
 
 
 def piece_file(tokenizer_dir: str | None = None) -> str:
