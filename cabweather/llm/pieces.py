@@ -35,6 +35,7 @@ SPACE = "▁"           # stands for a space in pieces
 WORDS = r" *[^ ]+| +"
 # Letters apart from other characters, for vocabularies whose pieces never mix them.
 LETTER_RUNS = r" *[^\W\d_¹²³¼½¾]+| *(?:[^\w ]|[\d_¹²³¼½¾])+| +"
+BATCH_TEXTS = 2000     # texts whose words are held at once
 ENCODED = "doc_id long, n_tokens long, ids array<int>, restored boolean"
 
 
@@ -165,10 +166,11 @@ def encoded_documents(docs: DataFrame, model_file: str, merges: bool = True) ->
         find = re.compile(pattern).findall
         for batch in batches:
             if len(batch):
-                words: set[str] = set()
-                for text in batch.column(1):
-                    words.update(_words(text.as_py()))
-                seen = {unit for word in words for unit in find(" " + word)}
+                seen: set[str] = set()
+                for at in range(0, len(batch), BATCH_TEXTS):
+                    texts = batch.column(1).slice(at, BATCH_TEXTS)
+                    words = {word for text in texts for word in _words(text.as_py())}
+                    seen.update(unit for word in words for unit in find(" " + word))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(seen), _batch_name(batch.column(0)))), pa.array(seen, pa.string())],
                     ["batch", "unit"])
@@ -193,8 +195,9 @@ def encoded_documents(docs: DataFrame, model_file: str, merges: bool = True) ->
         decode = Decoder(_model(model_file))
         for batch in batches:
             known = Words(_dictionary(f"{folder}/batch={_batch_name(batch.column(0))}") if len(batch) else {})
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), BATCH_TEXTS):
+                part = batch.slice(at, BATCH_TEXTS)
+                known.clear()      # keeps the units; words are put together anew
                 found, restored = [], []
                 for text in part.column(1).to_pylist():
                     ids = np.frombuffer(b"".join([known[w] for w in _words(text)]), np.int32)
