@@ -7,21 +7,18 @@ from cabweather.functions.dates import (
 )
 from cabweather.functions.geodesy import with_geodesic_distance
 from cabweather.functions.scalars import (
-    coordinate_pair,
     day_key,
     hhmm,
     money,
     month_key,
     observation_time,
     second_rate,
-    to_float,
     trip_year,
     truncate_int,
-    within_margin,
 )
 
 __all__ = [
     "MonthWindow", "month_window", "rolling_window_columns", "with_geodesic_distance",
-    "coordinate_pair", "day_key", "hhmm", "money", "month_key", "observation_time",
-    "second_rate", "to_float", "trip_year", "truncate_int", "within_margin",
+    "day_key", "hhmm", "money", "month_key", "observation_time",
+    "second_rate", "trip_year", "truncate_int",
 ]

@@ -51,30 +51,15 @@ def observation_time(c: Column | str = "time", default: int = 1200) -> Column:
     number is treated like a missing time.
     """
     text = F.trim(_col(c))
-    number = F.when(text.rlike(r"^[0-9]+$"), text).cast("int")
+    number = F.when(text.rlike(r"^[0-9]+$"), text).try_cast("int")
     return F.coalesce(number, F.lit(default))
 
 
-def to_float(c: Column | str) -> Column:
-    """Text to a 32-bit float; text that is not a number gives null."""
-    return _col(c).try_cast("float")
-
-
 def truncate_int(c: Column | str) -> Column:
     """Truncate a number toward zero to an int."""
     return _col(c).cast("double").cast("int")
 
 
-def coordinate_pair(lat: Column | str, lon: Column | str) -> Column:
-    """``[latitude, longitude]`` as an array of doubles."""
-    return F.array(_col(lat).cast("double"), _col(lon).cast("double"))
-
-
-def within_margin(c: Column | str, low, high, margin: float = 0.0) -> Column:
-    """Inclusive range test with both bounds widened by ``margin``."""
-    return _col(c).between(F.lit(low) - margin, F.lit(high) + margin)
-
-
 def money(c: Column | str) -> Column:
-    """A money amount as decimal(18,2), rounded to the cent."""
-    return _col(c).cast(MONEY)
+    """A money amount as decimal(18,2), rounded to the cent; null if it does not fit."""
+    return _col(c).try_cast(MONEY)

@@ -166,7 +166,10 @@ def extract_window_weather(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
 def weather_year_shards(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Observations of every year the window touches, all columns."""
     ctx = RunContext(spark, tables_dir, as_of)
-    return ctx.observations().where(F.year("date").isin(ctx.window.years))
+    # Plain bounds on the date reach the Parquet scan; the year of a date does not.
+    first, last = min(ctx.window.years), max(ctx.window.years)
+    return ctx.observations().where(F.col("date").between(
+        F.lit(f"{first}-01-01").cast("date"), F.lit(f"{last}-12-31").cast("date")))
 
 
 def read_weather_extracts(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -22,18 +22,22 @@ from cabweather.schemas import EXTRACT_FIELDS
 # One CSV field: runs of characters other than comma and quote, and quoted
 # sections whose backslash escapes hide quotes and commas.
 _FIELD = r'(?:[^,"]++|"(?:[^"\\]++|\\.|\\$)*+(?:"|$))*+'
-_SPLIT = r'(?:^|,)(' + _FIELD + ')'
+_SPLIT = ',(' + _FIELD + ')'
 _CLOSED = r'^"((?:[^"\\]|\\.)*)"$'
 _OPENED = r'^"(.*)$'
 _WHOLE = r"^[+-]?[0-9]+$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 
 BOM = "﻿"
 
 
 def split_fields(line: Column) -> Column:
-    """The raw fields of a CSV line, quotes still in place."""
-    return F.regexp_extract_all(line, F.lit(_SPLIT), 1)
+    """The raw fields of a CSV line, quotes still in place.
+
+    A comma put before the line gives every field one, also an empty first field.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_SPLIT), 1)
 
 
 def field_value(raw: Column) -> Column:
@@ -52,7 +56,7 @@ def _convert(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         typed = F.when(value.rlike(_WHOLE), value).try_cast(dtype)
     elif isinstance(dtype, T.DoubleType):
-        typed = value.try_cast(dtype)
+        typed = F.when(value.rlike(_DECIMAL), value).try_cast(dtype)
     elif isinstance(dtype, T.TimestampNTZType):
         typed = F.when(value.rlike(_STAMP), F.substring(value, 1, 19)).try_cast(dtype)
     else:

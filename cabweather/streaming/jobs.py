@@ -129,6 +129,9 @@ def _folders(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str,
     return os.path.join(folder, "table"), os.path.join(folder, "_checkpoint")
 
 
+FULL_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def row_fingerprint(cols: list[str], doubles: frozenset[str] = frozenset()) -> F.Column:
     """A 256-bit digest of a whole row, nulls told apart from empty text.
 
@@ -140,7 +143,9 @@ def row_fingerprint(cols: list[str], doubles: frozenset[str] = frozenset()) -> F
     """
     fields = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) if c in doubles
               else F.col(c) for c in cols]
-    text = F.to_json(F.struct(*fields))
+    # The default formats stop at milliseconds.
+    text = F.to_json(F.struct(*fields), {"timestampFormat": FULL_TIMESTAMP,
+                                         "timestampNTZFormat": FULL_TIMESTAMP})
     return F.unhex(F.sha2(text, 256))
 
 

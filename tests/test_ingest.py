@@ -150,3 +150,19 @@ def test_export_lines_match_plain_parser(spark, data_root, folder):
                for r in ingest.export_line_rejects(spark, tables).collect()}
     assert got_bad == bad
     assert got_good == good
+
+
+def test_empty_first_field_and_number_forms(spark):
+    from pyspark.sql import functions as F
+
+    from cabweather.sources.export_lines import _convert, split_fields
+    from pyspark.sql import types as T
+
+    lines = spark.createDataFrame([(",a,b",), ("",), ('"x,y",',), ("a",)], "line string")
+    got = [r[0] for r in lines.select(split_fields(F.col("line"))).collect()]
+    assert got == [["", "a", "b"], [""], ['"x,y"', ""], ["a"]]
+    texts = ["1.5", "-2", ".5e3", "2f", "1.5d", "0x1p3", "NaN", "Infinity", None]
+    typed, ok = _convert(F.col("t"), T.DoubleType())
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(typed, ok).collect()
+    assert [r[0] for r in rows] == [1.5, -2.0, 500.0] + [None] * 6
+    assert [r[1] for r in rows] == [True] * 3 + [False] * 5 + [True]

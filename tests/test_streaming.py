@@ -105,3 +105,14 @@ def test_continuous_trigger_catches_up_and_keeps_running(spark, sf001, scratch):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_rows_a_microsecond_apart_have_different_fingerprints(spark):
+    import datetime as dt
+
+    from cabweather.streaming.jobs import row_fingerprint
+
+    rows = [(dt.datetime(2023, 1, 1, 0, 0, 0, k),) for k in (1, 2, 2)]
+    for kind in ("timestamp_ntz", "timestamp"):
+        df = spark.createDataFrame(rows, f"at {kind}")
+        assert df.select(row_fingerprint(["at"])).distinct().count() == 2
