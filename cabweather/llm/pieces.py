@@ -171,9 +171,13 @@ def encoded_documents(docs: DataFrame, model_file: str, merges: bool = True) ->
                     texts = batch.column(1).slice(at, BATCH_TEXTS)
                     words = {word for text in texts for word in _words(text.as_py())}
                     seen.update(unit for word in words for unit in find(" " + word))
+                found = pa.array(seen, pa.string())
+                del seen, words, texts
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(seen), _batch_name(batch.column(0)))), pa.array(seen, pa.string())],
-                    ["batch", "unit"])
+                    [pa.array(np.full(len(found), _batch_name(batch.column(0)))), found], ["batch", "unit"])
+                del found, batch
+        # The worker stays for later tasks; it should not keep this one's memory.
+        pa.default_memory_pool().release_unused()
 
     used = stored(docs.mapInArrow(units, "batch long, unit string"), "text-units")
     ids = stored(encoded_units(used.select("unit").distinct(), pieces, max(len(r[0]) for r in rows), merges,

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15     # odd, so its powers have inverses modulo 2**64
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 2**64 - 1, 256, np.uint64, endpoint=True)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
@@ -70,7 +70,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after = np.concatenate([solid[1:], [False]])[:len(data)]
     starts = np.flatnonzero(solid & (~before | edge[:-1]))
     ends = np.flatnonzero(solid & (~after | edge[1:])) + 1
-    bits = max(20, len(data).bit_length())
+    bits = max(CHUNK_BYTES.bit_length(), len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers(BASE, bits)[:len(data)], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 2**64), bits)[starts])
