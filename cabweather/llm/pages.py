@@ -184,22 +184,25 @@ def extracted(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"))
-    models = stored(pages.where("host is not null").groupBy("host").agg(
-        F.min_by("html", "page_id").alias("model")), "page-models")
+    # Alignment looks at elements only, so the model page goes without its text.
+    bare = F.regexp_replace("html", ">[^<]+", ">")
+    models = stored(pages.where("host is not null").select("host", "page_id", bare.alias("html"))
+                    .groupBy("host").agg(F.min_by("html", "page_id").alias("model")), "page-models")
     blocks = stored(pages.join(models, "host", "left").select("page_id", "url", "host", "html", "model")
                     .mapInArrow(_aligned, "page_id long, url string, host string, "
                                           "blocks array<struct<place:int,text:string>>"), "page-blocks")
     # Copies of a page say nothing about the template, so only different pages count.
-    different = blocks.where("host is not null").groupBy("host", F.xxhash64("blocks").alias("page")).agg(
-        F.first("blocks").alias("blocks"))
+    mark = lambda b: F.struct(b["place"].alias("place"), F.xxhash64(b["text"]).alias("text"))
+    different = blocks.where("host is not null").select(
+        "host", F.array_distinct(F.transform("blocks", mark)).alias("marks")).distinct()
     sizes = different.groupBy("host").agg(F.count("*").alias("n_pages"))
-    constant = (different.select("host", F.explode(F.array_distinct("blocks")).alias("block"))
+    constant = (different.select("host", F.explode("marks").alias("block"))
                 .where("block.place >= 0").groupBy("host", "block").agg(F.count("*").alias("n"))
                 .join(sizes, "host")
                 .where((F.col("n_pages") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")))
                 .groupBy("host").agg(F.collect_list("block").alias("template")))
     constant = stored(constant, "page-templates")
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b), F.lit(False)))
+    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", mark(b)), F.lit(False)))
     return blocks.join(constant, "host", "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))
 
