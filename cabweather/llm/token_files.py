@@ -17,6 +17,7 @@ import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -35,7 +36,7 @@ from cabweather.sources.storage import run_folder
 MAGIC = b"IDPLANE1"
 BLOCK_IDS = 1 << 16
 END_ID = 2
-BATCH_TEXTS = 4000         # texts whose words are encoded together
+BATCH_TEXTS = 8000         # texts whose words are encoded together
 CACHED_WORDS = 300_000     # words whose ids a worker remembers
 
 
@@ -57,7 +58,7 @@ def encoded(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarra
     coded = split.flatten().dictionary_encode()
     words = coded.dictionary.to_pylist()
     new = [w for w in words if w not in known]
-    ids = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+    ids = [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
     here = dict(zip(new, ids, strict=True))
     for word in new[:max(0, CACHED_WORDS - len(known))]:
         known[word] = here[word]
