@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabweather.functions.scalars import day_key, money, second_rate, truncate_int
@@ -97,6 +97,33 @@ def approx_accuracy(rel_error: float) -> int:
     return int(math.ceil(2.0 / rel_error))
 
 
+def exact_quantiles(df: DataFrame, value: Column, probabilities: list[float]) -> DataFrame:
+    """Exact interpolated quantiles of a whole column, as one array ``_q``.
+
+    Equal values are counted first and the counts sorted over many tasks.
+    Each task's total places its values in the overall order, so no task sees
+    more than its own range.  Nulls are left out; without values all are null.
+    """
+    counts = df.select(value.alias("v")).where("v is not null").groupBy("v").agg(
+        F.count(F.lit(1)).alias("n"))
+    ranges = (counts.repartitionByRange("v").withColumn("part", F.spark_partition_id())
+              .checkpoint())
+    # One row per task, so the running total is small.
+    totals = ranges.groupBy("part").agg(F.sum("n").alias("held"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    skipped = totals.select("part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("skip"))
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy("v")) + F.col("skip")
+    placed = ranges.join(F.broadcast(skipped), "part").select("v", upto.alias("upto"))
+    last = (totals.agg(F.sum("held")).first()[0] or 1) - 1
+
+    def at(p: float) -> Column:
+        low, share = int(p * last), p * last % 1
+        value_at = lambda rank: F.min(F.when(F.col("upto") > rank, F.col("v")))
+        return value_at(low) * (1 - share) + value_at(math.ceil(p * last)) * share
+
+    return placed.agg(F.array(*map(at, probabilities)).alias("_q"))
+
+
 def rate_quantiles(trips: DataFrame, probabilities=RATE_PROBABILITIES,
                    rel_error: float = 0.02, by: list[str] | None = None) -> DataFrame:
     """Quantiles of cost per second, one row per probability (and group).
@@ -107,11 +134,12 @@ def rate_quantiles(trips: DataFrame, probabilities=RATE_PROBABILITIES,
     by = by or []
     rate = second_rate()
     probs = [float(p) for p in probabilities]
-    if rel_error == 0:
-        agg = F.percentile(rate, probs)
+    if rel_error == 0 and not by:
+        out = exact_quantiles(trips, rate, probs)
     else:
-        agg = F.percentile_approx(rate, probs, approx_accuracy(rel_error))
-    out = trips.groupBy(*by).agg(agg.alias("_q"))
+        agg = (F.percentile(rate, probs) if rel_error == 0
+               else F.percentile_approx(rate, probs, approx_accuracy(rel_error)))
+        out = trips.groupBy(*by).agg(agg.alias("_q"))
     zipped = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("probability"),
                           F.col("_q").alias("second_rate"))
     return (out.select(*by, F.inline(zipped))

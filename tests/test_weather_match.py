@@ -75,10 +75,31 @@ def test_combined_table(spark, world):
     assert_same(trip_weather.trip_weather_combined(spark, tables), con, COMBINED_SQL)
 
 
+def test_station_of_a_location_with_several_coordinates(spark):
+    # Made-up points: "park" has two coordinate pairs, the second nearer to a station.
+    lookup = spark.createDataFrame(
+        [("park", 41.0, -87.0, "far", "S1", "IL", 41.1, -87.0, 900.0),
+         ("park", 41.2, -87.0, "near", "S2", "IL", 41.2, -87.0, 10.0)],
+        ["trip_location", "trip_latitude", "trip_longitude", "name", "id", "state",
+         "station_latitude", "station_longitude", "distance"])
+    trips = spark.createDataFrame([("a", "park"), ("b", "lake"), ("c", None)],
+                                  "unique_key string, pickup_location string")
+    found = trip_weather.attach_location_station(trips, lookup)
+    assert {r.unique_key: r.id for r in found.collect()} == {"a": "S2", "b": None, "c": None}
+
+
 def test_narrow_asof_and_day_reports(spark, world):
     tables, con, _, _ = world
-    assert_same(trip_weather.trip_precipitation_asof(spark, tables), con,
-                f"SELECT unique_key, date, time, id, element, reading_time, value FROM ({MATCHED})")
+    assert_same(trip_weather.trip_precipitation_asof(spark, tables), con, f"""
+        WITH by_text AS (SELECT * FROM (SELECT *, row_number() OVER (
+                           PARTITION BY trip_location ORDER BY distance, id) AS rn FROM lookup)
+                         WHERE rn = 1),
+        s AS (SELECT t.*, b.id FROM ({TIMED_TRIPS}) t
+              LEFT JOIN by_text b ON t.pickup_location = b.trip_location),
+        r AS ({readings_sql('PRCP')})
+        SELECT s.unique_key, s.date, s.time, s.id, CASE WHEN r.rt IS NOT NULL THEN 'PRCP' END
+                 AS element, r.rt AS reading_time, r.value
+        FROM s ASOF LEFT JOIN r ON s.id = r.id AND s.date = r.date AND s.time >= r.rt""")
     assert_same(trip_weather.unmatched_trip_days(spark, tables), con, f"""
         SELECT date, count(*) AS trips, count(*) FILTER (WHERE id IS NULL) AS no_station,
                count(*) FILTER (WHERE id IS NOT NULL AND reading_time IS NULL) AS no_reading,
