@@ -36,6 +36,8 @@ WORDS = r" *[^ ]+| +"
 # Letters apart from other characters, for vocabularies whose pieces never mix them.
 LETTER_RUNS = r" *[^\W\d_¹²³¼½¾]+| *(?:[^\w ]|[\d_¹²³¼½¾])+| +"
 BATCH_TEXTS = 2000     # texts whose words are held at once
+TASK_UNITS = 50_000    # units a task takes; their edges need a hundred times the room
+MOST_TASKS = 20_000    # of one stage; with more units, tasks take more of them and spill
 ENCODED = "doc_id long, n_tokens long, ids array<int>, restored boolean"
 
 
@@ -171,7 +173,7 @@ def encoded_documents(docs: DataFrame, model_file: str, merges: bool = True) ->
                     texts = batch.column(1).slice(at, BATCH_TEXTS)
                     words = {word for text in texts for word in _words(text.as_py())}
                     seen.update(unit for word in words for unit in find(" " + word))
-                found = pa.array(seen, pa.string())
+                found = pa.array(sorted(seen), pa.string())    # neighbours alike take less room
                 del seen, words, texts
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), _batch_name(batch.column(0)))), found], ["batch", "unit"])
@@ -180,10 +182,13 @@ def encoded_documents(docs: DataFrame, model_file: str, merges: bool = True) ->
         pa.default_memory_pool().release_unused()
 
     used = stored(docs.mapInArrow(units, "batch long, unit string"), "text-units")
-    ids = stored(encoded_units(used.select("unit").distinct(), pieces, max(len(r[0]) for r in rows), merges,
+    tasks = min(used.count() // TASK_UNITS + 1, MOST_TASKS)     # the count reads only the files' ends
+    distinct = used.select("unit").repartition(tasks, "unit").distinct()
+    ids = stored(encoded_units(distinct, pieces, max(len(r[0]) for r in rows), merges,
                                model.piece_to_id("<0x00>")), "unit-ids")
     folder = run_folder(spark, "batch-dictionaries")
-    used.join(ids, "unit").repartition("batch").write.partitionBy("batch").parquet(folder)
+    used.join(ids, "unit").repartition("batch").write.partitionBy("batch").parquet(
+        folder, compression="zstd")
 
     class Words(dict):
         """Ids of words, put together from their units when first asked for."""

@@ -20,5 +20,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and their size tells Spark whether a join may broadcast them.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
