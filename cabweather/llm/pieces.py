@@ -77,16 +77,21 @@ def _words(text: str | None) -> list[str]:
     return text.split(" ")
 
 
-def lattices(units: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
+def lattices(units: DataFrame, pieces: DataFrame) -> DataFrame:
     """``unit`` and its ``edges`` (score, start, length, id), best score first.
 
     ``units`` are distinct.  A character without a piece has an edge without an id,
-    so a path always exists.  The piece table has the size of the vocabulary, which
+    so a path always exists.  Substrings end where no piece with their first three
+    characters is longer.  The piece table has the size of the vocabulary, which
     does not grow with the corpus, and is copied to every task.
     """
-    starts = units.select("unit", F.explode(F.sequence(F.lit(0), F.char_length("unit") - 1)).alias("start"))
-    spans = starts.select("unit", "start", F.explode(F.sequence(
-        F.lit(1), F.least(F.lit(longest), F.char_length("unit") - F.col("start")))).alias("length"))
+    heads = (pieces.where("char_length(piece) > 2").groupBy(F.substring("piece", 1, 3).alias("head"))
+             .agg(F.max(F.char_length("piece")).alias("reach")))
+    starts = (units.select("unit", F.explode(F.sequence(F.lit(0), F.char_length("unit") - 1)).alias("start"))
+              .withColumn("head", F.substring("unit", F.col("start") + 1, F.lit(3)))
+              .join(F.broadcast(heads), "head", "left"))
+    spans = starts.select("unit", "start", F.explode(F.sequence(F.lit(1), F.least(
+        F.coalesce("reach", F.lit(2)), F.char_length("unit") - F.col("start")))).alias("length"))
     cut = spans.withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("length")))
     return (cut.join(F.broadcast(pieces), "piece", "left").where("id is not null or length = 1")
             .groupBy("unit").agg(F.sort_array(F.collect_list(F.struct(
@@ -136,10 +141,9 @@ def best_paths(lattice: DataFrame) -> DataFrame:
         F.aggregate(by_start, first, step), F.char_length("unit"))["path"].alias("path"))
 
 
-def encoded_units(units: DataFrame, pieces: DataFrame, longest: int, merges: bool,
-                  first_byte: int) -> DataFrame:
+def encoded_units(units: DataFrame, pieces: DataFrame, merges: bool, first_byte: int) -> DataFrame:
     """``unit`` and its ``ids``; characters without a piece become their UTF-8 bytes."""
-    paths = (merged_paths if merges else best_paths)(lattices(units, pieces, longest))
+    paths = (merged_paths if merges else best_paths)(lattices(units, pieces))
     placed = paths.select("unit", F.array_sort(F.transform("path", lambda e: F.struct(
         e["start"].alias("start"), e["length"].alias("length"), e["id"].alias("id")))).alias("path"))
 
@@ -172,7 +176,9 @@ def encoded_documents(docs: DataFrame, model_file: str, merges: bool = True) ->
                 for at in range(0, len(batch), BATCH_TEXTS):
                     texts = batch.column(1).slice(at, BATCH_TEXTS)
                     words = {word for text in texts for word in _words(text.as_py())}
-                    seen.update(unit for word in words for unit in find(" " + word))
+                    # A word of letters alone is one unit.
+                    seen.update([" " + word for word in words if word.isalpha()])
+                    seen.update([unit for word in words if not word.isalpha() for unit in find(" " + word)])
                 found = pa.array(sorted(seen), pa.string())    # neighbours alike take less room
                 del seen, words, texts
                 yield pa.RecordBatch.from_arrays(
@@ -184,10 +190,9 @@ def encoded_documents(docs: DataFrame, model_file: str, merges: bool = True) ->
     used = stored(docs.mapInArrow(units, "batch long, unit string"), "text-units")
     tasks = min(used.count() // TASK_UNITS + 1, MOST_TASKS)     # the count reads only the files' ends
     distinct = used.select("unit").repartition(tasks, "unit").distinct()
-    ids = stored(encoded_units(distinct, pieces, max(len(r[0]) for r in rows), merges,
-                               model.piece_to_id("<0x00>")), "unit-ids")
+    ids = stored(encoded_units(distinct, pieces, merges, model.piece_to_id("<0x00>")), "unit-ids")
     folder = run_folder(spark, "batch-dictionaries")
-    used.join(ids, "unit").repartition("batch").write.partitionBy("batch").parquet(
+    used.join(ids, "unit").repartition("batch").sortWithinPartitions("batch", "unit").write.partitionBy("batch").parquet(
         folder, compression="zstd")
 
     class Words(dict):
@@ -197,7 +202,10 @@ def encoded_documents(docs: DataFrame, model_file: str, merges: bool = True) ->
             self.units, self.find = units, re.compile(pattern).findall
 
         def __missing__(self, word: str) -> bytes:
-            self[word] = ids = b"".join([self.units[u] for u in self.find(" " + word)])
+            ids = self.units.get(" " + word)
+            if ids is None:
+                ids = b"".join([self.units[u] for u in self.find(" " + word)])
+            self[word] = ids
             return ids
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

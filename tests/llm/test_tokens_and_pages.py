@@ -25,7 +25,7 @@ def test_best_scoring_path_of_a_unigram_vocabulary(spark):
     table = spark.createDataFrame([("a", 0, -2.0), ("b", 1, -2.0), ("ab", 2, -3.0), ("aba", 3, -6.5), ("ba", 4, -2.5)],
                                   "piece string, id int, score double")
     units = spark.createDataFrame([("aba",), ("abab",), ("a?b",)], "unit string")
-    got = {r.unit: r.ids for r in pieces.encoded_units(units, table, 3, False, 10).collect()}
+    got = {r.unit: r.ids for r in pieces.encoded_units(units, table, False, 10).collect()}
     assert got == {"aba": [0, 4], "abab": [2, 2], "a?b": [0, 10 + ord("?"), 1]}
 
 
