@@ -31,24 +31,6 @@ def endpoint_points(trips: DataFrame) -> DataFrame:
     return trips.select(F.inline(F.array(pick, drop)))
 
 
-def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Set union by column position."""
-    return a.union(b).distinct()
-
-
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Bag union by column position."""
-    return a.union(b)
-
-
-def concat_by_name(frames: list[DataFrame]) -> DataFrame:
-    """Bag union aligned by column name; missing columns become null."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
-
-
 def endpoint_union(trips: DataFrame) -> DataFrame:
     """Distinct pickup and drop-off triples together, the null triple kept."""
     return endpoint_points(trips).distinct()

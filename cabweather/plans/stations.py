@@ -38,9 +38,9 @@ def trip_locations(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def location_bounding_box(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Bounding box of the distinct known endpoints of the window."""
-    points = endpoints.distinct_locations(RunContext(spark, tables_dir, as_of).clean_trips())
-    return endpoints.bounding_box(points)
+    """Bounding box of the known endpoints of the window, in one aggregate."""
+    points = endpoints.endpoint_points(RunContext(spark, tables_dir, as_of).clean_trips())
+    return endpoints.bounding_box(points.where("location is not null"))
 
 
 def station_candidates_in_band(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
