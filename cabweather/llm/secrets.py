@@ -2,7 +2,7 @@
 
 Patterns find candidates; the corpus decides what they mean.  A value that turns
 up with many owners is an example that people copy from documentation.  One that
-stays with few owners and looks random may still work, so it is reported as live.
+stays with few owners and is no placeholder may still work, so it is reported as live.
 Everything runs as built-in functions.
 """
 
@@ -23,9 +23,17 @@ KINDS = {
     "issued": (r"gh[opsu]_[A-Za-z0-9]{36}|xox[abps]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{20,}", 1, 1),
 }
 BASE_KINDS = ("assign", "access", "hex")
+FIXED_KINDS = ("access", "issued")   # the format alone shows that the value is a key
+# Assigned values that stand for a secret: filler words, one or two repeated
+# characters, counted-up digits, or names that code reads the secret from.
+PLACEHOLDER = (r"(?i)^(?:(?:your|my|the|some|user|db|admin|access|auth|api|client|key|token|secret|password|"
+               r"passwd|pass|change|me|this|example|sample|dummy|fake|test|placeholder|insert|enter|replace|with|here|"
+               r"todo|none|null|nil|true|false|undefined|unknown|redacted|masked|hidden|removed|required|optional|"
+               r"string|value|default|x{3,}+|an?|[+/_.=-])++|(.)\1*(?:(.)(?:\1|\2)*)?|0?123456789?0*|"
+               r"(?:self|this|os|process|env|config|settings|args|options|request)\.[a-z_.]+)$")
 SPAN = "struct<start:int,end:int,rank:int,kind:string,value:string>"
 EXAMPLE_OWNERS = 5       # owners from which a value counts as a copied example
-MIN_DISTINCT_CHARS = 6   # a live-looking value has at least so many different characters
+MIN_DISTINCT_CHARS = 6   # a random-looking value has at least so many different characters
 MASK = "[secret]"
 
 
@@ -73,7 +81,8 @@ def findings(scans: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataFram
     """Every span with its value's spread over the corpus and a verdict.
 
     ``example``: at least ``example_owners`` owners have the value.  ``live``:
-    fewer have it and it looks random.  ``weak``: the rest, such as ``changeme``.
+    fewer have it, and it has the fixed format of a key, looks random or is an
+    assigned value other than a placeholder.  ``weak``: the rest, such as ``changeme``.
     A missing owner counts as one owner of its own.
     """
     spans = (scans.where(F.size("spans") > 0)
@@ -86,9 +95,11 @@ def findings(scans: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataFram
     value = F.col("span.value")
     random = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (
         F.size(F.array_distinct(F.split(value, ""))) >= MIN_DISTINCT_CHARS)
+    kind = F.col("span.kind")
+    live = random | kind.isin(*FIXED_KINDS) | ((kind == "assign") & ~value.rlike(PLACEHOLDER))
     return spans.join(holders, "value_sha256").select(
         "doc_id", "owner", "repository", "span.*", "value_sha256", "n_owners", "n_repositories",
-        F.when(F.col("n_owners") >= example_owners, "example").when(random, "live")
+        F.when(F.col("n_owners") >= example_owners, "example").when(live, "live")
         .otherwise("weak").alias("verdict")).drop("rank")
 
 

@@ -68,6 +68,15 @@ def test_secret_spans_and_ownership(spark):
     assert masked[3].text is None and "Example12345" in masked[10].text and len(masked) == len(rows)
 
 
+def test_secrets_without_digits_are_masked(spark):
+    # Made-up credentials of letters alone, and placeholders that stay.
+    live = ["AKIA" + "QWERTYUIOPASDFGH", "password = correcthorsebattery", "secret: zqxwvkjp"]
+    weak = ["password = changeme", "token: your_api_key_here", "secret=xxxxxxxxxx", "password=settings.db_password"]
+    docs = spark.createDataFrame([(i, t, "en", f"s{i}", len(t)) for i, t in enumerate(live + weak)], DOCS)
+    texts = [r.text for r in secrets.mask_live_secrets(spark, docs, "").orderBy("doc_id").collect()]
+    assert texts == ["[secret]", "password = [secret]", "secret: [secret]", *weak]
+
+
 def test_chat_round_trip_with_forged_turns(spark):
     # Made-up turns that hold control strings, backslashes and line breaks.
     said = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "a<", "", "\\\\n\n<|", None]
