@@ -26,7 +26,11 @@ LEFT_OUT = set("script style noscript template head nav footer aside form button
 MARKED = re.compile(r"(?:^|[-_\s])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|nav|navbar|"
                     r"navigation|menu|breadcrumbs?|sidebar|footer|header|comments?|replies|disqus\w*|share|sharing|"
                     r"social|related|newsletter|subscribe|login|popup|modal)(?:$|[-_\s])", re.I)
-REGIONS = {"html", "body", "main", "article"}
+# Classes that say what a page has or allows, not what the element is.
+STATES = re.compile(r"(?:^|(?<=\s))(?:(?:no|has|with|without|showing|hide|hiding)[-_]\S+|"
+                    r"comments?[-_](?:open|closed|on|off|enabled|disabled))(?=\s|$)", re.I)
+COMMENT = re.compile(r"(?:^|\s)(?:(?:div|js|user|single)[-_])?comment(?:[-_]+(?:body|item|wrapper|content|entry|text|reply|"
+                     r"\d+))?(?:\s|$)", re.I)
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 MAX_DEPTH = 60             # elements nested deeper count as children of that level
@@ -73,11 +77,14 @@ class Page(HTMLParser):
             return
         above = self.stack[-1]
         region = above.region or tag in ("article", "main")
-        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        marks = STATES.sub("", " ".join(v for k, v in attrs if k in ("class", "id", "role") and v))
         out = above.out or tag in LEFT_OUT or (tag == "header" and not region)
-        if marks and not out and MARKED.search(marks):
-            # An article's own header holds its title.
-            out = tag not in REGIONS and not (region and "header" in marks) or "comment" in marks.lower()
+        if marks and not out and tag not in ("html", "body", "main"):
+            if tag == "article":
+                out = bool(COMMENT.search(marks))
+            elif MARKED.search(marks):
+                # An article's own header holds its title.
+                out = not (region and "header" in marks) or "comment" in marks.lower()
         node = Node(tag, out, region)
         above.children.append(node)
         self.stack.append(node)

@@ -69,6 +69,17 @@ def test_page_texts(spark):
     assert (got[20], got[21], got[22], got[23]) == ("", "", "No article here\n\nTwo", "deep")
 
 
+def text_blocks(html):
+    return [text for _, text in pages.Page(html).content()]
+
+
+def test_classes_about_comments_do_not_drop_the_page():
+    html = ("<body class='single showing-comments'><article class='post no-comments'><p>Story</p>"
+            "<article class='comment-body'><p>First!</p></article></article></body>")
+    assert text_blocks(html) == ["Story"]
+    assert text_blocks("<main id='comments'><div class='post comments-open'>Kept</div></main>") == ["Kept"]
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x.py", "print(1)"), ("a/b/y.py", None),
              ("a/b/c/COPYING", "Licensed under the Apache License, Version 2.0."), ("a/b/c/z.py", ""),
