@@ -9,6 +9,7 @@ parts that pages mark as such go by their tags and class names, as they may vary
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,16 +34,17 @@ COMMENT = re.compile(r"(?:^|\s)(?:(?:div|js|user|single)[-_])?comment(?:[-_]+(?:
                      r"\d+))?(?:\s|$)", re.I)
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
-MAX_DEPTH = 60             # elements nested deeper count as children of that level
+MAX_DEPTH = 60             # elements nested deeper are not aligned; their blocks have the place of the last that is
 TEMPLATE_SHARE = 0.9       # of a host's different pages, for text to be template
 TEMPLATE_PAGES = 8         # fewest different pages that can show a template
 
 
 class Node:
-    __slots__ = ("tag", "children", "out", "region", "number")
+    __slots__ = ("tag", "children", "out", "region", "number", "aligned")
 
-    def __init__(self, tag: str, out: bool, region: bool):
+    def __init__(self, tag: str, out: bool, region: bool, aligned: Node | None = None):
         self.tag, self.children, self.out, self.region, self.number = tag, [], out, region, -1
+        self.aligned = aligned or self   # the nearest node that takes part in alignment
 
 
 class Page(HTMLParser):
@@ -52,6 +54,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#page", False, False)
         self.stack, self.blocks, self.text = [self.root], [], []
+        self.open: Counter[str] = Counter()   # elements on the stack by tag
         self.feed(html)
         self.close()
         self.end_block()
@@ -63,6 +66,12 @@ class Page(HTMLParser):
         if text and not node.out:
             self.blocks.append((node, text))
 
+    def leave(self, k: int) -> None:
+        """Closes the k-th open element and all inside it."""
+        for node in self.stack[k:]:
+            self.open[node.tag] -= 1
+        del self.stack[k:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
@@ -70,10 +79,10 @@ class Page(HTMLParser):
             for k in range(len(self.stack) - 1, 0, -1):
                 open_tag = self.stack[k].tag
                 if open_tag in closed:
-                    del self.stack[k:]
+                    self.leave(k)
                 elif open_tag not in INLINE:
                     break
-        if tag in INLINE or tag in VOID or len(self.stack) > MAX_DEPTH:
+        if tag in INLINE or tag in VOID:
             return
         above = self.stack[-1]
         region = above.region or tag in ("article", "main")
@@ -85,17 +94,23 @@ class Page(HTMLParser):
             elif MARKED.search(marks):
                 # An article's own header holds its title.
                 out = not (region and "header" in marks) or "comment" in marks.lower()
-        node = Node(tag, out, region)
-        above.children.append(node)
+        if len(self.stack) > MAX_DEPTH:
+            node = Node(tag, out, region, above.aligned)
+        else:
+            node = Node(tag, out, region)
+            above.children.append(node)
         self.stack.append(node)
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             return
         self.end_block()
+        if not self.open[tag]:
+            return
         for k in range(len(self.stack) - 1, 0, -1):
             if self.stack[k].tag == tag:
-                del self.stack[k:]
+                self.leave(k)
                 break
 
     def handle_data(self, data: str) -> None:
@@ -178,7 +193,7 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if host not in models:
                         models = {host: numbered(Page(model).root)}
                     align(page.root, models[host])
-                rows.append(row | {"blocks": [{"place": n.number, "text": t} for n, t in page.content()]})
+                rows.append(row | {"blocks": [{"place": n.aligned.number, "text": t} for n, t in page.content()]})
             yield pa.RecordBatch.from_pylist(rows, BLOCKS)
 
 

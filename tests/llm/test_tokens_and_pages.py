@@ -80,6 +80,11 @@ def test_classes_about_comments_do_not_drop_the_page():
     assert text_blocks("<main id='comments'><div class='post comments-open'>Kept</div></main>") == ["Kept"]
 
 
+def test_deep_nesting_closes_in_step():
+    deep = "<div>" * 70 + "<p>Deep</p><script>x()</script><nav>Menu</nav>" + "</div>" * 70
+    assert text_blocks(f"<div><article>{deep}<p>After</p></article></div>") == ["Deep", "After"]
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x.py", "print(1)"), ("a/b/y.py", None),
              ("a/b/c/COPYING", "Licensed under the Apache License, Version 2.0."), ("a/b/c/z.py", ""),
