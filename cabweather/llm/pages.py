@@ -1,8 +1,9 @@
 """Main text of web pages, with a wrapper learned for each host.
 
-Every page of a host is aligned with one page of that host by simple tree matching.
-Text that stands in the same place on nearly all of the host's different pages is
-template and goes; text in places that vary is content.  Menus, adverts and other
+Every page is aligned by simple tree matching with the model page of its layout on
+that host.  Text that stands in the same place on nearly all different pages of the
+layout, or under the same tags on nearly all of the host, is template and goes; text
+in places that vary is content.  Menus, adverts and other
 parts that pages mark as such go by their tags and class names, as they may vary too.
 """
 
@@ -11,10 +12,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabweather.llm.tables import corpus_table, stored
@@ -37,13 +40,16 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 MAX_DEPTH = 60             # elements nested deeper are not aligned; their blocks have the place of the last that is
 TEMPLATE_SHARE = 0.9       # of a host's different pages, for text to be template
 TEMPLATE_PAGES = 8         # fewest different pages that can show a template
+LAYOUTS = 4                # most model pages of a host
+WHOLE_HOST = -1            # stands for all layouts
 
 
 class Node:
-    __slots__ = ("tag", "children", "out", "region", "number", "aligned")
+    __slots__ = ("tag", "children", "out", "region", "number", "path", "aligned")
 
-    def __init__(self, tag: str, out: bool, region: bool, aligned: Node | None = None):
+    def __init__(self, tag: str, out: bool, region: bool, path: int = 0, aligned: Node | None = None):
         self.tag, self.children, self.out, self.region, self.number = tag, [], out, region, -1
+        self.path = path                 # checksum of the tags from the root to here
         self.aligned = aligned or self   # the nearest node that takes part in alignment
 
 
@@ -94,10 +100,11 @@ class Page(HTMLParser):
             elif MARKED.search(marks):
                 # An article's own header holds its title.
                 out = not (region and "header" in marks) or "comment" in marks.lower()
+        path = crc32(tag.encode("utf-8", "replace"), above.path)
         if len(self.stack) > MAX_DEPTH:
-            node = Node(tag, out, region, above.aligned)
+            node = Node(tag, out, region, path, above.aligned)
         else:
-            node = Node(tag, out, region)
+            node = Node(tag, out, region, path)
             above.children.append(node)
         self.stack.append(node)
         self.open[tag] += 1
@@ -177,26 +184,62 @@ def align(page: Node, other: Node) -> int:
     return size(page, other)
 
 
-BLOCKS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()),
-                    ("blocks", pa.list_(pa.struct([("place", pa.int32()), ("text", pa.string())])))])
+BLOCKS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("layout", pa.int32()),
+                    ("blocks", pa.list_(pa.struct([("place", pa.int64()), ("path", pa.int64()),
+                                                   ("text", pa.string())])))])
+
+
+@lru_cache(maxsize=32)
+def _model(html: str) -> Node:
+    return numbered(Page(html).root)
+
+
+def _block(node: Node, text: str) -> dict[str, int | str]:
+    """A node without a partner in the model has its path, below zero, for a place."""
+    number = node.aligned.number
+    return {"place": number if number >= 0 else -1 - node.path, "path": node.path, "text": text}
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    models: dict[str, Node] = {}
     for batch in batches:
         for at in range(0, len(batch), 500):
             rows = []
             for row in batch.slice(at, 500).to_pylist():
-                model, host = row.pop("model"), row["host"]
+                model = row.pop("model")
                 page = Page(row.pop("html") or "")
                 if model is not None:
-                    if host not in models:
-                        models = {host: numbered(Page(model).root)}
-                    align(page.root, models[host])
-                rows.append(row | {"blocks": [{"place": n.aligned.number, "text": t} for n, t in page.content()]})
+                    align(page.root, _model(model))
+                rows.append(row | {"blocks": [_block(n, t) for n, t in page.content()]})
             yield pa.RecordBatch.from_pylist(rows, BLOCKS)
 
 
+def _shape(html: Column) -> Column:
+    """Tags and class names that give a page its layout; class names count up to a digit."""
+    tags = F.regexp_extract_all(html, F.lit(r"(?i)<(body|main|article|section|div|table|form)\b"), F.lit(1))
+    classes = F.regexp_extract_all(html, F.lit(
+        r"""(?i)<(?:body|main|article|section|div)\s(?:[^>]*?\s)?class\s*=\s*["']?([^"'>0-9]*)"""), F.lit(1))
+    return F.array_sort(F.array_distinct(F.transform(F.concat(tags, classes), F.lower)))
+
+
+def _models(pages: DataFrame) -> DataFrame:
+    """``host`` and its ``models``: a page of each of its most common shapes.
+
+    Shapes are dealt over ``LAYOUTS`` numbers and the most common one of each counts,
+    so that no host's shapes have to meet in one task.
+    """
+    shapes = (pages.where("host is not null and size(shape) > 0").groupBy("host", "shape")
+              .agg(F.count("*").alias("n"), F.min("page_id").alias("page_id"))
+              .groupBy("host", F.pmod(F.xxhash64("shape"), F.lit(LAYOUTS)).cast("int").alias("layout"))
+              .agg(F.max(F.struct("n", (-F.col("page_id")).alias("first"), "shape")).alias("top")))
+    chosen = stored(shapes.select("host", "layout", "top.shape", (-F.col("top.first")).alias("page_id")), "page-layouts")
+    # Alignment looks at elements only, so model pages go without their text.
+    bare = F.regexp_replace("html", ">[^<]+", ">")
+    return stored(pages.drop("shape").join(F.broadcast(chosen), ["host", "page_id"])
+                  .groupBy("host", "layout", "shape").agg(F.min(bare).alias("html"))
+                  .groupBy("host").agg(F.collect_list(F.struct("layout", "shape", "html")).alias("models")),
+                  "page-models")
+
+
 def extracted(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of pages (page_id, url, html).
 
@@ -205,26 +248,36 @@ def extracted(pages: DataFrame) -> DataFrame:
     host in their url have no template.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    pages = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"))
-    # Alignment looks at elements only, so the model page goes without its text.
-    bare = F.regexp_replace("html", ">[^<]+", ">")
-    models = stored(pages.where("host is not null").select("host", "page_id", bare.alias("html"))
-                    .groupBy("host").agg(F.min_by("html", "page_id").alias("model")), "page-models")
-    blocks = stored(pages.join(models, "host", "left").select("page_id", "url", "host", "html", "model")
-                    .mapInArrow(_aligned, "page_id long, url string, host string, "
-                                          "blocks array<struct<place:int,text:string>>"), "page-blocks")
+    pages = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"),
+                         _shape(F.coalesce("html", F.lit(""))).alias("shape"))
+    # A page's model is the one whose shape has most in common with its own.
+    likeness = lambda m: (F.size(F.array_intersect(m["shape"], F.col("shape")))
+                          / F.size(F.array_union(m["shape"], F.col("shape"))))
+    best = F.array_max(F.transform("models", lambda m: F.struct(
+        likeness(m).alias("likeness"), m["layout"].alias("layout"), m["html"].alias("html"))))
+    blocks = stored(pages.join(_models(pages), "host", "left").withColumn("best", best)
+                    .select("page_id", "url", "host", F.coalesce("best.layout", F.lit(LAYOUTS)).alias("layout"),
+                            "html", F.col("best.html").alias("model"))
+                    .mapInArrow(_aligned, "page_id long, url string, host string, layout int, "
+                                          "blocks array<struct<place:long,path:long,text:string>>"), "page-blocks")
+    on_host = lambda b: F.xxhash64(b["path"], b["text"])
+    in_layout = lambda b: F.xxhash64(F.col("layout"), b["place"], b["text"])
     # Copies of a page say nothing about the template, so only different pages count.
-    mark = lambda b: F.struct(b["place"].alias("place"), F.xxhash64(b["text"]).alias("text"))
-    different = blocks.where("host is not null").select(
-        "host", F.array_distinct(F.transform("blocks", mark)).alias("marks")).distinct()
-    sizes = different.groupBy("host").agg(F.count("*").alias("n_pages"))
-    constant = (different.select("host", F.explode("marks").alias("block"))
-                .where("block.place >= 0").groupBy("host", "block").agg(F.count("*").alias("n"))
-                .join(sizes, "host")
+    different = blocks.where("host is not null and size(blocks) > 0").select(
+        "host", "layout", F.array_distinct(F.transform("blocks", on_host)).alias("on_host"),
+        F.array_distinct(F.transform("blocks", in_layout)).alias("in_layout")).distinct()
+    scopes = different.select("host", F.explode(F.array(
+        F.struct(F.lit(WHOLE_HOST).alias("layout"), F.col("on_host").alias("marks")),
+        F.struct("layout", F.col("in_layout").alias("marks")))).alias("s")).select("host", "s.*")
+    sizes = scopes.groupBy("host", "layout").agg(F.count("*").alias("n_pages"))
+    constant = (scopes.select("host", "layout", F.explode("marks").alias("mark"))
+                .groupBy("host", "layout", "mark").agg(F.count("*").alias("n"))
+                .where(F.col("n") >= TEMPLATE_SHARE * TEMPLATE_PAGES).join(sizes, ["host", "layout"])
                 .where((F.col("n_pages") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")))
-                .groupBy("host").agg(F.collect_list("block").alias("template")))
+                .groupBy("host").agg(F.collect_set("mark").alias("template")))
     constant = stored(constant, "page-templates")
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", mark(b)), F.lit(False)))
+    in_template = lambda b: F.array_contains("template", on_host(b)) | F.array_contains("template", in_layout(b))
+    kept = F.filter("blocks", lambda b: ~F.coalesce(in_template(b), F.lit(False)))
     return blocks.join(constant, "host", "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))
 

@@ -69,6 +69,17 @@ def test_page_texts(spark):
     assert (got[20], got[21], got[22], got[23]) == ("", "", "No article here\n\nTwo", "deep")
 
 
+def test_templates_of_hosts_with_several_layouts(spark):
+    # A made-up host: an empty and an error page come first, then stories and products.
+    story = "<body><div><section><p>Call us now</p></section><section><p>Story {0}</p><p>Tell a friend</p></section></div>"
+    product = "<body><table><tr><td>Product {0}<td>Free delivery</table><form></form>"
+    rows = [(0, None), (1, "<h1>Not found</h1>")]
+    rows += [(k, (story if k % 2 else product).format(k)) for k in range(2, 42)]
+    got = {r.page_id: r.text for r in pages.extracted(spark.createDataFrame(
+        [(k, f"http://two.example/{k}", html) for k, html in rows], "page_id long, url string, html string")).collect()}
+    assert got == {0: "", 1: "Not found"} | {k: f"{'Story' if k % 2 else 'Product'} {k}" for k in range(2, 42)}
+
+
 def text_blocks(html):
     return [text for _, text in pages.Page(html).content()]
 
