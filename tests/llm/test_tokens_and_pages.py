@@ -105,3 +105,15 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert got["a/x.py"] == got["a/b/y.py"] == ("MIT", "a/LICENSE")
     assert got["a/b/c/z.py"] == ("Apache-2.0", "a/b/c/COPYING")
     assert got["a/own.py"] == ("CC-BY-NC-4.0", "a/own.py") and got["d/e.py"] == got[None] == (None, None)
+
+
+def test_whole_licence_texts_and_notices_in_long_lines(spark):
+    words = " ".join(f"word{i}" for i in range(60))
+    files = [(f"{name}/LICENSE", f"Copyright 2020 Jane Doe\n\n{text}") for name, text in licenses.licence_texts()]
+    files += [(f"{name}/src/x.py", "print(1)") for name, _ in licenses.licence_texts()]
+    files += [("long.txt", f"{words} Licensed under the Apache License, Version 2.0. {words}"),
+              ("prose.txt", f"The driver lost the licence and the permission to drive. {words}")]
+    got = {r.path: r.license for r in licenses.file_licenses(
+        spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got.pop("long.txt") == "Apache-2.0" and got.pop("prose.txt") is None
+    assert all(licence == path.split("/")[0] for path, licence in got.items()) and len(got) > 20
