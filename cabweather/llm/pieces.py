@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cabweather.llm.tables import corpus_table, stored
+from cabweather.llm.tables import corpus_table, shared_files, stored
 from cabweather.sources.storage import run_folder
 
 SPACE = "▁"           # stands for a space in pieces
@@ -230,7 +230,7 @@ def encoded_documents(docs: DataFrame, model_file: str, merges: bool = True) ->
 
 
 def _dictionary(folder: str) -> dict[str, bytes]:
-    files, path = fs.FileSystem.from_uri(folder)
+    files, path = shared_files(folder)
     if files.get_file_info(path).type == fs.FileType.NotFound:
         return {}      # a batch of empty texts has no units
     known = {}

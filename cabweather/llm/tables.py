@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow.dataset as ds
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from cabweather.sources.storage import run_folder
@@ -9,7 +11,7 @@ from cabweather.sources.tables import table_path
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``benchmark`` or ``conversations``."""
+    """One of the corpus tables, such as ``documents`` or ``embeddings``."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -22,3 +24,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def shared_files(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that Spark wrote, and the folder's path there.
+
+    Spark names S3 stores by ``s3a:`` or ``s3n:``, Arrow by ``s3:``.
+    """
+    scheme, mark, rest = path.partition("://")
+    return fs.FileSystem.from_uri(f"s3{mark}{rest}" if scheme in ("s3a", "s3n") else path)
+
+
+def shared_dataset(path: str) -> ds.Dataset:
+    """A stored Parquet table, for tasks that read it block by block."""
+    files, folder = shared_files(path)
+    return ds.dataset(folder, filesystem=files, format="parquet")

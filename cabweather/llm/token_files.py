@@ -25,12 +25,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cabweather.llm.tables import corpus_table, stored
+from cabweather.llm.tables import corpus_table, shared_files, stored
 from cabweather.sources.storage import run_folder
 
 MAGIC = b"IDPLANE1"
@@ -91,7 +90,7 @@ class IdWriter:
     """Writes documents' ids to one file; it appears under its name once complete."""
 
     def __init__(self, path: str, bit_planes: bool = False):
-        self.files, self.path = fs.FileSystem.from_uri(path)
+        self.files, self.path = shared_files(path)
         self.part = f"{self.path}.{uuid.uuid4().hex}.part"
         self.out = self.files.open_output_stream(self.part)
         self.out.write(MAGIC)
@@ -135,7 +134,7 @@ class IdReader:
     """Reads ranges of ids, or all documents in order, from one file."""
 
     def __init__(self, path: str):
-        files, path = fs.FileSystem.from_uri(path)
+        files, path = shared_files(path)
         self.file = files.open_input_file(path)
         size = self.file.size()
         tail = self.file.read_at(16, size - 16)
@@ -198,7 +197,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         if writer is not None:
             yield pa.RecordBatch.from_pydict({"path": [path], "first_doc": [first], "n_ids": [writer.close()]})
 
-    files, path = fs.FileSystem.from_uri(folder)
+    files, path = shared_files(folder)
     files.create_dir(path)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return stored(ordered.mapInArrow(write, "path string, first_doc long, n_ids long"), "token-files")
