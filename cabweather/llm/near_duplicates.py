@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cabweather.llm.graph import components
 from cabweather.llm.tables import corpus_table, stored
-from cabweather.llm.wordhash import mixed, shingle_sets, text_chunks
+from cabweather.llm.wordhash import SHINGLE_WORDS, mixed, shingle_sets, text_chunks
 
 BANDS, BAND_BUCKETS = 40, 5
 BUCKETS = BANDS * BAND_BUCKETS
@@ -71,10 +71,10 @@ def _band_keys(sketches: np.ndarray) -> np.ndarray:
     return mixed(keys + np.arange(BANDS, dtype=np.uint64))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, offsets in text_chunks(batch.column(1)):
-            sets = shingle_sets(data, offsets)
+            sets = shingle_sets(data, offsets, n_words)
             some = np.array([len(s) > 0 for s in sets])
             keys = _band_keys(np.stack([registers(s) for s in sets])[some])
             sums = [(int(s.sum(dtype=np.uint64)), int(mixed(s + np.uint64(1)).sum(dtype=np.uint64)))
@@ -150,24 +150,41 @@ def _confirm(percent: int):
     return confirm
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for (doc_id, text) rows.
+def candidate_clusters(docs: DataFrame, n_words: int = SHINGLE_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sketches of (doc_id, text) rows, their classes of equal sets, and clusters of classes.
 
-    Two documents are linked if their shingle sets share ``percent`` of their
-    union; ``component_id`` is the smallest id reachable over links.  A document
-    without words is linked with nothing.  Rows that repeat an id share its group.
+    Classes that could be linked, directly or through others, share a cluster
+    (``component``); ``node`` is the smallest id of a class.  Others are in none.
     """
-    docs = docs.select("doc_id", "text")
-    sketches = stored(docs.mapInArrow(_sketch, SKETCH_TYPE), "sketches")
-    sets = ["set_a", "set_b"]
-    classes = stored(sketches.where("n_shingles > 0").groupBy(*sets).agg(
+    sketches = stored(docs.mapInArrow(lambda batches: _sketch(batches, n_words), SKETCH_TYPE), "sketches")
+    classes = stored(sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min_by(F.struct("doc_id", "n_shingles", "bands"), "doc_id").alias("first")), "shingle-classes")
     bands = stored(classes.select(F.explode("first.bands").alias("band"),
                                   F.col("first.doc_id").alias("doc_id")), "bands")
     leaders = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    clusters = stored(components(
+    return sketches, classes, stored(components(
         bands.join(leaders, "band").select("a", F.col("doc_id").alias("b"))), "clusters")
 
+
+def groups_of_links(sketches: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` once links between classes are known."""
+    sets = ["set_a", "set_b"]
+    joined = classes.select(*sets, F.col("first.doc_id").alias("node")).join(
+        components(links), "node", "left")
+    roots = stored(joined.select(*sets, F.coalesce("component", "node").alias("component_id")), "groups")
+    return (sketches.drop("bands").join(roots, sets, "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for (doc_id, text) rows.
+
+    Two documents are linked if their shingle sets share ``percent`` of their
+    union; ``component_id`` is the smallest id reachable over links.  A document
+    without words is linked with nothing.  Rows that repeat an id share its group.
+    """
+    docs = docs.select("doc_id", "text")
+    sketches, classes, clusters = candidate_clusters(docs)
     members = clusters.join(classes.select("first.*").drop("bands"), F.col("node") == F.col("doc_id"))
     sizes = members.groupBy("component").agg(
         F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
@@ -180,12 +197,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
     links = stored(texts.groupBy("component", "low", "high").applyInArrow(
         _confirm(percent), "a long, b long"), "links")
-
-    joined = classes.select(*sets, F.col("first.doc_id").alias("node")).join(
-        components(links), "node", "left")
-    roots = stored(joined.select(*sets, F.coalesce("component", "node").alias("component_id")), "groups")
-    return (sketches.drop("bands").join(roots, sets, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return groups_of_links(sketches, classes, links)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,18 +90,18 @@ def run_hashes(words: np.ndarray, places: tuple[int, ...]) -> np.ndarray:
     return mixed(total)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """The sorted distinct five-word shingles of each text, as hashes.
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, n_words: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """The sorted distinct shingles of ``n_words`` words of each text, as hashes.
 
     A text with fewer words has one shingle of all its words; without words it
     has none.
     """
     words, firsts = word_hashes(data, offsets)
-    runs = run_hashes(words, tuple(range(SHINGLE_WORDS)))
+    runs = run_hashes(words, tuple(range(n_words)))
     sets = []
     for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True):
-        if b - a >= SHINGLE_WORDS:
-            sets.append(np.unique(runs[a:b - SHINGLE_WORDS + 1]))
+        if b - a >= n_words:
+            sets.append(np.unique(runs[a:b - n_words + 1]))
         elif b > a:
             sets.append(run_hashes(words[a:b], tuple(range(b - a))) + np.uint64(b - a))
         else:

@@ -3,19 +3,19 @@
 import random
 import re
 
-from cabweather.llm import contamination, near_duplicates, repeats
+from cabweather.llm import contamination, near_duplicates, repeats, shingle_join
 from tests.llm.conftest import DOCS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def shingles(text):
+def shingles(text, n=5):
     words = WORD.findall((text or "").lower())
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def brute_groups(texts, percent):
-    sets, root = [shingles(t) for t in texts], list(range(len(texts)))
+def brute_groups(texts, percent, n=5):
+    sets, root = [shingles(t, n) for t in texts], list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
             common = len(sets[i] & sets[j])
@@ -53,6 +53,18 @@ def test_blocks_find_the_same_groups(spark, monkeypatch):
     assert [got[i] for i in range(60)] == brute_groups(texts, 80)
 
 
+def test_joined_documents_equal_brute_force(spark, odd_docs, monkeypatch):
+    rng = random.Random(7)
+    base = [f"w{rng.randrange(400)}" for _ in range(150)]
+    texts = [r.text for r in odd_docs.collect()] + [edited(base, k % 9, rng) for k in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    for block_documents in (2000, 20):      # one block, and many that exchange documents
+        monkeypatch.setattr(shingle_join, "BLOCK_DOCUMENTS", block_documents)
+        got = {r.doc_id: r for r in shingle_join.joined_documents(docs).collect()}
+        assert [got[i].component_id for i in range(len(texts))] == brute_groups(texts, 85, 4)
+        assert all(got[i].n_shingles == len(shingles(t, 4)) for i, t in enumerate(texts))
+
+
 def brute_removed(texts, length):
     seen, kept = set(), []
     for text in texts:
@@ -93,5 +105,6 @@ def test_leaks_survive_changed_words(spark, odd_docs):
 def test_empty_tables(spark, no_docs):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.keep_one_of_each_group(spark, no_docs, "").count() == 0
+    assert shingle_join.joined_documents(no_docs).count() == 0
     assert repeats.without_repeats(no_docs).count() == 0
     assert contamination.contaminated(no_docs, benchmark).count() == 0
