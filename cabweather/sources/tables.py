@@ -59,13 +59,11 @@ class TripTables:
         return read_table(self.spark, self.tables_dir, "trip_export_lines")
 
 
-def scan_query(spark: SparkSession, tables_dir: str, sql: str, params: dict | None = None,
-               tables: tuple[str, ...] = tuple(TABLE_SCHEMAS)) -> DataFrame:
-    """Runs a parameterised SQL query over the input tables.
+def scan_query(spark: SparkSession, sql: str, params: dict | None = None,
+               **tables: DataFrame) -> DataFrame:
+    """Runs a parameterised source query.
 
-    The tables are registered as temporary views under their names and the
-    parameters are bound by name (``:start``), never pasted into the text.
+    The text names tables in braces (``{trips}``) and parameters with a colon
+    (``:start``); both are bound, never pasted into the text.
     """
-    for name in tables:
-        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
-    return spark.sql(sql, args=params or {})
+    return spark.sql(sql, args=params or {}, **tables)
