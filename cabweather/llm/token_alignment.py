@@ -33,8 +33,9 @@ from tokenizers import Tokenizer
 
 from cabweather.llm.tables import corpus_table, stored
 
-BLOCK_BYTES = 1 << 24
-CACHED_WORDS = 200_000
+BLOCK_BYTES = 1 << 23
+BATCH_WORDS = 20_000      # encoded at once; their tokens take a hundred times the room of their text
+CACHED_WORDS = 100_000
 B_IDS = 1 << 16           # a pair of ids is one number: a * B_IDS + b
 # A space beside other white space, where a token may reach across it.
 JOINED_SPACES = r" [\s\x0B\x{85}\p{Z}]|[\s\x0B\x{85}\p{Z}] |^ | $"
@@ -73,7 +74,10 @@ class Tokenizers:
         tokens of either kind, and its linked pairs.  A word whose tokens do not give
         back its bytes has no groups."""
         new = [w for w in words if w not in self.known]
-        here = dict(zip(new, self._align(new), strict=True))
+        here = {}
+        for at in range(0, len(new), BATCH_WORDS):
+            part = new[at:at + BATCH_WORDS]
+            here.update(zip(part, self._align(part), strict=True))
         found = [here[w] if w in here else self.known[w] for w in words]
         for word in new[:max(0, CACHED_WORDS - len(self.known))]:
             self.known[word] = here[word]
@@ -228,6 +232,8 @@ def aligned_documents(docs: DataFrame, byte_level_file: str, piece_file: str) ->
                     lists = pc.split_pattern(part, " ") if parts else pa.ListArray.from_arrays(
                         pa.array(np.arange(len(part) + 1), pa.int32()), part)
                     yield _block(ids.slice(first, end - first), lists, tokenizers)
+        # The worker stays for later tasks; it should not keep this one's memory.
+        pa.default_memory_pool().release_unused()
 
     table = stored(docs.select("doc_id", "text").mapInArrow(blocks, BLOCKS), "aligned-blocks")
     pairs = table.select("block", F.inline(F.arrays_zip("pairs", "times")))
