@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from cabweather.plans import (
     analytics,
+    combined_analyses,
+    companies,
     extract,
+    forecast,
     ingest,
     models,
+    movement,
+    precipitation,
     quality,
     refresh,
+    source_extracts,
     split,
     stations,
     trip_weather,
 )
 from cabweather.streaming import jobs as streaming
 
-_MODULES = (analytics, extract, ingest, models, quality, refresh, split, stations,
-            trip_weather, streaming)
+_MODULES = (analytics, combined_analyses, companies, extract, forecast, ingest, models, movement,
+            precipitation, quality, refresh, source_extracts, split, stations, trip_weather, streaming)
 
 # Functions of (spark, tables_dir) that are building blocks, not jobs.
 _HELPERS = {"observation_stream", "table_stream", "trip_stream", "run_window"}
