@@ -143,15 +143,13 @@ def weather_extract_name(ctx: RunContext) -> str:
     return f"weather_{ctx.window.start_text}_{ctx.window.end_text}"
 
 
-def store_weather_extract(ctx: RunContext, out_dir: str) -> str:
+def write_weather_by_year(weather: DataFrame, path: str) -> None:
     """One CSV extract per calendar year, written by one job."""
-    path = os.path.join(out_dir, weather_extract_name(ctx))
-    (window_weather(ctx).withColumn("year", F.year("date"))
+    (weather.withColumn("year", F.year("date"))
      .write.mode("overwrite").partitionBy("year")
      .options(header="true", quote='"', escape="\\", ignoreLeadingWhiteSpace="false",
               ignoreTrailingWhiteSpace="false")
      .csv(path))
-    return path
 
 
 def extract_window_weather(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
@@ -159,7 +157,8 @@ def extract_window_weather(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     """Store the window's box-station observations by yearly shard and
     return the stored rows."""
     ctx = RunContext(spark, tables_dir, as_of)
-    path = store_weather_extract(ctx, run_folder(spark, "weather-extract", out_dir))
+    path = os.path.join(run_folder(spark, "weather-extract", out_dir), weather_extract_name(ctx))
+    write_weather_by_year(window_weather(ctx), path)
     return read_csv(spark, path, WEATHER_EXTRACT_SCHEMA).select(*WEATHER_EXTRACT_COLUMNS)
 
 

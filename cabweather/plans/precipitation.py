@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabweather.functions.dates import DEFAULT_AS_OF
-from cabweather.functions.scalars import day_key, second_rate
+from cabweather.functions.scalars import day_key, observation_time, second_rate
 from cabweather.operators import spatial
+from cabweather.operators.asof import asof_join_sliced
 from cabweather.operators.filters import filter_complete_route, filter_element, filter_weather_period
 from cabweather.plans.common import RunContext
 from cabweather.plans.stations import nearest_lookup
+from cabweather.plans.trip_weather import attach_pickup_station, with_time_keys
 
 PICKUP_POINT = ["pickup_location", "pickup_latitude", "pickup_longitude"]
 
@@ -56,6 +58,19 @@ def gap_filled_precipitation(spark: SparkSession, tables_dir: str, as_of=DEFAULT
         F.when(F.col("place") > 0, F.col("place") - 1).otherwise(F.size("ranked")).cast("long").alias("skipped"))
 
 
+def trip_last_rain(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The last precipitation that each clean trip's station recorded before its start,
+    however many days back, also before the window."""
+    ctx = RunContext(spark, tables_dir, as_of)
+    trips = attach_pickup_station(with_time_keys(ctx.clean_trips()), nearest_lookup(ctx)).select(
+        "unique_key", "date", "time", "id")
+    wet = filter_element(ctx.observations()).where("value > 0").select(
+        "id", "date", observation_time("time").alias("time"), F.col("date").alias("rain_date"),
+        F.col("value").alias("rain_value"))
+    found = asof_join_sliced(trips, wet, ["id"], ["date", "time"], ["rain_date", "rain_value"])
+    return found.withColumn("dry_days", F.datediff("date", "rain_date"))
+
+
 def route_precipitation_response(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Trips and mean cost per second of every route on wet and on dry days.
 

@@ -9,7 +9,10 @@ same rows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabweather.functions.dates import DEFAULT_AS_OF
 from cabweather.functions.scalars import month_key
@@ -21,7 +24,12 @@ from cabweather.plans.common import (
 )
 from cabweather.plans.extract import window_weather
 from cabweather.schemas import EXTRACT_COLUMNS, WEATHER_EXTRACT_COLUMNS
-from cabweather.sources.storage import read_partitioned, run_folder, write_partitioned
+from cabweather.sources.storage import (
+    read_partitioned,
+    replace_partitions,
+    run_folder,
+    write_partitioned,
+)
 
 SPLIT_TRIP_COLUMNS = EXTRACT_COLUMNS + ["ym"]
 SPLIT_WEATHER_COLUMNS = WEATHER_EXTRACT_COLUMNS + ["ym"]
@@ -42,9 +50,12 @@ def store_trips_by_month(ctx: RunContext, path: str, replace_months_only: bool =
     """Write the window's trips partitioned by start month.
 
     ``replace_months_only`` keeps months of earlier runs that this window
-    does not cover.
+    does not cover.  A month that it covers but leaves empty is cleared.
     """
-    write_partitioned(trips_by_month(ctx), path, "ym", dynamic=replace_months_only)
+    if replace_months_only:
+        replace_partitions(trips_by_month(ctx), path, ctx.window.months)
+    else:
+        write_partitioned(trips_by_month(ctx), path)
 
 
 def store_weather_by_month(ctx: RunContext, path: str) -> None:
@@ -91,6 +102,33 @@ def monthly_refresh_keep_months(spark: SparkSession, tables_dir: str,
     return read_trips_by_month(spark, path)
 
 
+def stored_changes(before: DataFrame, after: DataFrame, key: str = "ym") -> DataFrame:
+    """Rows of each ``key`` in two states of a table, and how many were added and removed.
+
+    Copies count: three equal rows before and one after are two removed.
+    """
+    signed = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
+    rows = signed.groupBy(*before.columns).agg(
+        F.count_if(F.col("_n") < 0).alias("before"), F.count_if(F.col("_n") > 0).alias("after"))
+    change = F.col("after") - F.col("before")
+    total = lambda column, name: F.sum(column).cast("long").alias(name)
+    return rows.groupBy(key).agg(
+        total("before", "rows_before"), total("after", "rows_after"),
+        total(F.greatest(change, F.lit(0)), "added"), total(F.greatest(-change, F.lit(0)), "removed"))
+
+
+def refresh_changes(spark: SparkSession, first_tables: str, second_tables: str, first_as_of, second_as_of,
+                    out_dir: str | None = None) -> DataFrame:
+    """Stores one refresh of the monthly trips, then a later one from corrected tables, and
+    reports per month which rows the second added and removed."""
+    folder = run_folder(spark, "refresh-changes", out_dir)
+    path, kept = os.path.join(folder, "trips"), os.path.join(folder, "trips_before")
+    store_trips_by_month(RunContext(spark, first_tables, first_as_of), path)
+    write_partitioned(read_trips_by_month(spark, path), kept)
+    store_trips_by_month(RunContext(spark, second_tables, second_as_of), path, replace_months_only=True)
+    return stored_changes(read_trips_by_month(spark, kept), read_trips_by_month(spark, path))
+
+
 # Expected-result SQL (DuckDB); see plans.common.
 SPLIT_TRIPS_BY_MONTH_SQL = f"""
 SELECT {EXTRACT_COLUMNS_SQL}, strftime(trip_start_timestamp, '%Y-%m') AS ym

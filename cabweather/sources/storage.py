@@ -17,7 +17,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -49,12 +50,15 @@ def run_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> st
     return os.path.join(checkpoint_root(spark), "cabweather", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at ``path``, on any file system that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a job committed its output to ``path``."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def write_partitioned(df: DataFrame, path: str, key: str = "ym", dynamic: bool = False,
@@ -74,6 +78,23 @@ def write_partitioned(df: DataFrame, path: str, key: str = "ym", dynamic: bool =
      .save(path))
 
 
+def replace_partitions(df: DataFrame, path: str, covered: list[str], key: str = "ym") -> None:
+    """Replaces the ``covered`` values of ``key`` in a stored Parquet table with ``df``.
+
+    A covered value without rows in ``df`` has none in the table afterwards; values that are
+    not covered stay as they are.  ``df`` is computed once: the write itself reports which
+    values it saw, at most the covered ones.  A run that stops in between is
+    completed by running it again.
+    """
+    spark, seen = df.sparkSession, Observation()
+    write_partitioned(df.observe(seen, F.collect_set(key).alias("keys")), path, key, dynamic=True)
+    empty = spark.createDataFrame([], df.drop(key).schema)
+    for value in sorted(set(covered) - set(seen.get["keys"])):
+        folder = os.path.join(path, f"{key}={value}")
+        if path_exists(spark, folder):
+            empty.write.mode("overwrite").parquet(folder)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None,
                      key: str = "ym", fmt: str = "parquet") -> DataFrame:
     """Read a month-partitioned table that a job completed.

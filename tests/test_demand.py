@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from cabweather.plans import combined_analyses, companies, forecast, movement, precipitation
-from cabweather.plans.common import BOX_STATIONS_SQL, CLEAN_TRIPS_SQL
+from cabweather.plans.common import BOX_STATIONS_SQL, CLEAN_TRIPS_SQL, READING_TIME_SQL
 from cabweather.plans.stations import TRIP_LOCATIONS_SQL
 from cabweather.sources.tables import read_table
 from tests import brute
@@ -88,6 +88,25 @@ SELECT pickup_location, dropoff_location, wet_days, dry_days, wet_trips, dry_tri
 FROM g JOIN exposure USING (id)""")
 
 
+@FOLDERS
+def test_last_rain_equals_an_asof_join(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    con = duck(tables)
+    box = con.sql(f"SELECT id, name, state, latitude, longitude FROM ({BOX_STATIONS_SQL})").fetchall()
+    con.register("lookup", brute.nearest_lookup(con.sql(TRIP_LOCATIONS_SQL).fetchall(), box, 0.7))
+    assert_same(precipitation.trip_last_rain(spark, tables), con, f"""
+WITH t AS (SELECT unique_key, CAST(trip_start_timestamp AS DATE) AS date,
+                  CAST(hour(trip_start_timestamp) * 100 + minute(trip_start_timestamp) AS INTEGER) AS time, id
+           FROM ({CLEAN_TRIPS_SQL}) LEFT JOIN lookup ON pickup_location = trip_location
+            AND pickup_latitude = trip_latitude AND pickup_longitude = trip_longitude),
+w AS (SELECT id AS station, date AS rain_date, {READING_TIME_SQL} AS rt, max(value) AS rain_value
+      FROM weather_observations WHERE element = 'PRCP' AND value > 0 GROUP BY ALL)
+SELECT unique_key, date, time, id, rain_date, rain_value, CAST(date - rain_date AS INTEGER) AS dry_days
+FROM (SELECT *, date_diff('day', DATE '2000-01-01', date) * 10000 + time AS at FROM t) t
+ASOF LEFT JOIN (SELECT *, date_diff('day', DATE '2000-01-01', rain_date) * 10000 + rt AS at FROM w) w
+  ON id = station AND t.at >= w.at""")
+
+
 @FOLDERS
 def test_forecast_rows_and_pickups(spark, data_root, folder):
     tables = os.path.join(data_root, folder)

@@ -1,19 +1,57 @@
+"""The rolling refresh: reruns, stops in every stage, and months that a later run empties."""
+
 import os
 
-from cabweather.plans import refresh, trip_weather
+import pytest
+
+from cabweather.plans import refresh, split, trip_weather
 from cabweather.sources.storage import is_complete
+from cabweather.sources.tables import read_table
+
 
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
 
-def test_rerun_leaves_the_same_tables(spark, sf001, scratch):
+
+def test_stopped_in_every_stage_equals_one_clean_run(spark, sf001, scratch, monkeypatch):
     out = os.path.join(scratch, "refresh")
-    first = refresh.rolling_refresh_run(spark, sf001, out_dir=out)
-    rows_once = sorted(map(tuple, first.collect()), key=str)
+    before = rows(refresh.rolling_refresh_run(spark, sf001, as_of="2023-08-15", out_dir=out))
+    stages = dict(refresh.STAGES)
+    for name, store in stages.items():
+        def stopped(ctx, paths, name=name, store=store):
+            store(ctx, paths)
+            os.remove(os.path.join(paths[name], "_SUCCESS"))      # its data are there, but not committed
+            raise InterruptedError(name)
+
+        monkeypatch.setattr(refresh, "STAGES", {**stages, name: stopped})
+        with pytest.raises(InterruptedError, match=name):
+            refresh.run_window(spark, sf001, out)
+        assert rows(refresh.published_combined(spark, out)) == before
+    monkeypatch.setattr(refresh, "STAGES", stages)
     paths = refresh.run_window(spark, sf001, out)
-    again = spark.read.parquet(paths["combined"])
-    assert sorted(map(tuple, again.collect()), key=str) == rows_once
-    for key in ("trips_by_month", "weather_by_month", "nearest_station", "combined"):
-        assert is_complete(spark, paths[key])
-    batch = trip_weather.trip_weather_combined(spark, sf001)
-    assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
-    months = {r.ym for r in spark.read.parquet(paths["trips_by_month"]).select("ym").collect()}
-    assert len(months) == 14
+    assert all(is_complete(spark, path) for path in paths.values())
+    assert rows(refresh.published_combined(spark, out)) == rows(trip_weather.trip_weather_combined(spark, sf001))
+    months = {r.ym for r in spark.read.parquet(paths["trips_by_month"]).select("ym").distinct().collect()}
+    assert len(months) == 14 and len(refresh.published_versions(spark, out)) == 2
+
+
+def test_refresh_clears_a_month_that_it_leaves_empty(spark, sf001, scratch):
+    tables, path = os.path.join(scratch, "corrected"), os.path.join(scratch, "trips")
+    read_table(spark, sf001, "taxi_trips").where(
+        "date_format(trip_start_timestamp, 'yyyy-MM') not in ('2022-08', '2023-03')").write.parquet(
+        os.path.join(tables, "taxi_trips.parquet"))
+    split.store_trips_by_month(split.RunContext(spark, sf001, "2023-10-15"), path)
+    old = rows(split.read_trips_by_month(spark, path).where("ym < '2022-10'"))
+    for _ in range(2):
+        split.store_trips_by_month(split.RunContext(spark, tables, "2023-12-10"), path, replace_months_only=True)
+        found = split.read_trips_by_month(spark, path)
+        months = {r.ym for r in found.select("ym").distinct().collect()}
+        assert "2023-03" not in months and {"2022-08", "2022-09", "2022-10", "2023-11"} <= months
+        assert rows(found.where("ym < '2022-10'")) == old
+
+
+def test_copies_count_in_changes(spark):
+    table = lambda found: spark.createDataFrame(found, "ym string, v double")
+    changes = split.stored_changes(table([("a", 1.0)] * 3 + [("a", None), ("b", 1.0)]),
+                                   table([("a", 1.0), ("a", None), ("a", None), ("c", 2.0)]))
+    assert rows(changes) == [("a", 4, 3, 1, 2), ("b", 1, 0, 0, 1), ("c", 0, 1, 1, 0)]
