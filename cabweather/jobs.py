@@ -7,6 +7,7 @@ from cabweather.plans import (
     combined_analyses,
     companies,
     extract,
+    fares,
     forecast,
     ingest,
     models,
@@ -21,8 +22,8 @@ from cabweather.plans import (
 )
 from cabweather.streaming import jobs as streaming
 
-_MODULES = (analytics, combined_analyses, companies, extract, forecast, ingest, models, movement,
-            precipitation, quality, refresh, source_extracts, split, stations, trip_weather, streaming)
+_MODULES = (analytics, combined_analyses, companies, extract, fares, forecast, ingest, models,
+            movement, precipitation, quality, refresh, source_extracts, split, stations, trip_weather, streaming)
 
 # Functions of (spark, tables_dir) that are building blocks, not jobs.
 _HELPERS = {"observation_stream", "table_stream", "trip_stream", "run_window"}

@@ -1,8 +1,8 @@
-"""Where cabs go between fares."""
+"""Where cabs go and wait between fares."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabweather.operators.spatial import with_distance
@@ -50,3 +50,67 @@ def empty_moves(trips: DataFrame, longest_minutes: float = LONGEST_IDLE_MINUTES)
 def taxi_empty_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty moves between community areas over all trips of known cabs."""
     return empty_moves(RunContext(spark, tables_dir).trips())
+
+
+def full_hour(ts: str) -> Column:
+    """The start of a wall-clock timestamp's hour, whatever the session's time zone."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
+
+
+def waiting_cabs(trips: DataFrame) -> DataFrame:
+    """``taxi_id``, ``hour_start`` and ``community_area`` of cabs without a fare at a full hour.
+
+    A cab waits where its latest trip ended, up to two hours after that end, unless another
+    of its trips is under way.  Trips that end before they start are left out.
+    """
+    known = trips.where("taxi_id is not null and trip_end_timestamp >= trip_start_timestamp").select(
+        "taxi_id", F.col("trip_start_timestamp").alias("start"), F.col("trip_end_timestamp").alias("end"),
+        F.col("dropoff_community_area").alias("area"))
+    hour = F.expr("interval 1 hour")
+    next_hour = F.when(full_hour("end") == F.col("end"), F.col("end")).otherwise(full_hour("end") + hour)
+    # Two full hours lie within the two hours after any end.
+    idle = (known.withColumn("at", F.explode(F.array(next_hour, next_hour + hour)))
+            .groupBy("taxi_id", "at").agg(F.max(F.struct("end", "start", "area"))["area"].alias("area")))
+
+    # A trip is under way if one that started by then ends later.  Days are searched apart, so
+    # a busy cab spreads over many tasks, and hand on the latest end seen before them.
+    day = F.to_date("at").alias("day")
+    starts = known.select("taxi_id", F.col("start").alias("at"), "end", F.lit(None).cast("bigint").alias("area"),
+                          F.lit(False).alias("asks"))
+    asks = idle.select("taxi_id", "at", F.lit(None).cast("timestamp_ntz").alias("end"), "area", F.lit(True).alias("asks"))
+    events = starts.union(asks).select("*", day)
+    so_far = Window.partitionBy("taxi_id", "day").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("taxi_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("taxi_id", "day").agg(F.max("end").alias("latest")).select(
+        "taxi_id", "day", F.max("latest").over(earlier).alias("carried"))
+    seen = events.withColumn("seen", F.max("end").over(so_far)).where("asks").join(days, ["taxi_id", "day"])
+    return seen.where(F.greatest("seen", "carried") <= F.col("at")).select(
+        "taxi_id", F.col("at").alias("hour_start"), F.col("area").alias("community_area"))
+
+
+def area_waiting_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cabs waiting at each full hour beside the pickups of that hour, per community area."""
+    trips = RunContext(spark, tables_dir).trips()
+    place = ["community_area", "hour_start"]
+    waiting = waiting_cabs(trips).groupBy(*place).agg(F.count(F.lit(1)).alias("waiting_cabs"))
+    pickups = trips.select(F.col("pickup_community_area").alias("community_area"),
+                           full_hour("trip_start_timestamp").alias("hour_start"), "unique_key").distinct().groupBy(
+        *place).agg(F.count("unique_key").alias("pickups"))
+    none = F.lit(0).cast("long")
+    return waiting.join(pickups, place, "full").where("community_area is not null").select(
+        *place, F.coalesce("waiting_cabs", none).alias("waiting_cabs"), F.coalesce("pickups", none).alias("pickups"))
+
+
+# Expected-result SQL (DuckDB): every waiting cab is looked up among all of its trips.
+AREA_WAITING_CABS_SQL = """
+WITH t AS (SELECT DISTINCT taxi_id, trip_start_timestamp AS s, trip_end_timestamp AS e, dropoff_community_area AS area
+           FROM taxi_trips WHERE taxi_id IS NOT NULL AND trip_end_timestamp >= trip_start_timestamp),
+h AS (SELECT *, unnest(generate_series(date_trunc('hour', e), e + INTERVAL 2 HOUR, INTERVAL 1 HOUR)) AS full_hour FROM t),
+idle AS (SELECT taxi_id, full_hour, area FROM h WHERE full_hour >= e AND full_hour < e + INTERVAL 2 HOUR
+         QUALIFY row_number() OVER (PARTITION BY taxi_id, full_hour ORDER BY e DESC, s DESC, area DESC NULLS LAST) = 1),
+w AS (SELECT area, full_hour, count(*) AS n FROM idle
+      WHERE NOT EXISTS (FROM t WHERE t.taxi_id = idle.taxi_id AND t.s <= idle.full_hour AND t.e > idle.full_hour) GROUP BY ALL),
+p AS (SELECT pickup_community_area AS area, date_trunc('hour', trip_start_timestamp) AS full_hour,
+             count(DISTINCT unique_key) AS n FROM taxi_trips GROUP BY ALL)
+SELECT area AS community_area, full_hour AS hour_start, coalesce(w.n, 0) AS waiting_cabs, coalesce(p.n, 0) AS pickups
+FROM w FULL JOIN p USING (area, full_hour) WHERE area IS NOT NULL"""

@@ -127,3 +127,49 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     """Quarantined lines: file, line number, the text as delivered, reason."""
     return _emit_when(parsed, F.col("_reason").isNotNull(),
                       ["file_name", "line_no", "line", F.col("_reason").alias("reason")])
+
+
+def named_fields(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``names`` and ``values`` of every data line whose field count fits its
+    file's header.  Names are taken as they stand in the header."""
+    header = lines.where(F.col("line_no") == 1).select("file_name", F.transform(split_fields(
+        F.regexp_replace("line", "^" + BOM, "")), lambda f: F.coalesce(field_value(f), F.lit(""))).alias("names"))
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
+        "file_name", F.transform(split_fields(F.col("line")), field_value).alias("values"))
+    return header.join(data, "file_name", "left").select("file_name", "names", F.when(
+        F.size("names") == F.size("values"), F.col("values")).alias("values"))
+
+
+def column_types(fields: DataFrame) -> DataFrame:
+    """Per column name, the files that have it, its filled fields and the narrowest of
+    ``bigint``, ``double`` and ``string`` that holds all of them; null without any."""
+    cells = fields.select("file_name", F.explode(F.arrays_zip("names", F.coalesce(
+        "values", F.array().cast("array<string>")).alias("values"))).alias("cell")).select(
+        "file_name", F.col("cell.names").alias("column_name"), F.nullif(F.col("cell.values"), F.lit("")).alias("v"))
+    whole = F.when(F.col("v").rlike(_WHOLE), F.col("v")).try_cast("bigint").isNotNull()
+    by_file = cells.groupBy("column_name", "file_name").agg(
+        F.count("v").alias("filled"), F.count_if(whole).alias("wholes"), F.count_if(F.col("v").rlike(_DECIMAL)).alias("numbers"))
+    total = by_file.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("files"), *[F.sum(c).alias(c) for c in ("filled", "wholes", "numbers")])
+    return total.select("column_name", "files", "filled", F.when(F.col("filled") == 0, None)
+                        .when(F.col("wholes") == F.col("filled"), "bigint")
+                        .when(F.col("numbers") == F.col("filled"), "double").otherwise("string").alias("type"))
+
+
+def typed_table(fields: DataFrame, types: DataFrame) -> DataFrame:
+    """All lines as one table with the columns and types found, and their ``source_file``.
+
+    A column without values is text.  Of names that differ only in case, later ones get a number.
+    """
+    columns, taken = [F.col("file_name").alias("source_file")], {"source_file"}
+    for row in types.orderBy("column_name").collect():      # one row per column of the table
+        stem = name = row["column_name"] or "unnamed"
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{stem}_{number}"
+        taken.add(name.lower())
+        place = F.array_position("names", row["column_name"]).cast("int")
+        text = F.nullif(F.when(place > 0, F.try_element_at("values", place)), F.lit(""))
+        columns.append(text.cast(row["type"] or "string").alias(name))
+    return fields.where("values is not null").select(*columns)

@@ -6,7 +6,7 @@ import pytest
 
 from cabweather.plans import ingest
 from cabweather.schemas import EXTRACT_FIELDS
-from cabweather.sources.export_lines import good_rows, parse_lines, rejected_rows
+from cabweather.sources.export_lines import column_types, good_rows, named_fields, parse_lines, rejected_rows, typed_table
 from cabweather.sources.tables import EXPORT_LINE_SCHEMA
 
 LONGS = {n for n, t in EXTRACT_FIELDS if t.typeName() in ("long", "integer")}
@@ -166,3 +166,46 @@ def test_empty_first_field_and_number_forms(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(typed, ok).collect()
     assert [r[0] for r in rows] == [1.5, -2.0, 500.0] + [None] * 6
     assert [r[1] for r in rows] == [True] * 3 + [False] * 5 + [True]
+
+
+def plain_types(rows):
+    """Column types by a plain walk over all lines."""
+    headers = {f: [value_of(v) or "" for v in split_line(line.removeprefix("\ufeff"))] for f, n, line in rows if n == 1}
+    files, values = {}, {}
+    for file, names in headers.items():
+        for name in names:
+            files.setdefault(name, set()).add(file)
+            values.setdefault(name, [])
+    for file, n, line in rows:
+        found = split_line(line)
+        if n > 1 and line and len(found) == len(headers[file]):
+            for name, v in zip(headers[file], map(value_of, found)):
+                if v:
+                    values[name].append(v)
+    whole = lambda v: re.fullmatch(r"[+-]?[0-9]+", v) and -2**63 <= int(v) < 2**63
+    number = lambda v: re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v)
+    kind = lambda vs: None if not vs else "bigint" if all(map(whole, vs)) else "double" if all(map(number, vs)) else "string"
+    return {(name, len(files[name]), len(vs), kind(vs)) for name, vs in values.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_typed_import_equals_a_plain_walk(spark, data_root, scratch, folder):
+    tables = os.path.join(data_root, folder)
+    rows = [tuple(r) for r in spark.read.parquet(os.path.join(tables, "trip_export_lines.parquet")).collect()]
+    assert {tuple(r) for r in ingest.export_typed_import(spark, tables, scratch).collect()} == plain_types(rows)
+    stored = dict(spark.read.parquet(os.path.join(scratch, "table")).dtypes)
+    assert stored["trip_seconds"] == "bigint" and stored["fare"] == "double" and stored["trip_start_timestamp"] == "string"
+
+
+def test_types_of_made_up_columns(spark):
+    rows = [("a", 1, '\ufeffn,"x ",Fare,none'), ("a", 2, "1,9223372036854775808,1.5,"), ("a", 3, "-2,7,.5e3,"),
+            ("a", 4, "too,few"), ("a", 5, ""), ("b", 1, "fare,n"), ("b", 2, ' 1,"3"'), ("b", 3, '"",')]
+    fields = named_fields(spark.createDataFrame(rows, EXPORT_LINE_SCHEMA))
+    types = column_types(fields)
+    found = {tuple(r) for r in types.collect()}
+    assert found == plain_types(rows) == {
+        ("n", 2, 3, "bigint"), ("x ", 1, 2, "double"), ("Fare", 1, 2, "double"), ("none", 1, 0, None), ("fare", 1, 1, "string")}
+    table = typed_table(fields, types)
+    assert dict(table.dtypes) == {"source_file": "string", "Fare": "double", "fare_2": "string", "n": "bigint",
+                                  "none": "string", "x ": "double"}
+    assert table.count() == 4
