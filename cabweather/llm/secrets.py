@@ -3,6 +3,8 @@
 Patterns find candidates; the corpus decides what they mean.  A value that turns
 up with many owners is an example that people copy from documentation.  One that
 stays with few owners and is no placeholder may still work, so it is reported as live.
+After ``token:`` or ``secret:`` plain prose may follow as well, so an assigned value of
+letters alone is a mere word if texts also use it elsewhere.
 Everything runs as built-in functions.
 """
 
@@ -35,6 +37,9 @@ SPAN = "struct<start:int,end:int,rank:int,kind:string,value:string>"
 EXAMPLE_OWNERS = 5       # owners from which a value counts as a copied example
 MIN_DISTINCT_CHARS = 6   # a random-looking value has at least so many different characters
 MASK = "[secret]"
+# Words as long as the shortest assigned value, and values that are such a word.
+WORD = r"[A-Za-z](?:-?[A-Za-z]){7,}"
+WORD_VALUE = rf"^({WORD})[+/_.=-]*$"
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -77,13 +82,25 @@ def scanned(docs: DataFrame, text: str = "text", owner: str = "source",
         F.sort_array(F.concat(*[_spans(body, kind) for kind in KINDS])).alias("spans"))
 
 
-def findings(scans: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+def mere_words(scans: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """``word``: assigned values of letters alone that the texts also use otherwise."""
+    assigned = scans.select(F.explode("spans").alias("span")).where("span.kind = 'assign'").select(
+        F.lower(F.regexp_extract("span.value", WORD_VALUE, 1)).alias("word")).where("word != ''")
+    assigned = stored(assigned.groupBy("word").agg(F.count("*").alias("n_assigned")), "assigned-words")
+    # Only those words of the texts are counted, so few rows are shuffled.
+    used = docs.select(F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("word")).select(
+        F.lower("word").alias("word")).join(assigned.select("word"), "word", "left_semi")
+    counts = used.groupBy("word").agg(F.count("*").alias("n_used"))
+    return assigned.join(counts, "word").where("n_used > n_assigned").select("word")
+
+
+def findings(scans: DataFrame, words: DataFrame | None = None, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """Every span with its value's spread over the corpus and a verdict.
 
     ``example``: at least ``example_owners`` owners have the value.  ``live``:
     fewer have it, and it has the fixed format of a key, looks random or is an
-    assigned value other than a placeholder.  ``weak``: the rest, such as ``changeme``.
-    A missing owner counts as one owner of its own.
+    assigned value other than a placeholder.  ``weak``: the rest, such as ``changeme``
+    and the mere ``words``.  A missing owner counts as one owner of its own.
     """
     spans = (scans.where(F.size("spans") > 0)
              .select("doc_id", "owner", "repository", F.explode("spans").alias("span"))
@@ -92,12 +109,17 @@ def findings(scans: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataFram
                .withColumn("owner", F.coalesce("owner", F.lit("")))
                .groupBy("value_sha256").agg(F.countDistinct("owner").alias("n_owners"),
                                             F.count("*").alias("n_repositories")))
-    value = F.col("span.value")
+    value, kind = F.col("span.value"), F.col("span.kind")
     random = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (
         F.size(F.array_distinct(F.split(value, ""))) >= MIN_DISTINCT_CHARS)
-    kind = F.col("span.kind")
-    live = random | kind.isin(*FIXED_KINDS) | ((kind == "assign") & ~value.rlike(PLACEHOLDER))
-    return spans.join(holders, "value_sha256").select(
+    spans = spans.join(holders, "value_sha256")
+    mere = F.lit(False)
+    if words is not None:
+        spans = spans.join(words.select(F.col("word").alias("mere_word")), F.col("mere_word") == F.lower(
+            F.regexp_extract(value, WORD_VALUE, 1)), "left")
+        mere = F.col("mere_word").isNotNull()
+    live = random | kind.isin(*FIXED_KINDS) | ((kind == "assign") & ~value.rlike(PLACEHOLDER) & ~mere)
+    return spans.select(
         "doc_id", "owner", "repository", "span.*", "value_sha256", "n_owners", "n_repositories",
         F.when(F.col("n_owners") >= example_owners, "example").when(live, "live")
         .otherwise("weak").alias("verdict")).drop("rank")
@@ -109,8 +131,9 @@ def _listed(spans: Column) -> Column:
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of every document, and how many of their values look live or copied."""
-    scans = stored(scanned(corpus_table(spark, tables_dir, "documents")), "secret-scans")
-    verdicts = findings(scans).groupBy("doc_id").agg(
+    docs = corpus_table(spark, tables_dir, "documents")
+    scans = stored(scanned(docs), "secret-scans")
+    verdicts = findings(scans, mere_words(scans, docs)).groupBy("doc_id").agg(
         F.count_if(F.col("verdict") == "live").alias("n_live"),
         F.count_if(F.col("verdict") == "example").alias("n_example"))
     of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
@@ -122,19 +145,38 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("n_example", F.lit(0)).alias("n_example"))
 
 
+def masked_text(text: Column, spans: Column) -> Column:
+    """``text`` with ``[secret]`` in place of every span (start, end), given in ascending order.
+
+    Overlapping spans have one mask together.
+    """
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(done: Column, s: Column) -> Column:
+        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
+        apart = s["start"] >= done["at"]
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
+                        F.when(apart, F.concat(done["out"], between, F.lit(MASK))).otherwise(done["out"]).alias("out"))
+
+    return F.aggregate(spans, begin, step, lambda done: F.concat(
+        done["out"], F.substring(text, done["at"] + 1, F.char_length(text))))
+
+
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents; live-looking values in their texts are replaced by ``[secret]``."""
-    live = (findings(stored(scanned(docs), "secret-scans")).where("verdict = 'live'")
-            .groupBy("doc_id").agg(F.collect_set("value").alias("values")))
-    live = stored(live.select(F.col("doc_id").alias("id"), "values"), "live-secrets")
-    longest_first = F.reverse(F.array_sort(F.transform(
-        "values", lambda v: F.struct(F.char_length(v).alias("n"), v.alias("v")))))
-    masked = F.aggregate(longest_first, F.col("doc.text"),
-                         lambda text, v: F.replace(text, v["v"], F.lit(MASK)))
-    text = F.when(F.col("values").isNull(), F.col("doc.text")).otherwise(masked)
+    """All documents; the places in their texts where live-looking values stand read ``[secret]``.
+
+    Rows that repeat an id are masked alike, so they should be copies.
+    """
+    scans = stored(scanned(docs), "secret-scans")
+    # A value is the last part of its match.
+    place = F.struct((F.col("end") - F.char_length("value")).alias("start"), "end")
+    live = findings(scans, mere_words(scans, docs)).where("verdict = 'live'").groupBy(
+        F.col("doc_id").alias("id")).agg(F.array_sort(F.collect_set(place)).alias("places"))
+    live = stored(live, "live-secrets")
+    text = F.when(F.col("places").isNull(), F.col("doc.text")).otherwise(masked_text(F.col("doc.text"), F.col("places")))
     changed = (docs.select(F.struct("*").alias("doc"))
                .join(live, F.col("doc.doc_id") == F.col("id"), "left").withColumn("new", text))
     new = {"text": F.col("new"),
-           "n_chars": F.when(F.col("values").isNull(), F.col("doc.n_chars"))
+           "n_chars": F.when(F.col("places").isNull(), F.col("doc.n_chars"))
            .otherwise(F.char_length("new")).cast("long")}
     return changed.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
