@@ -1,10 +1,11 @@
 """Main text of web pages, with a wrapper learned for each host.
 
-Every page is aligned by simple tree matching with the model page of its layout on
-that host.  Text that stands in the same place on nearly all different pages of the
-layout, or under the same tags on nearly all of the host, is template and goes; text
-in places that vary is content.  Menus, adverts and other
-parts that pages mark as such go by their tags and class names, as they may vary too.
+Pages of a host with the same layout are aligned with one of them by simple tree
+matching.  Text that stands in the same place on nearly all of them, or under the same
+tags on nearly all of the host, is template and goes; text in places that vary is
+content.  A constant heading over varying text, such as "Abstract", is part of the
+article and stays.  Menus, adverts and other parts that pages mark as such go by their
+tags and class names, as they may vary too, but never the part that holds the article.
 """
 
 from __future__ import annotations
@@ -23,34 +24,41 @@ from pyspark.sql import functions as F
 from cabweather.llm.tables import corpus_table, stored
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small "
+INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
-LEFT_OUT = set("script style noscript template head nav footer aside form button select textarea iframe "
+LEFT_OUT = set("script style noscript template head nav footer aside button label select textarea iframe "
                "svg object dialog menu".split())
-MARKED = re.compile(r"(?:^|[-_\s])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|nav|navbar|"
-                    r"navigation|menu|breadcrumbs?|sidebar|footer|header|comments?|replies|disqus\w*|share|sharing|"
-                    r"social|related|newsletter|subscribe|login|popup|modal)(?:$|[-_\s])", re.I)
-# Classes that say what a page has or allows, not what the element is.
-STATES = re.compile(r"(?:^|(?<=\s))(?:(?:no|has|with|without|showing|hide|hiding)[-_]\S+|"
-                    r"comments?[-_](?:open|closed|on|off|enabled|disabled))(?=\s|$)", re.I)
-COMMENT = re.compile(r"(?:^|\s)(?:(?:div|js|user|single)[-_])?comment(?:[-_]+(?:body|item|wrapper|content|entry|text|reply|"
-                     r"\d+))?(?:\s|$)", re.I)
+# Class names and ids that say what an element is.  Others only mention a part that the page
+# has, such as "content-with-sidebar", or belong to the text, such as "related-work".
+MARKED = re.compile(
+    r"(?:(?:site|page|main|top|bottom|left|right|global|primary|secondary|post|entry|article|side|inline|js|user|"
+    r"single|div|the|google|widget|block|mobile|sticky|email|cookie|legal)[-_]+)*"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|nav|navbar|navigation|menu|breadcrumbs?|"
+    r"sidebar|footer|header|comments?|replies|disqus\w*|share|sharing|social|related|newsletter|subscribe|login|popup|modal)"
+    r"(?:[-_]+(?:ads?|bar|banner|body|box|area|section|container|wrapper|wrap|block|list|widget|content|entry|text|inner|"
+    r"outer|form|links?|buttons?|icons?|posts?|articles?|stories|news|items?|thread|slot|unit|top|bottom|left|right|menu|"
+    r"notice|consent|message|signup|media|reply|nav|\d+))*", re.I)
+COMMENT = re.compile(r"comment|replies|disqus", re.I)
+HEADINGS = set("h1 h2 h3 h4 h5 h6 dt th caption summary".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
-MAX_DEPTH = 60             # elements nested deeper are not aligned; their blocks have the place of the last that is
-TEMPLATE_SHARE = 0.9       # of a host's different pages, for text to be template
-TEMPLATE_PAGES = 8         # fewest different pages that can show a template
-LAYOUTS = 4                # most model pages of a host
-WHOLE_HOST = -1            # stands for all layouts
+MAX_DEPTH = 200            # elements nested deeper are not aligned; their blocks have the place of the last that is
+TEMPLATE_SHARE = 0.9       # of the different pages of a host or layout, for text to be template
+LENGTH_PER_PAGE = 100
+WHOLE_HOST = 0             # stands for all layouts
 
 
 class Node:
-    __slots__ = ("tag", "children", "out", "region", "number", "path", "aligned")
+    __slots__ = ("tag", "children", "above", "out", "marked", "region", "size", "article", "number", "path", "aligned")
 
-    def __init__(self, tag: str, out: bool, region: bool, path: int = 0, aligned: Node | None = None):
-        self.tag, self.children, self.out, self.region, self.number = tag, [], out, region, -1
-        self.path = path                 # checksum of the tags from the root to here
-        self.aligned = aligned or self   # the nearest node that takes part in alignment
+    def __init__(self, tag: str, above: Node | None, out: bool = False, marked: str = "", region: bool = False):
+        self.tag, self.children, self.above, self.out, self.region, self.number = tag, [], above, out, region, -1
+        self.marked = marked             # why it may be left out: its tag or class names
+        self.size = 0                    # characters of text inside
+        self.article = False             # whether an article, main part or page title is inside
+        # Checksum of the tags from the root to here.
+        self.path = crc32(tag.encode("utf-8", "replace"), above.path) if above else 0
+        self.aligned = self              # the nearest node that takes part in alignment
 
 
 class Page(HTMLParser):
@@ -58,20 +66,37 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#page", False, False)
-        self.stack, self.blocks, self.text = [self.root], [], []
+        self.root = Node("#page", None)
+        self.stack, self.nodes, self.blocks, self.text = [self.root], [], [], []
         self.open: Counter[str] = Counter()   # elements on the stack by tag
         self.feed(html)
         self.close()
         self.end_block()
+        self.leave_out()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         node = self.stack[-1]
         if text and not node.out:
+            node.size += len(text)
             self.blocks.append((node, text))
 
+    def leave_out(self) -> None:
+        """Leaves out the marked elements, now that it is known what they hold.
+
+        A form or wrapper around the article, or around most of the text, stays.  Reader
+        comments go however long they are.
+        """
+        for node in reversed(self.nodes):
+            if not COMMENT.search(node.marked):
+                node.above.size += node.size
+                node.above.article |= node.article
+        for node in self.nodes:
+            keeps = node.article or 2 * node.size > self.root.size
+            node.out |= node.above.out or bool(node.marked and (COMMENT.search(node.marked) or not keeps))
+        self.blocks = [b for b in self.blocks if not b[0].out]
+
     def leave(self, k: int) -> None:
         """Closes the k-th open element and all inside it."""
         for node in self.stack[k:]:
@@ -91,21 +116,21 @@ class Page(HTMLParser):
         if tag in INLINE or tag in VOID:
             return
         above = self.stack[-1]
-        region = above.region or tag in ("article", "main")
-        marks = STATES.sub("", " ".join(v for k, v in attrs if k in ("class", "id", "role") and v))
-        out = above.out or tag in LEFT_OUT or (tag == "header" and not region)
-        if marks and not out and tag not in ("html", "body", "main"):
-            if tag == "article":
-                out = bool(COMMENT.search(marks))
-            elif MARKED.search(marks):
-                # An article's own header holds its title.
-                out = not (region and "header" in marks) or "comment" in marks.lower()
-        path = crc32(tag.encode("utf-8", "replace"), above.path)
+        marked = "form" if tag == "form" else ""
+        if tag not in ("html", "body", "main"):
+            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split()
+            marked = next((n for n in names if MARKED.fullmatch(n)), marked)
+            # An article is left out only as a comment, and its own header holds its title.
+            if (tag == "article" or above.region and "header" in marked.lower()) and not COMMENT.search(marked):
+                marked = ""
+        node = Node(tag, above, above.out or tag in LEFT_OUT or (tag == "header" and not above.region), marked,
+                    above.region or tag in ("article", "main"))
+        node.article = tag in ("article", "main", "h1") and not node.out
         if len(self.stack) > MAX_DEPTH:
-            node = Node(tag, out, region, path, above.aligned)
+            node.aligned = above.aligned
         else:
-            node = Node(tag, out, region, path)
             above.children.append(node)
+        self.nodes.append(node)
         self.stack.append(node)
         self.open[tag] += 1
 
@@ -184,9 +209,10 @@ def align(page: Node, other: Node) -> int:
     return size(page, other)
 
 
-BLOCKS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("layout", pa.int32()),
+BLOCK = "struct<place:long,path:long,heading:boolean,text:string>"
+BLOCKS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("layout", pa.int64()),
                     ("blocks", pa.list_(pa.struct([("place", pa.int64()), ("path", pa.int64()),
-                                                   ("text", pa.string())])))])
+                                                   ("heading", pa.bool_()), ("text", pa.string())])))])
 
 
 @lru_cache(maxsize=32)
@@ -194,10 +220,11 @@ def _model(html: str) -> Node:
     return numbered(Page(html).root)
 
 
-def _block(node: Node, text: str) -> dict[str, int | str]:
+def _block(node: Node, text: str) -> dict[str, int | str | bool]:
     """A node without a partner in the model has its path, below zero, for a place."""
     number = node.aligned.number
-    return {"place": number if number >= 0 else -1 - node.path, "path": node.path, "text": text}
+    return {"place": number if number >= 0 else -1 - node.path, "path": node.path,
+            "heading": node.tag in HEADINGS, "text": text}
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,31 +240,54 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(rows, BLOCKS)
 
 
-def _shape(html: Column) -> Column:
-    """Tags and class names that give a page its layout; class names count up to a digit."""
+def _layout(html: Column) -> Column:
+    """A number for the tags and class names that give a page its layout; class names
+    count up to a digit."""
     tags = F.regexp_extract_all(html, F.lit(r"(?i)<(body|main|article|section|div|table|form)\b"), F.lit(1))
     classes = F.regexp_extract_all(html, F.lit(
         r"""(?i)<(?:body|main|article|section|div)\s(?:[^>]*?\s)?class\s*=\s*["']?([^"'>0-9]*)"""), F.lit(1))
-    return F.array_sort(F.array_distinct(F.transform(F.concat(tags, classes), F.lower)))
+    return F.xxhash64(F.array_sort(F.array_distinct(F.transform(F.concat(tags, classes), F.lower))))
 
 
 def _models(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``models``: a page of each of its most common shapes.
-
-    Shapes are dealt over ``LAYOUTS`` numbers and the most common one of each counts,
-    so that no host's shapes have to meet in one task.
+    """``host``, ``layout`` and ``model``: the first page of every layout that several pages have."""
+    first = pages.where("host is not null").groupBy("host", "layout").agg(
+        F.min("page_id").alias("page_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = stored(first, "page-layouts")
+    # Alignment looks at elements only, but text decides which of them hold the article.
+    bare = F.regexp_replace("html", r"[^\s<>](?=[^<>]*<)", "x")
+    return stored(pages.join(first, ["host", "layout", "page_id"]).groupBy("host", "layout").agg(
+        F.min(bare).alias("model")), "page-models")
+
+
+def _template(blocks: DataFrame) -> DataFrame:
+    """``host`` and ``template``: marks of the text that nearly all of its different pages share.
+
+    Few pages may share text because they are versions of one article.  The longer a
+    text, the more pages it takes to be template: two, and one more for each
+    ``LENGTH_PER_PAGE`` characters.
     """
-    shapes = (pages.where("host is not null and size(shape) > 0").groupBy("host", "shape")
-              .agg(F.count("*").alias("n"), F.min("page_id").alias("page_id"))
-              .groupBy("host", F.pmod(F.xxhash64("shape"), F.lit(LAYOUTS)).cast("int").alias("layout"))
-              .agg(F.max(F.struct("n", (-F.col("page_id")).alias("first"), "shape")).alias("top")))
-    chosen = stored(shapes.select("host", "layout", "top.shape", (-F.col("top.first")).alias("page_id")), "page-layouts")
-    # Alignment looks at elements only, so model pages go without their text.
-    bare = F.regexp_replace("html", ">[^<]+", ">")
-    return stored(pages.drop("shape").join(F.broadcast(chosen), ["host", "page_id"])
-                  .groupBy("host", "layout", "shape").agg(F.min(bare).alias("html"))
-                  .groupBy("host").agg(F.collect_list(F.struct("layout", "shape", "html")).alias("models")),
-                  "page-models")
+    on_host, in_layout = _marks()
+    needed = lambda b: (F.char_length(b["text"]) / LENGTH_PER_PAGE).cast("int") + 2
+    marked = lambda mark: F.array_sort(F.array_distinct(F.transform("blocks", lambda b: F.struct(
+        mark(b).alias("mark"), needed(b).alias("needed")))))
+    # Copies of a page say nothing about the template, so only different pages count.
+    different = blocks.where("host is not null and size(blocks) > 0").select(
+        "host", "layout", marked(on_host).alias("on_host"), marked(in_layout).alias("in_layout")).distinct()
+    scopes = different.select("host", F.explode(F.array(
+        F.struct(F.lit(WHOLE_HOST).cast("long").alias("layout"), F.col("on_host").alias("marks")),
+        F.struct("layout", F.col("in_layout").alias("marks")))).alias("s")).select("host", "s.*")
+    sizes = scopes.groupBy("host", "layout").agg(F.count("*").alias("n_pages"))
+    shared = (scopes.select("host", "layout", F.inline("marks")).groupBy("host", "layout", "mark")
+              .agg(F.count("*").alias("n"), F.max("needed").alias("needed")).where("n >= needed"))
+    return stored(shared.join(sizes, ["host", "layout"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages"))
+                  .groupBy("host").agg(F.collect_set("mark").alias("template")), "page-templates")
+
+
+def _marks():
+    """Hashes that stand for a block's text under its tags, and in its place of the layout."""
+    return (lambda b: F.xxhash64(b["path"], b["text"]),
+            lambda b: F.xxhash64(F.col("layout"), b["place"], b["text"]))
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -245,41 +295,25 @@ def extracted(pages: DataFrame) -> DataFrame:
 
     Blocks come in page order with an empty line between; white space inside a
     block is one space.  Null or empty pages give an empty text.  Pages without a
-    host in their url have no template.
+    host in their url have no template, nor have hosts with a single page.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"),
-                         _shape(F.coalesce("html", F.lit(""))).alias("shape"))
-    # A page's model is the one whose shape has most in common with its own.
-    likeness = lambda m: (F.size(F.array_intersect(m["shape"], F.col("shape")))
-                          / F.size(F.array_union(m["shape"], F.col("shape"))))
-    best = F.array_max(F.transform("models", lambda m: F.struct(
-        likeness(m).alias("likeness"), m["layout"].alias("layout"), m["html"].alias("html"))))
-    blocks = stored(pages.join(_models(pages), "host", "left").withColumn("best", best)
-                    .select("page_id", "url", "host", F.coalesce("best.layout", F.lit(LAYOUTS)).alias("layout"),
-                            "html", F.col("best.html").alias("model"))
-                    .mapInArrow(_aligned, "page_id long, url string, host string, layout int, "
-                                          "blocks array<struct<place:long,path:long,text:string>>"), "page-blocks")
-    on_host = lambda b: F.xxhash64(b["path"], b["text"])
-    in_layout = lambda b: F.xxhash64(F.col("layout"), b["place"], b["text"])
-    # Copies of a page say nothing about the template, so only different pages count.
-    different = blocks.where("host is not null and size(blocks) > 0").select(
-        "host", "layout", F.array_distinct(F.transform("blocks", on_host)).alias("on_host"),
-        F.array_distinct(F.transform("blocks", in_layout)).alias("in_layout")).distinct()
-    scopes = different.select("host", F.explode(F.array(
-        F.struct(F.lit(WHOLE_HOST).alias("layout"), F.col("on_host").alias("marks")),
-        F.struct("layout", F.col("in_layout").alias("marks")))).alias("s")).select("host", "s.*")
-    sizes = scopes.groupBy("host", "layout").agg(F.count("*").alias("n_pages"))
-    constant = (scopes.select("host", "layout", F.explode("marks").alias("mark"))
-                .groupBy("host", "layout", "mark").agg(F.count("*").alias("n"))
-                .where(F.col("n") >= TEMPLATE_SHARE * TEMPLATE_PAGES).join(sizes, ["host", "layout"])
-                .where((F.col("n_pages") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")))
-                .groupBy("host").agg(F.collect_set("mark").alias("template")))
-    constant = stored(constant, "page-templates")
-    in_template = lambda b: F.array_contains("template", on_host(b)) | F.array_contains("template", in_layout(b))
-    kept = F.filter("blocks", lambda b: ~F.coalesce(in_template(b), F.lit(False)))
-    return blocks.join(constant, "host", "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))
+                         _layout(F.coalesce("html", F.lit(""))).alias("layout"))
+    blocks = stored(pages.join(_models(pages), ["host", "layout"], "left")
+                    .select("page_id", "url", "host", "layout", "html", "model")
+                    .mapInArrow(_aligned, f"page_id long, url string, host string, layout long, blocks array<{BLOCK}>"),
+                    "page-blocks")
+    on_host, in_layout = _marks()
+    in_template = lambda b: F.coalesce(
+        F.array_contains("template", on_host(b)) | F.array_contains("template", in_layout(b)), F.lit(False))
+    judged = F.transform("blocks", lambda b: F.struct(in_template(b).alias("constant"), b["heading"].alias("heading"),
+                                                      b["text"].alias("text")))
+    # A heading is as constant as what follows it.
+    kept = F.filter("judged", lambda b, i: ~b["constant"] | (b["heading"] & F.coalesce(
+        ~F.try_element_at("judged", i + 2)["constant"], F.lit(False))))
+    return (blocks.join(_template(blocks), "host", "left").withColumn("judged", judged)
+            .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

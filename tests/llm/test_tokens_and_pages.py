@@ -91,6 +91,46 @@ def test_classes_about_comments_do_not_drop_the_page():
     assert text_blocks("<main id='comments'><div class='post comments-open'>Kept</div></main>") == ["Kept"]
 
 
+def test_parts_that_hold_the_article_stay():
+    # Made-up pages in layouts that some web frameworks write.
+    long = "<p>" + "Story goes on. " * 9 + "</p>"
+    said = " ".join(["Story goes on."] * 9)
+    form = f"<form id='main'><div class='menu'>Home</div><label>Find</label><select><option>A</select>{long}<button>Go</button></form>"
+    assert text_blocks(f"<body>{form}<form><p>Sign up</p></form></body>") == [said]
+    for name in ("container right-sidebar", "content-with-sidebar", "post share-buttons-enabled", "has-banner", "right-sidebar"):
+        assert text_blocks(f"<div class='{name}'>{long}</div><div class='sidebar'>Links</div>") == [said]
+    inside = "<section class='{}'><p>More</p></section>"
+    for name in ("related-work", "share-price", "notice-period"):
+        assert text_blocks(f"<article>{long}{inside.format(name)}</article>") == [said, "More"]
+    for name in ("related-posts", "share-buttons", "post-comments", "site-notice", "comment-list big", "ad-slot"):
+        assert text_blocks(f"<article>{long}{inside.format(name)}</article>") == [said]
+    comments = "<div class='comments'>" + "<p>So true, so very true indeed.</p>" * 40 + "</div>"
+    assert text_blocks(f"<body>{long}{comments}</body>") == [said]
+
+
+@pytest.mark.parametrize("n", [2, 7, 12])
+def test_shared_headings_stay_and_shared_notes_go(spark, n):
+    # A made-up host of papers; one of them is there in two versions.
+    paper = ("<article><h1>Paper {0}</h1><h2>Abstract</h2><p>About thing {0}, at length</p><p>Cite this page</p>"
+             "<h2>References</h2><p>Book {0}</p>{1}<h3>Read on</h3></article>")
+    rows = [(k, f"http://papers.example/{k}", paper.format(k, "")) for k in range(n)]
+    rows.append((n, f"http://papers.example/{n}", paper.format(0, "<p>Corrected</p>")))
+    got = {r.page_id: r.text.split("\n\n") for r in pages.extracted(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k in range(n):
+        assert got[k] == [f"Paper {k}", "Abstract", f"About thing {k}, at length", "References", f"Book {k}"]
+    assert got[n] == [*got[0], "Corrected"]
+
+
+def test_two_versions_of_an_article_are_no_template(spark):
+    # A made-up host with one article, there twice.
+    body = "".join(f"<p>{'Sentence %d of the story goes on. ' % k * 5}</p>" for k in range(5))
+    rows = [(k, "http://one.example/", f"<article>{body}<p>Version {k}</p></article>") for k in range(2)]
+    got = [r.text.split("\n\n") for r in pages.extracted(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()]
+    assert [len(blocks) for blocks in got] == [6, 6]
+
+
 def test_deep_nesting_closes_in_step():
     deep = "<div>" * 70 + "<p>Deep</p><script>x()</script><nav>Menu</nav>" + "</div>" * 70
     assert text_blocks(f"<div><article>{deep}<p>After</p></article></div>") == ["Deep", "After"]
