@@ -7,35 +7,37 @@ For unigram vocabularies that is the path with the highest total score (Viterbi)
 Vocabularies made by merging follow another rule, so there the fold joins
 neighbours in order of score, which gives the ids that SentencePiece gives.
 
-The ids go back to the texts through a small dictionary for each batch of rows, so
-texts are never shuffled.  Rows must therefore come from stored files, which hand
-out the same batches each time.
+The ids go back to the texts through a small dictionary for each block of a file's
+rows, so texts are never shuffled.  A row finds its block by its position in the file,
+however Spark cuts the file into tasks.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.dataset as ds
-from pyarrow import fs
+import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cabweather.llm.tables import corpus_table, shared_files, stored
+from cabweather.llm.tables import corpus_table, shared_dataset, stored
+from cabweather.llm.token_files import ids_in_place
 from cabweather.sources.storage import run_folder
 
 SPACE = "▁"           # stands for a space in pieces
 WORDS = r" *[^ ]+| +"
 # Letters apart from other characters, for vocabularies whose pieces never mix them.
 LETTER_RUNS = r" *[^\W\d_¹²³¼½¾]+| *(?:[^\w ]|[\d_¹²³¼½¾])+| +"
+BLOCK_ROWS = 1 << 14    # rows of a file that share a dictionary
 BATCH_TEXTS = 2000     # texts whose words are held at once
+MOST_UNITS = 1_000_000 # that a task gathers for a block before it hands them on
 TASK_UNITS = 50_000    # units a task takes; their edges need a hundred times the room
 MOST_TASKS = 20_000    # of one stage; with more units, tasks take more of them and spill
 ENCODED = "doc_id long, n_tokens long, ids array<int>, restored boolean"
@@ -59,22 +61,40 @@ def unit_pattern(pieces: list[str]) -> str:
     return LETTER_RUNS if all(len(finest.findall(p)) == 1 for p in pieces) else WORDS
 
 
-def _batch_name(ids: pa.Array) -> int:
-    """A number for a batch of rows.  Batches that share one share a dictionary."""
-    return zlib.crc32(f"{ids[0]} {ids[-1]} {len(ids)}".encode())
+def _in_blocks(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the ``block`` of each row; rows that come from no file are stored."""
+    at = F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)
+    columns = ["doc_id", "text", F.xxhash64("_metadata.file_path", at).alias("block")]
+    try:
+        return docs.select(*columns)
+    except AnalysisException:      # only rows read from files have a position
+        return stored(docs.select("doc_id", "text"), "texts").select(*columns)
 
 
-def _words(text: str | None) -> list[str]:
-    """The words of a text, each without the space before it.
+def _parts(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The block of each stretch of rows, and the rows, a few at a time."""
+    blocks = batch["block"].to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+    for first, end in zip(cuts, cuts[1:]):
+        for at in range(first, end, BATCH_TEXTS):
+            yield int(blocks[at]), batch.slice(at, min(BATCH_TEXTS, end - at))
 
-    Further spaces belong to the word they stand before.  An empty text has none.
+
+def _words(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, pa.ListArray]]:
+    """Ids, texts and words of the rows that have text.
+
+    A word comes without the space before it; further spaces belong to the word they stand
+    before.
     """
-    if not text:
-        return []
-    text = text.replace(SPACE, " ")
-    if "  " in text or text[0] == " " or text[-1] == " ":
-        return [word[1:] for word in re.findall(WORDS, " " + text)]
-    return text.split(" ")
+    texts = pc.replace_substring(batch["text"].fill_null(""), SPACE, " ")
+    spaced = pc.match_substring_regex(texts, "  |^ | $")
+    filled = pc.not_equal(texts, "")
+    for mask, split in ((pc.and_not(filled, spaced), lambda t: pc.split_pattern(t, " ")),
+                        (pc.and_(filled, spaced), lambda t: pa.array(
+                            [[w[1:] for w in re.findall(WORDS, " " + x)] for x in t.to_pylist()], pa.list_(pa.string())))):
+        some = texts.filter(mask)
+        if len(some):
+            yield batch["doc_id"].filter(mask), some, split(some)
 
 
 def lattices(units: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -166,80 +186,76 @@ def encoded_documents(docs: DataFrame, model_file: str, merges: bool = True) ->
     rows = piece_rows(model)
     pattern = unit_pattern([r[0] for r in rows])
     pieces = spark.createDataFrame(rows, "piece string, id int, score double")
-    docs = docs.select("doc_id", "text")
+    docs = _in_blocks(docs)
 
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = re.compile(pattern).findall
+        seen: set[str] = set()
+        current = None
+
+        def gathered() -> pa.RecordBatch:
+            found = pa.array(sorted(seen), pa.string())    # neighbours alike take less room
+            seen.clear()
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(found), current)), found], ["block", "unit"])
+
         for batch in batches:
-            if len(batch):
-                seen: set[str] = set()
-                for at in range(0, len(batch), BATCH_TEXTS):
-                    texts = batch.column(1).slice(at, BATCH_TEXTS)
-                    words = {word for text in texts for word in _words(text.as_py())}
+            for block, part in _parts(batch):
+                if seen and (block != current or len(seen) > MOST_UNITS):
+                    yield gathered()
+                current = block
+                for _, _, words in _words(part):
+                    words = pc.unique(words.flatten()).to_pylist()
                     # A word of letters alone is one unit.
                     seen.update([" " + word for word in words if word.isalpha()])
                     seen.update([unit for word in words if not word.isalpha() for unit in find(" " + word)])
-                found = pa.array(sorted(seen), pa.string())    # neighbours alike take less room
-                del seen, words, texts
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found), _batch_name(batch.column(0)))), found], ["batch", "unit"])
-                del found, batch
+        if seen:
+            yield gathered()
         # The worker stays for later tasks; it should not keep this one's memory.
         pa.default_memory_pool().release_unused()
 
-    used = stored(docs.mapInArrow(units, "batch long, unit string"), "text-units")
+    used = stored(docs.mapInArrow(units, "block long, unit string"), "text-units")
     tasks = min(used.count() // TASK_UNITS + 1, MOST_TASKS)     # the count reads only the files' ends
     distinct = used.select("unit").repartition(tasks, "unit").distinct()
-    ids = stored(encoded_units(distinct, pieces, merges, model.piece_to_id("<0x00>")), "unit-ids")
-    folder = run_folder(spark, "batch-dictionaries")
-    used.join(ids, "unit").repartition("batch").sortWithinPartitions("batch", "unit").write.partitionBy("batch").parquet(
+    # Ids as bytes of fixed width, which take less room on their way than arrays.
+    kind = np.dtype(">u2" if model.get_piece_size() <= 1 << 16 else ">u4")
+    packed = F.unhex(F.array_join(F.transform("ids", lambda i: F.lpad(F.hex(i), 2 * kind.itemsize, "0")), ""))
+    ids = stored(encoded_units(distinct, pieces, merges, model.piece_to_id("<0x00>")).select(
+        "unit", packed.alias("ids")), "unit-ids")
+    folder = run_folder(spark, "block-dictionaries")
+    used.join(ids, "unit").repartition("block").sortWithinPartitions("block", "unit").write.partitionBy("block").parquet(
         folder, compression="zstd")
 
-    class Words(dict):
-        """Ids of words, put together from their units when first asked for."""
-
-        def __init__(self, units: dict[str, bytes]):
-            self.units, self.find = units, re.compile(pattern).findall
-
-        def __missing__(self, word: str) -> bytes:
-            ids = self.units.get(" " + word)
-            if ids is None:
-                ids = b"".join([self.units[u] for u in self.find(" " + word)])
-            self[word] = ids
-            return ids
-
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = Decoder(_model(model_file))
+        decode, find = Decoder(_model(model_file)), re.compile(pattern).findall
+        current, known = None, {}
         for batch in batches:
-            known = Words(_dictionary(f"{folder}/batch={_batch_name(batch.column(0))}") if len(batch) else {})
-            for at in range(0, len(batch), BATCH_TEXTS):
-                part = batch.slice(at, BATCH_TEXTS)
-                known.clear()      # keeps the units; words are put together anew
-                found, restored = [], []
-                for text in part.column(1).to_pylist():
-                    ids = np.frombuffer(b"".join([known[w] for w in _words(text)]), np.int32)
-                    found.append(ids)
-                    restored.append(decode(ids) == (text or "").replace(SPACE, " ").encode())
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.diff(ends).astype(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found))),
-                     pa.array(restored)], ["doc_id", "n_tokens", "ids", "restored"])
+            for block, part in _parts(batch):
+                if block != current:
+                    known.clear()
+                    current, known = block, _dictionary(f"{folder}/block={block}")
+                empty = part["doc_id"].filter(pc.equal(part["text"].fill_null(""), ""))
+                if len(empty):
+                    yield _encoded(empty, np.zeros(0, np.int32), np.zeros(len(empty) + 1, np.int64), np.ones(len(empty), bool))
+                for doc_ids, texts, words in _words(part):
+                    coded = words.flatten().dictionary_encode()
+                    parts = [known.get(w) or b"".join([known[u] for u in find(w)])
+                             for w in [" " + w for w in coded.dictionary.to_pylist()]]
+                    ids, ends = ids_in_place(parts, kind, coded.indices.to_numpy(), words.offsets.to_numpy())
+                    yield _encoded(doc_ids, ids.astype(np.int32), ends, decode.gives_back(ids, ends, texts))
 
     return docs.mapInArrow(assemble, ENCODED)
 
 
+def _encoded(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray, restored: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [doc_ids, pa.array(np.diff(ends)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)),
+         pa.array(restored)], ["doc_id", "n_tokens", "ids", "restored"])
+
+
 def _dictionary(folder: str) -> dict[str, bytes]:
-    files, path = shared_files(folder)
-    if files.get_file_info(path).type == fs.FileType.NotFound:
-        return {}      # a batch of empty texts has no units
     known = {}
-    for batch in ds.dataset(path, filesystem=files, format="parquet").to_batches(columns=["unit", "ids"]):
-        ids = batch.column(1)
-        ends = ids.offsets.to_numpy() * 4
-        data = ids.values.to_numpy().astype(np.int32).tobytes()
-        known.update(zip(batch.column(0).to_pylist(),
-                         [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], strict=True))
+    for batch in shared_dataset(folder).to_batches(columns=["unit", "ids"]):
+        known.update(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
     return known
 
 
@@ -256,10 +272,23 @@ class Decoder:
 
     def __call__(self, ids: np.ndarray) -> bytes:
         """The text, without the space that encoding puts before it."""
+        return self._bytes(ids).tobytes()[1:]
+
+    def _bytes(self, ids: np.ndarray) -> np.ndarray:
         sizes = self.size[ids]
         ends = np.cumsum(sizes)
-        at = np.repeat(self.begin[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-        return self.data[at].tobytes()[1:]
+        return self.data[np.repeat(self.begin[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+    def gives_back(self, ids: np.ndarray, ends: np.ndarray, texts: pa.Array) -> np.ndarray:
+        """Whether the ids between neighbouring ``ends`` decode to each of the texts."""
+        sizes = np.append(0, np.cumsum(self.size[ids]))[ends]
+        whole = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy() + 1))
+        if (sizes != whole).any():
+            return np.array([self(ids[a:b]) == text.encode() for a, b, text in zip(
+                ends[:-1].tolist(), ends[1:].tolist(), texts.to_pylist(), strict=True)])
+        expected = pc.binary_join_element_wise("", texts, " ")
+        data = np.frombuffer(expected.buffers()[2], np.uint8)[:whole[-1]]
+        return np.logical_and.reduceat(self._bytes(ids) == data, whole[:-1])
 
 
 def piece_file(tokenizer_dir: str | None = None) -> str:

@@ -45,6 +45,21 @@ def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return Tokenizer.from_file(path), {}
 
 
+def ids_in_place(parts: list[bytes], kind: np.dtype, places: np.ndarray, offsets: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row and the offset of each text.
+
+    ``parts`` are the ids of the distinct words, ``places`` the word at each position, and
+    ``offsets`` each text's first position.
+    """
+    size = np.array([len(x) // kind.itemsize for x in parts], np.int64)
+    begin = np.cumsum(size) - size
+    sizes = size[places]
+    ends = np.append(0, np.cumsum(sizes))
+    at = np.repeat(begin[places] - ends[:-1], sizes) + np.arange(ends[-1])
+    return np.frombuffer(b"".join(parts), kind)[at], ends[offsets - offsets[0]]
+
+
 def encoded(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row and the offset of each text, for tokenizers that drop
     white space.
@@ -62,14 +77,7 @@ def encoded(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarra
     for word in new[:max(0, CACHED_WORDS - len(known))]:
         known[word] = here[word]
     parts = [here[w] if w in here else known[w] for w in words]
-    size = np.array([len(x) // 4 for x in parts], np.int64)
-    begin = np.cumsum(size) - size
-    places = coded.indices.to_numpy()
-    sizes = size[places]
-    ends = np.append(0, np.cumsum(sizes))
-    at = np.repeat(begin[places] - ends[:-1], sizes) + np.arange(ends[-1])
-    offsets = split.offsets.to_numpy()
-    return np.frombuffer(b"".join(parts), "<u4")[at], ends[offsets - offsets[0]]
+    return ids_in_place(parts, np.dtype("<u4"), coded.indices.to_numpy(), split.offsets.to_numpy())
 
 
 def _planes(block: np.ndarray, bits: bool) -> np.ndarray:

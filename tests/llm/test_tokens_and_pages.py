@@ -14,13 +14,31 @@ from cabweather.llm.tables import stored
 
 def test_piece_ids_equal_the_library(odd_docs, no_docs):
     model = SentencePieceProcessor(model_file=pieces.piece_file())
-    docs = stored(odd_docs, "docs")
-    texts = {r.doc_id: r.text or "" for r in docs.collect()}
-    for row in pieces.encoded_documents(docs, pieces.piece_file()).collect():
-        assert row.ids == model.encode(texts[row.doc_id]) and row.restored
+    texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
+    for docs in (stored(odd_docs, "docs"), odd_docs):      # rows from files, and others
+        rows = pieces.encoded_documents(docs, pieces.piece_file()).collect()
+        assert len(rows) == len(texts)
+        assert all(row.ids == model.encode(texts[row.doc_id]) and row.restored for row in rows)
     assert pieces.encoded_documents(stored(no_docs, "docs"), pieces.piece_file()).count() == 0
 
 
+def test_files_may_be_cut_anew_between_the_passes(spark):
+    model = SentencePieceProcessor(model_file=pieces.piece_file())
+    texts = [f"Text {k} of many, {k * k} words long: v{k % 97}x" for k in range(40_000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    folder = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"cut-anew-{os.getpid()}")
+    table.write.option("parquet.block.size", 100_000).parquet(folder)
+    encoded = pieces.encoded_documents(spark.read.parquet(folder), pieces.piece_file())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "60000")
+    try:
+        assert encoded.rdd.getNumPartitions() > 1
+        found = {r.doc_id: r for r in encoded.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [found[k].ids for k in range(len(texts))] == model.encode(texts)
+    assert all(r.restored for r in found.values())
+
+
 def test_best_scoring_path_of_a_unigram_vocabulary(spark):
     table = spark.createDataFrame([("a", 0, -2.0), ("b", 1, -2.0), ("ab", 2, -3.0), ("aba", 3, -6.5), ("ba", 4, -2.5)],
                                   "piece string, id int, score double")
