@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 from cabweather.llm.tables import corpus_table, stored
 from cabweather.llm.wordhash import run_hashes, text_chunks, word_hashes
 
-# Places of the words that count.  Any two changes in nine words leave one intact.
+# Places of the words that count.  In items from eight words on, one of them misses all
+# changes that leave 80 % of the words (or of 13 words side by side).
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7), (0, 1, 4, 6, 8))
+# Shorter items may have one changed word; these leave out each of five words in turn.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+SHORT_ITEM_WORDS = 7
 FILTER_BITS = 24               # the filter takes 2**24 bits, whatever the benchmark's size
 PROBES = 3
 MIN_OVERLAP_WORDS = 13         # or the whole item, if it is shorter
@@ -42,9 +46,12 @@ def _seeder(bits: np.ndarray | None = None):
                 words, firsts = word_hashes(data, offsets)
                 text_of = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
                 seeds, places = [], []
-                for number, mask in enumerate(MASKS):
+                short = np.repeat(np.diff(firsts) <= SHORT_ITEM_WORDS, np.diff(firsts))
+                for number, mask in enumerate(MASKS + SHORT_MASKS):
                     found = run_hashes(words, mask) + np.uint64(number)
                     at = np.arange(len(found))
+                    if bits is None and mask in SHORT_MASKS:      # long items need no short seeds
+                        found, at = found[short[:len(found)]], at[short[:len(found)]]
                     if bits is not None:
                         for k in range(PROBES):
                             spot = _filter_places(found)[k]
@@ -90,7 +97,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row per document and item: ``first_word`` and ``n_words`` say where the item
     lies in the document, ``n_equal`` how many of its words are the same.  A passage
     counts from 13 words side by side (or the whole item) of which 80 % are equal.
-    Items under five words, null texts and empty ones match nothing.
+    Items under five words, null texts and empty ones match nothing.  Rows that repeat an
+    id count as one document or item, so they should be copies.
     """
     items = stored(benchmark.select("item_id", "text").mapInArrow(_seeder(), SEEDED), "benchmark-seeds")
     seeds = items.select(F.col("id").alias("item_id"), F.inline("seeds")).withColumnRenamed("place", "item_place")

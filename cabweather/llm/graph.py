@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from cabweather.llm.tables import stored
 
 
+HUB_PARTS = 64    # parts into which a node's neighbours are dealt
+
+
 def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Links neighbours of every node to the smallest node among them and it."""
     both = edges.union(edges.select("b", "a")) if larger_only else edges
-    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select(
+    both = both.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(HUB_PARTS)))
+    parts = both.groupBy("a", "part").agg(F.min("b").alias("low"))
+    smallest = parts.groupBy("a").agg(F.min("low").alias("m")).select(
         F.col("a").alias("node"), F.least("a", "m").alias("m"))
-    moved = both.join(smallest, both["a"] == smallest["node"])
+    # A hub's neighbours meet its smallest one part by part, each in a task of its own.
+    known = parts.join(smallest, F.col("a") == F.col("node")).select("node", F.col("part").alias("of"), "m")
+    moved = both.join(known, (F.col("a") == F.col("node")) & (F.col("part") == F.col("of")))
     if larger_only:
         links = moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:

@@ -51,6 +51,8 @@ NOTICES = [
 ]
 SPEAKS = r"(?i)licen[cs]e|copyright|permission|redistribut|public domain|spdx"
 SPEAKING_TERM = re.compile("licen[cs]e|copyright|permission|redistribut|domain|spdx")
+IDENTIFIER = re.compile(r"(?i)spdx-license-identifier:[\s(]*([a-z0-9.-]+?)(?:-only|-or-later)?\+?(?=[\s)*/<\"']|$)")
+NEGATIONS = {"not", "never", "isn", "aren", "wasn", "cannot"}     # just before or at the start of a notice
 TERM = re.compile(r"(?:[^\W_]|\.(?=\d))+")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 LEAST_COSINE = 0.6         # of a passage with a notice
@@ -90,8 +92,13 @@ class Templates:
     def best(self, text: str) -> tuple[bool, float, str] | None:
         """Whether a whole text matches, the cosine and the name of the best passage's licence.
 
-        Whole texts go before notices, which they may quote from other licences.
+        Whole texts go before notices, which they may quote from other licences.  An SPDX
+        identifier of a known licence settles it.  "Not licensed under ..." is no notice.
         """
+        named = {name.lower(): name for name in self.names}
+        for identifier in IDENTIFIER.findall(text):
+            if identifier.lower() in named:
+                return False, 1.0, named[identifier.lower()]
         terms = TERM.findall(text.lower())
         own: dict[str, int] = {}
         # Equal terms have equal numbers; those no template has come after the known ones.
@@ -118,6 +125,8 @@ class Templates:
             for start in starts[np.argsort(-bounds[starts], kind="stable")]:
                 if bounds[start] < best:
                     break
+                if not whole and NEGATIONS.intersection(terms[max(0, start - 2):start + 2]):
+                    continue
                 passage = numbers[start:start + size]
                 ids, tf = np.unique(passage, return_counts=True)
                 own_norm = np.sqrt((tf * tf * self.squares[np.minimum(ids, len(self.ids))]).sum())

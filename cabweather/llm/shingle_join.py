@@ -137,7 +137,7 @@ def joined_documents(docs: DataFrame, percent: int = SIMILARITY_PERCENT, n_words
     visited = visits.select("cluster", "block").distinct()
     hosts = placed.join(visited, ["cluster", "block"]).select("cluster", "block", "node", F.lit(False).alias("visiting"))
     guests = visits.select("cluster", "block", "node", F.lit(True).alias("visiting"))
-    across = _block_links(docs, hosts.union(guests), percent, n_words)
+    across = _block_links(docs, stored(hosts.union(guests), "visits"), percent, n_words)
     return groups_of_links(sketches, classes, links.union(across))
 
 

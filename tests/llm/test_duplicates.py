@@ -2,9 +2,10 @@
 
 import random
 import re
+from itertools import combinations
 
 from cabweather.llm import contamination, near_duplicates, repeats, shingle_join
-from tests.llm.conftest import DOCS
+from tests.llm.conftest import DOCS, PLAIN
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -102,6 +103,26 @@ def test_leaks_survive_changed_words(spark, odd_docs):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found.collect()} == {(0, 0, 50), (1, 1, 50), (2, 2, 50)}
 
 
+def test_rows_that_occur_twice_keep_their_text(spark):
+    docs = spark.createDataFrame([(1, PLAIN, "x"), (1, PLAIN, "x"), (2, PLAIN, "x"), (3, "short", "x")],
+                                 "doc_id long, text string, id string")
+    found = sorted((r.doc_id, r.n_removed) for r in repeats.without_repeats(docs).collect())
+    assert found == [(1, 0), (1, 0), (2, len(PLAIN)), (3, 0)]
+
+
+def test_every_place_of_a_changed_word_is_found(spark):
+    items = [(n, " ".join(f"q{n}x{k}" for k in range(n))) for n in range(5, 14)]
+    leaks, expected = [], set()
+    for n, text in items:
+        words = text.split()
+        for places in combinations(range(n), n - -(-4 * n // 5)):
+            leaks.append(" ".join(["before", *("changed" if k in places else w for k, w in enumerate(words)), "after"]))
+            expected.add((len(leaks) - 1, n))
+    found = contamination.contaminated(spark.createDataFrame(list(enumerate(leaks)), "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_empty_tables(spark, no_docs):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.keep_one_of_each_group(spark, no_docs, "").count() == 0

@@ -175,3 +175,13 @@ def test_whole_licence_texts_and_notices_in_long_lines(spark):
         spark.createDataFrame(files, "path string, text string")).collect()}
     assert got.pop("long.txt") == "Apache-2.0" and got.pop("prose.txt") is None
     assert all(licence == path.split("/")[0] for path, licence in got.items()) and len(got) > 20
+
+
+def test_identifiers_and_denied_licences(spark):
+    # Made-up file headers.
+    texts = {"MIT": "# SPDX-License-Identifier: MIT", "GPL-2.0": "/* SPDX-License-Identifier: GPL-2.0-or-later */",
+             "Apache-2.0": "// SPDX-License-Identifier: (Apache-2.0 OR MIT)",
+             "none": "This file is not licensed under the MIT License.", "other": "SPDX-License-Identifier: Own-1.0"}
+    got = {r.path: r.license for r in licenses.file_licenses(
+        spark.createDataFrame(list(texts.items()), "path string, text string")).collect()}
+    assert got == {name: name if name[0].isupper() else None for name in texts}
