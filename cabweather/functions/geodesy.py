@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS-84 ellipsoid: semi-major axis in metres and flattening.
@@ -102,13 +102,12 @@ MEAN_RADIUS = 6371008.8
 SPHERE_RATIO_MARGIN = 0.01
 
 
-def great_circle_distance(lat1: str, lon1: str, lat2: str, lon2: str) -> F.Column:
+def great_circle_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Haversine distance in metres on the mean sphere: a cheap bound on the
     ellipsoidal distance, within ``SPHERE_RATIO_MARGIN`` of it."""
-    c = F.col
-    p1, p2 = F.radians(c(lat1)), F.radians(c(lat2))
+    p1, p2 = F.radians(lat1), F.radians(lat2)
     dp = p2 - p1
-    dl = F.radians(c(lon2) - c(lon1))
+    dl = F.radians(lon2 - lon1)
     h = F.sin(dp / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dl / 2) ** 2
     return 2 * MEAN_RADIUS * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 

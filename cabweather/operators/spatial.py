@@ -5,18 +5,19 @@ carry ``id, name, state, station_latitude, station_longitude``.
 
 The band join is an equi-join on grid cells: each point falls in one cell
 slightly wider than the band, each station is copied to the 3 x 3 cells
-around its own, and the exact band test runs on the matched pairs.  The
-station side is broadcast when a count proves it small; otherwise both
-sides shuffle on the cell.  No pair outside neighbouring cells is ever
-formed, so the work grows with the number of candidates, not with
-points x stations.
+around its own, and the exact band test runs on the matched pairs.  No pair
+outside neighbouring cells is ever formed, so the work grows with the number
+of candidates, not with points x stations.
+
+The nearest station is sought without pairs: a cell's stations are one list, and
+each point drops those that cannot be nearest inside its own row.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabweather.functions.geodesy import (
@@ -27,7 +28,6 @@ from cabweather.functions.geodesy import (
     iterations_for,
     with_geodesic_distance,
 )
-from cabweather.operators.sizing import BROADCAST_MAX_ROWS, maybe_broadcast
 
 POINT_KEY = ["trip_location", "trip_latitude", "trip_longitude"]
 STATION_COLUMNS = ["name", "id", "state", "station_latitude", "station_longitude"]
@@ -64,7 +64,6 @@ def with_distance(pairs: DataFrame,
 
 def band_join(points: DataFrame, stations: DataFrame, degrees: float = DEFAULT_BAND,
               wrap_longitude: bool = False,
-              broadcast_max_rows: int = BROADCAST_MAX_ROWS,
               distance: bool = True) -> DataFrame:
     """Candidate pairs: stations within ``degrees`` of a point on both axes.
 
@@ -74,11 +73,30 @@ def band_join(points: DataFrame, stations: DataFrame, degrees: float = DEFAULT_B
     longitude may appear twice), with its geodesic ``distance`` unless
     ``distance`` is off.
     """
-    cell = degrees * (1 + 1e-6)
-    pts = (points
-           .where(F.col("trip_latitude").isNotNull() & F.col("trip_longitude").isNotNull())
-           .withColumn("_cell_lat", F.floor(F.col("trip_latitude") / cell))
-           .withColumn("_cell_lon", F.floor(F.col("trip_longitude") / cell)))
+    pairs = (_points_in_cells(points, degrees)
+             .join(_stations_by_cell(stations, degrees, wrap_longitude), ["_cell_lat", "_cell_lon"])
+             .where((F.abs(F.col("station_latitude") - F.col("trip_latitude")) <= degrees)
+                    & (F.abs(F.col("_band_lon") - F.col("trip_longitude")) <= degrees))
+             .drop("_cell_lat", "_cell_lon", "_band_lon"))
+    return with_distance(pairs, max_degrees=degrees) if distance else pairs
+
+
+def _cell_size(degrees: float) -> float:
+    return degrees * (1 + 1e-6)
+
+
+def _points_in_cells(points: DataFrame, degrees: float) -> DataFrame:
+    """Points with coordinates, and the grid cell of each."""
+    cell = _cell_size(degrees)
+    return (points
+            .where(F.col("trip_latitude").isNotNull() & F.col("trip_longitude").isNotNull())
+            .withColumn("_cell_lat", F.floor(F.col("trip_latitude") / cell))
+            .withColumn("_cell_lon", F.floor(F.col("trip_longitude") / cell)))
+
+
+def _stations_by_cell(stations: DataFrame, degrees: float, wrap_longitude: bool) -> DataFrame:
+    """Each station once for every cell around its own."""
+    cell = _cell_size(degrees)
     sts = stations.where(F.col("station_latitude").isNotNull()
                          & F.col("station_longitude").isNotNull())
     sts = sts.withColumn("_band_lon", F.col("station_longitude"))
@@ -88,36 +106,37 @@ def band_join(points: DataFrame, stations: DataFrame, degrees: float = DEFAULT_B
         for s in shifted:
             sts = sts.unionByName(s)
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    sts = (sts
-           .withColumn("_dlat", F.explode(offsets))
-           .withColumn("_dlon", F.explode(offsets))
-           .withColumn("_cell_lat", F.floor(F.col("station_latitude") / cell) + F.col("_dlat"))
-           .withColumn("_cell_lon", F.floor(F.col("_band_lon") / cell) + F.col("_dlon"))
-           .drop("_dlat", "_dlon"))
-    sts = maybe_broadcast(sts, broadcast_max_rows)
-    pairs = (pts.join(sts, ["_cell_lat", "_cell_lon"])
-             .where((F.abs(F.col("station_latitude") - F.col("trip_latitude")) <= degrees)
-                    & (F.abs(F.col("_band_lon") - F.col("trip_longitude")) <= degrees))
-             .drop("_cell_lat", "_cell_lon", "_band_lon"))
-    return with_distance(pairs, max_degrees=degrees) if distance else pairs
+    return (sts
+            .withColumn("_dlat", F.explode(offsets))
+            .withColumn("_dlon", F.explode(offsets))
+            .withColumn("_cell_lat", F.floor(F.col("station_latitude") / cell) + F.col("_dlat"))
+            .withColumn("_cell_lon", F.floor(F.col("_band_lon") / cell) + F.col("_dlon"))
+            .drop("_dlat", "_dlon"))
 
 
-def near_candidates(pairs: DataFrame) -> DataFrame:
-    """Drops candidates that cannot be a point's nearest station.
+def near_candidates(points: DataFrame, stations: DataFrame, degrees: float,
+                    wrap_longitude: bool = False) -> DataFrame:
+    """Each point with the stations within the band that may be its nearest.
 
     The great-circle distance bounds the ellipsoidal one within a known
-    ratio, so a candidate whose lower bound exceeds the smallest upper bound
-    of its point is provably farther than another candidate.  The window
-    runs within the point partitions the candidates already have.
+    ratio, so a station whose lower bound exceeds the smallest upper bound
+    of the point is provably farther than another one.  That leaves one or two
+    stations for most points.
     """
-    rough = great_circle_distance("trip_latitude", "trip_longitude",
-                                  "station_latitude", "station_longitude")
-    by_point = Window.partitionBy(*POINT_KEY)
-    return (pairs.withColumn("_rough", rough)
-            .withColumn("_reach", F.min(F.col("_rough")).over(by_point)
-                        * (1 + SPHERE_RATIO_MARGIN))
-            .where(F.col("_rough") * (1 - SPHERE_RATIO_MARGIN) <= F.col("_reach"))
-            .drop("_rough", "_reach"))
+    cells = _stations_by_cell(stations, degrees, wrap_longitude).groupBy("_cell_lat", "_cell_lon").agg(
+        F.collect_list(F.struct(*STATION_COLUMNS, "_band_lon")).alias("_near"))
+    within = F.filter("_near", lambda s: (F.abs(s["station_latitude"] - F.col("trip_latitude")) <= degrees)
+                      & (F.abs(s["_band_lon"] - F.col("trip_longitude")) <= degrees))
+    rough = F.transform(within, lambda s: F.struct(great_circle_distance(
+        F.col("trip_latitude"), F.col("trip_longitude"), s["station_latitude"], s["station_longitude"]).alias("metres"),
+        s.alias("station")))
+    reach = F.array_min("_rough")["metres"] * (1 + SPHERE_RATIO_MARGIN)
+    return (_points_in_cells(points, degrees).join(cells, ["_cell_lat", "_cell_lon"])
+            .select(*points.columns, rough.alias("_rough"))
+            .withColumn("_reach", reach)
+            .withColumn("_found", F.explode(F.filter(
+                "_rough", lambda r: r["metres"] * (1 - SPHERE_RATIO_MARGIN) <= F.col("_reach"))))
+            .select(*points.columns, *[F.col(f"_found.station.{c}").alias(c) for c in STATION_COLUMNS]))
 
 
 def nearest_of_candidates(pairs: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -135,15 +154,12 @@ def nearest_of_candidates(pairs: DataFrame, extra: list[str] | None = None) -> D
                       *[F.col(f"_best.{c}").alias(c) for c in extra])
 
 
-def nearest_join(points: DataFrame, stations: DataFrame, degrees: float = DEFAULT_BAND,
-                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def nearest_join(points: DataFrame, stations: DataFrame, degrees: float = DEFAULT_BAND) -> DataFrame:
     """Nearest station within the band; a point with no candidate has no row.
 
     Only candidates that may be nearest get the exact geodesic distance.
     """
-    pairs = band_join(points, stations, degrees, broadcast_max_rows=broadcast_max_rows,
-                      distance=False)
-    pairs = with_distance(near_candidates(pairs), max_degrees=degrees)
+    pairs = with_distance(near_candidates(points, stations, degrees), max_degrees=degrees)
     return nearest_of_candidates(pairs).select(*NEAREST_COLUMNS)
 
 
@@ -153,8 +169,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def nearest_join_widening(points: DataFrame, stations: DataFrame,
-                          start: float = DEFAULT_BAND, factor: float = 2.0,
-                          broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                          start: float = DEFAULT_BAND, factor: float = 2.0) -> DataFrame:
     """Every point with coordinates gets a station, from the first band
     (``start``, ``start * factor``, ...) that holds one.  Adds ``band``."""
     remaining = points.where(F.col("trip_latitude").isNotNull()
@@ -163,7 +178,7 @@ def nearest_join_widening(points: DataFrame, stations: DataFrame,
     found_parts = []
     band = start
     while True:
-        found = nearest_join(remaining, stations, band, broadcast_max_rows)
+        found = nearest_join(remaining, stations, band)
         found = _checkpointed(found.withColumn("band", F.lit(float(band))))
         found_parts.append(found)
         remaining = _checkpointed(remaining.join(found.select(*POINT_KEY), POINT_KEY, "left_anti"))
@@ -189,8 +204,7 @@ def _unseen_bound(band: float):
 
 
 def nearest_join_global(points: DataFrame, stations: DataFrame,
-                        start: float = DEFAULT_BAND, factor: float = 2.0,
-                        broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                        start: float = DEFAULT_BAND, factor: float = 2.0) -> DataFrame:
     """The nearest station of every point with coordinates among all
     stations, with no band limit.
 
@@ -204,9 +218,7 @@ def nearest_join_global(points: DataFrame, stations: DataFrame,
     found_parts = []
     band = start
     while True:
-        pairs = band_join(remaining, stations, band, wrap_longitude=True,
-                          broadcast_max_rows=broadcast_max_rows, distance=False)
-        pairs = with_distance(near_candidates(pairs), max_degrees=band)
+        pairs = with_distance(near_candidates(remaining, stations, band, wrap_longitude=True), max_degrees=band)
         nearest = nearest_of_candidates(pairs)
         settled = _checkpointed(nearest.where(F.col("distance") <= _unseen_bound(band))
                                 .select(*NEAREST_COLUMNS))

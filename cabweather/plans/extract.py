@@ -20,7 +20,6 @@ from cabweather.operators.filters import (
     plausible,
     plausible_since,
 )
-from cabweather.operators.sizing import maybe_broadcast
 from cabweather.plans.common import (
     BOX_STATIONS_SQL,
     CLEAN_TRIPS_SQL,
@@ -131,11 +130,11 @@ def window_weather(ctx: RunContext) -> DataFrame:
 
     The yearly shards are the calendar years the window touches; the year
     filter and the date range both reach the Parquet scan.  Station ids are
-    few, so the semi join broadcasts them after a size check.
+    few, and the size of their table lets Spark broadcast them.
     """
     obs = ctx.observations().where(F.year("date").isin(ctx.window.years))
     obs = filter_weather_period(obs, ctx.window, WEATHER_EXTRACT_COLUMNS)
-    ids = maybe_broadcast(box_stations(ctx).select("id"))
+    ids = box_stations(ctx).select("id")
     return obs.join(ids, "id", "left_semi")
 
 

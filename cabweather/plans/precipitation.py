@@ -11,7 +11,7 @@ from cabweather.operators import spatial
 from cabweather.operators.asof import asof_join_sliced
 from cabweather.operators.filters import filter_complete_route, filter_element, filter_weather_period
 from cabweather.plans.common import RunContext
-from cabweather.plans.stations import nearest_lookup
+from cabweather.plans.stations import nearest_lookup, stored_lookup
 from cabweather.plans.trip_weather import attach_pickup_station, with_time_keys
 
 PICKUP_POINT = ["pickup_location", "pickup_latitude", "pickup_longitude"]
@@ -62,7 +62,7 @@ def trip_last_rain(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     """The last precipitation that each clean trip's station recorded before its start,
     however many days back, also before the window."""
     ctx = RunContext(spark, tables_dir, as_of)
-    trips = attach_pickup_station(with_time_keys(ctx.clean_trips()), nearest_lookup(ctx)).select(
+    trips = attach_pickup_station(with_time_keys(ctx.clean_trips()), stored_lookup(ctx)).select(
         "unique_key", "date", "time", "id")
     wet = filter_element(ctx.observations()).where("value > 0").select(
         "id", "date", observation_time("time").alias("time"), F.col("date").alias("rain_date"),

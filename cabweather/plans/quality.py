@@ -10,7 +10,6 @@ from cabweather.functions.dates import rolling_window_columns
 from cabweather.functions.scalars import month_key, observation_time
 from cabweather.functions.dates import DEFAULT_AS_OF
 from cabweather.operators.filters import filter_weather_period
-from cabweather.operators.sizing import maybe_broadcast
 from cabweather.plans.common import BOX_STATIONS_SQL, READING_TIME_SQL, RunContext
 from cabweather.schemas import OBSERVATION_COLUMNS, TRIP_COLUMNS
 
@@ -87,7 +86,7 @@ def station_element_coverage(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     weather match for a given element."""
     ctx = RunContext(spark, tables_dir, as_of)
     obs = filter_weather_period(ctx.observations(), ctx.window, ["id", "date", "element"])
-    obs = obs.join(maybe_broadcast(ctx.box_stations().select("id")), "id", "left_semi")
+    obs = obs.join(ctx.box_stations().select("id"), "id", "left_semi")
     window_days = (ctx.window.end - ctx.window.start).days + 1
     return (obs.groupBy("id", "element")
             .agg(F.count_distinct("date").alias("days"), F.count(F.lit(1)).alias("readings"),

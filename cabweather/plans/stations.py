@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from cabweather.functions.dates import DEFAULT_AS_OF
 from cabweather.operators import endpoints, spatial
 from cabweather.operators.filters import filter_element, filter_weather_period
-from cabweather.operators.sizing import maybe_broadcast
 from cabweather.plans.common import CLEAN_TRIPS_SQL, RunContext
 from cabweather.schemas import NEAREST_SCHEMA
 from cabweather.sources.csv_io import read_csv, write_csv
-from cabweather.sources.storage import run_folder
+from cabweather.sources.storage import run_folder, stored_once
 
 
 def trip_points(ctx: RunContext) -> DataFrame:
@@ -32,6 +31,11 @@ def nearest_lookup(ctx: RunContext, degrees: float = spatial.DEFAULT_BAND) -> Da
     return spatial.nearest_join(trip_points(ctx), box_station_side(ctx), degrees)
 
 
+def stored_lookup(ctx: RunContext) -> DataFrame:
+    """The lookup from endpoint to station, stored for the joins that use it."""
+    return stored_once(nearest_lookup(ctx), "station-lookup")
+
+
 def trip_locations(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct known endpoints of the window's clean trips."""
     return endpoints.distinct_locations(RunContext(spark, tables_dir, as_of).clean_trips())
@@ -103,13 +107,12 @@ def station_assignment_summary(spark: SparkSession, tables_dir: str,
     """Per assigned station: its points, the clean pickups at those points
     and how far the points are."""
     ctx = RunContext(spark, tables_dir, as_of)
-    lookup = nearest_lookup(ctx).checkpoint()
+    lookup = stored_lookup(ctx)
     per_station = lookup.groupBy("id").agg(
         F.count(F.lit(1)).alias("points"), F.max("distance").alias("max_distance"),
         F.avg("distance").alias("mean_distance"))
     pickups = (ctx.clean_trips()
-               .join(maybe_broadcast(lookup.select("trip_location", "trip_latitude",
-                                                   "trip_longitude", "id")),
+               .join(lookup.select("trip_location", "trip_latitude", "trip_longitude", "id"),
                      (F.col("pickup_location") == F.col("trip_location"))
                      & (F.col("pickup_latitude") == F.col("trip_latitude"))
                      & (F.col("pickup_longitude") == F.col("trip_longitude")))
@@ -123,8 +126,8 @@ def trips_with_pickup_station(spark: SparkSession, tables_dir: str,
                               as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each clean trip with the lookup's station of its pickup location text."""
     ctx = RunContext(spark, tables_dir, as_of)
-    lookup = spatial.station_per_location(nearest_lookup(ctx).checkpoint())
-    lookup = maybe_broadcast(lookup.select("trip_location", "name", "id"))
+    lookup = stored_once(spatial.station_per_location(nearest_lookup(ctx)).select(
+        "trip_location", "name", "id"), "location-stations")
     trips = ctx.clean_trips().select("unique_key", "pickup_location")
     return (trips.join(lookup, F.col("pickup_location") == F.col("trip_location"), "left")
             .select("unique_key", "pickup_location", "trip_location", "name", "id"))
@@ -133,9 +136,8 @@ def trips_with_pickup_station(spark: SparkSession, tables_dir: str,
 def dropoff_station_lookup(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each clean trip with the nearest box station of its drop-off point."""
     ctx = RunContext(spark, tables_dir, as_of)
-    lookup = maybe_broadcast(nearest_lookup(ctx).checkpoint()
-                             .select("trip_location", "trip_latitude", "trip_longitude",
-                                     "id", "name", "distance"))
+    lookup = stored_lookup(ctx).select("trip_location", "trip_latitude", "trip_longitude",
+                                       "id", "name", "distance")
     trips = ctx.clean_trips().select("unique_key", "dropoff_location", "dropoff_latitude",
                                      "dropoff_longitude")
     cond = ((F.col("dropoff_location") == F.col("trip_location"))

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabweather.operators.sizing import maybe_broadcast
 from cabweather.schemas import EXTRACT_FIELDS
+from cabweather.sources.storage import stored_once
 
 # One CSV field: runs of characters other than comma and quote, and quoted
 # sections whose backslash escapes hide quotes and commas.
@@ -80,13 +80,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line with its typed trip values, ``_reason``
     (null for a good line) and the original text.
 
-    The per-file header table holds one row per file, so it is broadcast
-    after a size check and the lines are never shuffled.
+    The headers, one row per file, are stored first.  Their size then lets Spark
+    broadcast them, so the lines are not shuffled.
     """
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     # The header scan reads only first lines: Parquet statistics on line_no
-    # skip every other row group, so the size check and the join stay cheap.
-    joined = data.join(maybe_broadcast(headers(lines)), "file_name", "left")
+    # skip every other row group.
+    joined = data.join(stored_once(headers(lines), "export-headers"), "file_name", "left")
     fields = F.transform(split_fields(F.col("line")), field_value)
     joined = joined.select("*", fields.alias("_values"))
     count_ok = (F.size("_values") == F.coalesce(F.col("_width"), F.lit(-1))).alias("_count_ok")

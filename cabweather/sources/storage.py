@@ -50,6 +50,17 @@ def run_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> st
     return os.path.join(checkpoint_root(spark), "cabweather", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under ``spark.checkpoint.dir`` and read back.
+
+    Later uses do not compute it again, its files outlive any executor, and their size
+    tells Spark whether a join may broadcast it.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at ``path``, on any file system that Spark reads."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

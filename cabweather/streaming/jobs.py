@@ -28,7 +28,6 @@ from cabweather.operators.filters import (
     filter_weather_period,
     plausible,
 )
-from cabweather.operators.sizing import maybe_broadcast
 from cabweather.plans.trip_weather import (
     combined_from_tables,
     readings_lookup,
@@ -233,7 +232,7 @@ def stream_weather_monthly(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     month-partitioned weather table."""
     table, checkpoint = _folders(spark, "stream-weather-monthly", out_dir)
     ctx = RunContext(spark, tables_dir, as_of)
-    ids = maybe_broadcast(filter_bbox(ctx.tables.stations(), STATION_BOX).select("id"))
+    ids = filter_bbox(ctx.tables.stations(), STATION_BOX).select("id")
     obs = observation_stream(spark, tables_dir)
     obs = filter_weather_period(obs, ctx.window, WEATHER_EXTRACT_COLUMNS)
     stream = obs.join(ids, "id", "left_semi").withColumn("ym", month_key("date"))

@@ -63,7 +63,7 @@ def test_geodesic_null_and_sphere_bound(spark):
                                 (-60.0, 10.0, 70.0, 140.0)],
                                "p double, q double, r double, s double")
     out = with_geodesic_distance(df, "p", "q", "r", "s").withColumn(
-        "rough", great_circle_distance("p", "q", "r", "s")).collect()
+        "rough", great_circle_distance(*map(F.col, "pqrs"))).collect()
     assert out[0]["distance"] is None
     for row in out[1:]:
         assert abs(row["rough"] / row["distance"] - 1) < 0.01
