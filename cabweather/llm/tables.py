@@ -15,14 +15,14 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, options: dict | None = None) -> DataFrame:
     """``df`` written once under ``spark.checkpoint.dir`` and read back.
 
     The files outlive any executor, later uses do not compute ``df`` again,
     and their size tells Spark whether a join may broadcast them.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path, compression="zstd")
+    df.write.options(**options or {}).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -35,7 +35,10 @@ from cabweather.llm.tables import corpus_table, stored
 
 BLOCK_BYTES = 1 << 23
 BATCH_WORDS = 20_000      # encoded at once; their tokens take a hundred times the room of their text
+BATCH_CHARS = 1 << 18     # likewise, where a "word" is a whole text
 CACHED_WORDS = 100_000
+CACHED_CHARS = 48         # longer words hardly come again, and whole texts would fill the memory
+BLOCK_GROUP = 4           # blocks that a file writer or reader holds at once
 B_IDS = 1 << 16           # a pair of ids is one number: a * B_IDS + b
 # A space beside other white space, where a token may reach across it.
 JOINED_SPACES = r" [\s\x0B\x{85}\p{Z}]|[\s\x0B\x{85}\p{Z}] |^ | $"
@@ -75,11 +78,11 @@ class Tokenizers:
         back its bytes has no groups."""
         new = [w for w in words if w not in self.known]
         here = {}
-        for at in range(0, len(new), BATCH_WORDS):
-            part = new[at:at + BATCH_WORDS]
+        for part in batches_of(new):
             here.update(zip(part, self._align(part), strict=True))
         found = [here[w] if w in here else self.known[w] for w in words]
-        for word in new[:max(0, CACHED_WORDS - len(self.known))]:
+        short = [w for w in new if len(w) <= CACHED_CHARS]
+        for word in short[:max(0, CACHED_WORDS - len(self.known))]:
             self.known[word] = here[word]
         return found
 
@@ -114,6 +117,19 @@ class Tokenizers:
         return found
 
 
+def batches_of(words: list[str]) -> Iterator[list[str]]:
+    """The words in order, in parts that are bounded in number and in characters; a
+    longer one is a part of its own."""
+    first = chars = 0
+    for k, word in enumerate(words):
+        if k > first and (k - first == BATCH_WORDS or chars + len(word) > BATCH_CHARS):
+            yield words[first:k]
+            first, chars = k, 0
+        chars += len(word)
+    if words:
+        yield words[first:]
+
+
 @cache
 def _tokenizers(byte_level_file: str, piece_file: str) -> Tokenizers:
     return Tokenizers(byte_level_file, piece_file)
@@ -235,7 +251,9 @@ def aligned_documents(docs: DataFrame, byte_level_file: str, piece_file: str) ->
         # The worker stays for later tasks; it should not keep this one's memory.
         pa.default_memory_pool().release_unused()
 
-    table = stored(docs.select("doc_id", "text").mapInArrow(blocks, BLOCKS), "aligned-blocks")
+    # A row is megabytes long, and Parquet looks at the size of a row group only every hundred rows.
+    table = stored(docs.select("doc_id", "text").mapInArrow(blocks, BLOCKS), "aligned-blocks",
+                   {"parquet.block.row.count.limit": BLOCK_GROUP})
     pairs = table.select("block", F.inline(F.arrays_zip("pairs", "times")))
     counts = stored(pairs.groupBy("pairs").agg(F.sum("times").alias("n")), "pair-counts")
     b_id = F.col("pairs") % B_IDS

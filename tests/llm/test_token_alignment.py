@@ -71,3 +71,16 @@ def test_documents_equal_plain_alignment(spark, data_root):
     docs = corpus_table(spark, os.path.join(data_root, "sf0.001"), "documents").select("doc_id", "text").collect()
     got = aligned(spark.createDataFrame(docs, "doc_id long, text string").repartition(4))
     assert [got[r.doc_id] for r in docs] == plain_alignment([r.text for r in docs])
+
+
+def test_whole_texts_are_encoded_in_small_parts_and_not_kept():
+    folder = os.environ["TOKENIZER_DIR"]
+    both = token_alignment.Tokenizers(
+        os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    encoded, align = [], both._align
+    both._align = lambda words: encoded.append(sum(map(len, words))) or align(words)
+    texts = [f"made up  text {k} " * 1000 for k in range(40)]
+    found = both.aligned([*texts, "word"])
+    assert max(encoded) <= token_alignment.BATCH_CHARS
+    assert found == [align([w])[0] for w in [*texts, "word"]]
+    assert list(both.known) == ["word"]
