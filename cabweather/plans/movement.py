@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabweather.functions.scalars import id_digest
 from cabweather.operators.spatial import with_distance
 from cabweather.operators.successors import with_next
 from cabweather.plans.common import RunContext
@@ -27,7 +28,9 @@ def empty_moves(trips: DataFrame, longest_minutes: float = LONGEST_IDLE_MINUTES)
     Repeated and re-priced copies of a trip count once.  A move starts at a known end
     and is over, with the next pickup, less than ``longest_minutes`` later.
     """
-    versions = trips.where(F.col("taxi_id").isNotNull()).select(*TRIP_VERSION).distinct()
+    # The cab is in no result, so its digest is enough to tell cabs apart.
+    versions = trips.where(F.col("taxi_id").isNotNull()).select(
+        id_digest("taxi_id").alias("taxi_id"), *TRIP_VERSION[1:]).distinct()
     linked = with_next(versions, "taxi_id", "trip_start_timestamp", TRIP_VERSION[2:],
                        ["trip_start_timestamp", "pickup_community_area", "pickup_latitude", "pickup_longitude"])
     legs = linked.select(

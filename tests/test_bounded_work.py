@@ -33,3 +33,11 @@ def test_partitions_are_written_without_moving_rows(spark, tmp_path):
     assert [len(files_in(os.path.join(path, f"ym={k}"))) for k in (0, 1)] == [2, 2]
     assert spark.read.parquet(path).count() == 40
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_cabs_are_grouped_by_short_keys(spark):
+    trips = made_up_trips(spark)
+    waiting = movement.waiting_cabs(trips.withColumn("taxi_id", movement.id_digest("taxi_id")))
+    assert dict(waiting.dtypes)["taxi_id"] == "binary"
+    assert "md5" in movement.empty_moves(trips)._jdf.queryExecution().optimizedPlan().toString()
+    assert any("(taxi#" in line for line in exchanges(shifts_of(trips)))
