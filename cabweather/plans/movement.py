@@ -95,7 +95,8 @@ def area_waiting_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cabs waiting at each full hour beside the pickups of that hour, per community area."""
     trips = RunContext(spark, tables_dir).trips()
     place = ["community_area", "hour_start"]
-    waiting = waiting_cabs(trips).groupBy(*place).agg(F.count(F.lit(1)).alias("waiting_cabs"))
+    cabs = trips.withColumn("taxi_id", id_digest("taxi_id"))
+    waiting = waiting_cabs(cabs).groupBy(*place).agg(F.count(F.lit(1)).alias("waiting_cabs"))
     pickups = trips.select(F.col("pickup_community_area").alias("community_area"),
                            full_hour("trip_start_timestamp").alias("hour_start"), "unique_key").distinct().groupBy(
         *place).agg(F.count("unique_key").alias("pickups"))
