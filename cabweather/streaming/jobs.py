@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabweather.functions.dates import DEFAULT_AS_OF, month_window
-from cabweather.functions.scalars import money, month_key
+from cabweather.functions.scalars import double_columns, money, month_key, row_fingerprint
 from cabweather.operators import endpoints, spatial
 from cabweather.operators.aggregates import ROUTE, money_sum
 from cabweather.operators.filters import (
@@ -128,31 +128,12 @@ def _folders(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str,
     return os.path.join(folder, "table"), os.path.join(folder, "_checkpoint")
 
 
-FULL_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+def distinct_rows(stream: DataFrame, cols: list[str], kept: list[str] | None = None) -> DataFrame:
+    """Each distinct row of a stream once, however late its copy arrives.
 
-
-def row_fingerprint(cols: list[str], doubles: frozenset[str] = frozenset()) -> F.Column:
-    """A 256-bit digest of a whole row, nulls told apart from empty text.
-
-    Streaming de-duplication keeps one state entry per distinct row; keying
-    it by this 32-byte digest instead of the row keeps the state a small
-    fraction of the data.  Two distinct rows share a digest with
-    probability far below 2^-100 even for 10^12 rows.  Negative zero in
-    the ``doubles`` columns is written as zero, as grouping treats them.
+    Rows are compared in ``cols``; only ``kept`` are passed on, if given.
     """
-    fields = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) if c in doubles
-              else F.col(c) for c in cols]
-    # The default formats stop at milliseconds.
-    text = F.to_json(F.struct(*fields), {"timestampFormat": FULL_TIMESTAMP,
-                                         "timestampNTZFormat": FULL_TIMESTAMP})
-    return F.unhex(F.sha2(text, 256))
-
-
-def distinct_rows(stream: DataFrame, cols: list[str]) -> DataFrame:
-    """Each distinct row of a stream once, however late its copy arrives."""
-    doubles = frozenset(f.name for f in stream.schema.fields
-                        if f.name in cols and f.dataType.typeName() in ("double", "float"))
-    return (stream.select(*cols).withColumn("_row", row_fingerprint(cols, doubles))
+    return (stream.select(*kept or cols, row_fingerprint(cols, double_columns(stream)).alias("_row"))
             .dropDuplicates(["_row"]).drop("_row"))
 
 
@@ -215,13 +196,13 @@ def stream_taxi_shifts(spark: SparkSession, tables_dir: str, gap_seconds: int =
                        out_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Shifts of each taxi from the de-duplicated arriving trips.
 
-    The stream stores every distinct trip row of a known taxi once; shifts
-    are then cut from the stored rows, so a late trip that bridges two
-    shifts merges them correctly.
+    The stream stores the taxi, start and total of every distinct trip row of a
+    known taxi once; shifts are then cut from the stored rows, so a late trip that
+    bridges two shifts merges them correctly.
     """
     table, checkpoint = _folders(spark, "stream-taxi-trips", out_dir)
     stream = distinct_rows(trip_stream(spark, tables_dir).where(F.col("taxi_id").isNotNull()),
-                           TRIP_COLUMNS)
+                           TRIP_COLUMNS, ["taxi_id", "trip_start_timestamp", "trip_total"])
     append_to_table(stream, table, checkpoint, every=every)
     return shifts_of(spark.read.parquet(table), gap_seconds)
 

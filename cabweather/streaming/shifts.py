@@ -12,18 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabweather.functions.scalars import id_digest
 from cabweather.operators.aggregates import money_sum
 
 
 def shifts_of(trips: DataFrame, gap_seconds: int = 7200) -> DataFrame:
     """One row per shift: ``taxi_id, shift_start, shift_end, trips, income``.
 
-    The trips shuffle once, by taxi and hour; everything else moves one
-    summary row per taxi-hour.
+    Taxis are told apart by a short digest of their id until the shifts are cut, as
+    the id is longer than the rest of what a trip needs here.
     """
     ts = F.col("trip_start_timestamp")
     rows = (trips.where(F.col("taxi_id").isNotNull() & ts.isNotNull())
-            .select("taxi_id", ts.alias("ts"), "trip_total"))
+            .select(id_digest("taxi_id").alias("taxi"), ts.alias("ts"), "trip_total"))
     # Wall-clock seconds since 1970, computed without any time zone, so a
     # daylight-saving change in the session zone never shifts a gap.
     ts_col = F.col("ts")
@@ -34,7 +35,7 @@ def shifts_of(trips: DataFrame, gap_seconds: int = 7200) -> DataFrame:
     # Inside each taxi-hour: starts that follow a gap within the hour, and the
     # latest such start at or before each trip.  The range frame takes in
     # trips with the same start, so equal starts always share a shift.
-    in_chunk = Window.partitionBy("taxi_id", "chunk").orderBy("secs")
+    in_chunk = Window.partitionBy("taxi", "chunk").orderBy("secs")
     prev = F.lag("secs").over(in_chunk)
     rows = rows.withColumn(
         "inner_start", F.when(prev.isNotNull() & (F.col("secs") - prev >= gap_seconds),
@@ -44,10 +45,10 @@ def shifts_of(trips: DataFrame, gap_seconds: int = 7200) -> DataFrame:
         .over(in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
 
     # Per taxi-hour summary, carried across hours in time order.
-    summary = rows.groupBy("taxi_id", "chunk").agg(
+    summary = rows.groupBy("taxi", "chunk").agg(
         F.min("secs").alias("first_secs"), F.max("secs").alias("last_secs"),
         F.max("inner_start").alias("inner_last"))
-    by_taxi = Window.partitionBy("taxi_id").orderBy("chunk")
+    by_taxi = Window.partitionBy("taxi").orderBy("chunk")
     before = F.lag("last_secs").over(by_taxi)
     summary = summary.withColumn(
         "first_start", F.when(before.isNull() | (F.col("first_secs") - before >= gap_seconds),
@@ -57,10 +58,12 @@ def shifts_of(trips: DataFrame, gap_seconds: int = 7200) -> DataFrame:
         "carry", F.last("last_start", ignorenulls=True)
         .over(by_taxi.rowsBetween(Window.unboundedPreceding, -1)))
 
-    rows = rows.join(summary.select("taxi_id", "chunk", "first_start", "carry"),
-                     ["taxi_id", "chunk"])
+    rows = rows.join(summary.select("taxi", "chunk", "first_start", "carry"),
+                     ["taxi", "chunk"])
     rows = rows.withColumn("shift_secs", F.coalesce("start_here", "first_start", "carry"))
-    shifts = rows.groupBy("taxi_id", "shift_secs").agg(
+    shifts = rows.groupBy("taxi", "shift_secs").agg(
         F.min("ts").alias("shift_start"), F.max("ts").alias("shift_end"),
         F.count(F.lit(1)).alias("trips"), money_sum().alias("income"))
-    return shifts.select("taxi_id", "shift_start", "shift_end", "trips", "income")
+    names = trips.select("taxi_id").where("taxi_id is not null").distinct().select(
+        "taxi_id", id_digest("taxi_id").alias("taxi"))
+    return shifts.join(names, "taxi").select("taxi_id", "shift_start", "shift_end", "trips", "income")
