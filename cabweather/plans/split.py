@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabweather.functions.dates import DEFAULT_AS_OF
-from cabweather.functions.scalars import month_key
+from cabweather.functions.scalars import double_columns, month_key, row_fingerprint
 from cabweather.plans.common import (
     BOX_STATIONS_SQL,
     CLEAN_TRIPS_SQL,
@@ -107,8 +107,9 @@ def stored_changes(before: DataFrame, after: DataFrame, key: str = "ym") -> Data
 
     Copies count: three equal rows before and one after are two removed.
     """
-    signed = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
-    rows = signed.groupBy(*before.columns).agg(
+    row = row_fingerprint(before.columns, double_columns(before)).alias("_row")
+    signed = before.select(key, row, F.lit(-1).alias("_n")).union(after.select(key, row, F.lit(1).alias("_n")))
+    rows = signed.groupBy(key, "_row").agg(
         F.count_if(F.col("_n") < 0).alias("before"), F.count_if(F.col("_n") > 0).alias("after"))
     change = F.col("after") - F.col("before")
     total = lambda column, name: F.sum(column).cast("long").alias(name)

@@ -41,3 +41,14 @@ def test_cabs_are_grouped_by_short_keys(spark):
     assert dict(waiting.dtypes)["taxi_id"] == "binary"
     assert "md5" in movement.empty_moves(trips)._jdf.queryExecution().optimizedPlan().toString()
     assert any("(taxi#" in line for line in exchanges(shifts_of(trips)))
+
+
+def test_changes_compare_digests_and_count_copies(spark):
+    day = dt.datetime(2023, 1, 1)
+    schema = "a string, x double, at timestamp_ntz, ym string"
+    before = spark.createDataFrame([("p", 0.0, day, "m")] * 3 + [(None, 1.0, day, "m")], schema)
+    after = spark.createDataFrame([("p", -0.0, day, "m"), ("", 1.0, day, "m")], schema)
+    changes = split.stored_changes(before, after)
+    assert [tuple(r) for r in changes.collect()] == [("m", 4, 2, 1, 3)]
+    assert all("_row#" in line or "(ym#" in line for line in exchanges(changes))
+    assert not any(" x#" in line for line in exchanges(changes))
