@@ -35,6 +35,15 @@ def test_partitions_are_written_without_moving_rows(spark, tmp_path):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
 
 
+def test_csv_files_have_bounded_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    many, one = str(tmp_path / "many"), str(tmp_path / "one")
+    csv_io.write_csv(spark.range(0, 25, 1, 1), many)
+    csv_io.write_csv(spark.range(0, 25, 1, 1), one, single_file=True)
+    assert (len(files_in(many)), len(files_in(one))) == (3, 1)
+    assert sorted(int(r.id) for r in csv_io.read_csv(spark, many).collect()) == list(range(25))
+
+
 def test_cabs_are_grouped_by_short_keys(spark):
     trips = made_up_trips(spark)
     waiting = movement.waiting_cabs(trips.withColumn("taxi_id", movement.id_digest("taxi_id")))
