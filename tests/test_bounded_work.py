@@ -44,6 +44,11 @@ def test_csv_files_have_bounded_rows(spark, tmp_path, monkeypatch):
     assert sorted(int(r.id) for r in csv_io.read_csv(spark, many).collect()) == list(range(25))
 
 
+def test_training_rows_are_dealt_over_tasks(spark):
+    parts = models.in_small_parts(spark.range(0, 25, 1, 1), 10)
+    assert parts.rdd.getNumPartitions() == 3 and parts.count() == 25
+
+
 def test_cabs_are_grouped_by_short_keys(spark):
     trips = made_up_trips(spark)
     waiting = movement.waiting_cabs(trips.withColumn("taxi_id", movement.id_digest("taxi_id")))
