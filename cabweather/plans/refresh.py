@@ -35,7 +35,7 @@ from cabweather.schemas import (
     WEATHER_EXTRACT_COLUMNS,
 )
 from cabweather.sources.csv_io import read_csv, write_csv
-from cabweather.sources.storage import is_complete, run_folder
+from cabweather.sources.storage import is_complete, read_lookup, run_folder
 
 
 def _trips(ctx: RunContext, paths: dict[str, str]) -> None:
@@ -70,7 +70,7 @@ def _nearest_station(ctx: RunContext, paths: dict[str, str]) -> None:
 
 def _combined(ctx: RunContext, paths: dict[str, str]) -> None:
     trips = split.read_trips_by_month(ctx.spark, paths["trips_by_month"])
-    lookup = ctx.spark.read.schema(NEAREST_SCHEMA).parquet(paths["nearest_station"])
+    lookup = read_lookup(ctx.spark, paths["nearest_station"], NEAREST_SCHEMA)
     weather = split.read_weather_by_month(ctx.spark, paths["weather_by_month"])
     readings = (weather.where(F.col("element") == "PRCP")
                 .withColumn("reading_time", observation_time("time")))

@@ -49,6 +49,16 @@ def test_training_rows_are_dealt_over_tasks(spark):
     assert parts.rdd.getNumPartitions() == 3 and parts.count() == 25
 
 
+def test_small_stored_lookup_is_broadcast_whatever_the_limit(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.range(10).join(stored_once(spark.range(5), "made-up-lookup"), "id", "left")
+        assert not exchanges(joined) and joined.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_cabs_are_grouped_by_short_keys(spark):
     trips = made_up_trips(spark)
     waiting = movement.waiting_cabs(trips.withColumn("taxi_id", movement.id_digest("taxi_id")))
