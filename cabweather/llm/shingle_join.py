@@ -63,41 +63,48 @@ class TokenGroupMatrix:
         return np.concatenate([self.members[self.firsts[g]:self.firsts[g + 1]] for g in opened] or [self.members[:0]])
 
 
-def spanning_links(sets: list[np.ndarray], visiting: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect whatever the links between ``sets`` connect.
+def linked_sets(sets: list[np.ndarray], visiting: np.ndarray, percent: int) -> np.ndarray:
+    """A number for each set, equal for those that links connect, directly or through others.
 
     If some sets are ``visiting``, only their links to the others are sought.
     """
     members = np.flatnonzero(~visiting)
     queries = np.flatnonzero(visiting) if visiting.any() else members
+    component = np.arange(len(sets))
     if not len(members):
-        return []
+        return component
     matrix = TokenGroupMatrix(sets, members)
-    sizes, component, links = matrix.sizes, np.arange(len(sets)), []
+    sizes = matrix.sizes
     present = np.zeros(len(matrix.rows), bool)
     for i in queries.tolist():
         others = matrix.qualifying(i, percent)
         others = others[(component[others] != component[i])
                         & (100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i]))]
+        if not len(others):
+            continue
         present[matrix.codes[i]] = True
-        for j in others.tolist():
-            if component[j] != component[i]:
-                common = int(np.count_nonzero(present[matrix.codes[j]]))
-                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                    links.append((i, j))
-                    component[component == component[j]] = component[i]
+        ends = np.cumsum(sizes[others])
+        common = np.add.reduceat(present[np.concatenate([matrix.codes[j] for j in others.tolist()])],
+                                 ends - sizes[others], dtype=np.int64)
+        found = others[100 * common >= percent * (sizes[i] + sizes[others] - common)]
+        component[np.isin(component, component[found])] = component[i]
         present[matrix.codes[i]] = False
-    return links
+    return component
 
 
 def _block_links(docs: DataFrame, placed: DataFrame, percent: int, n_words: int) -> DataFrame:
-    """Links found in every block of ``placed`` (cluster, block, node, visiting)."""
+    """Links found in every block of ``placed`` (cluster, block, node, visiting).
+
+    They lead from each document to the smallest one that it is connected with there.
+    """
     def join(table: pa.Table) -> pa.Table:
         sets = [s for _, data, offsets in text_chunks(table["text"]) for s in shingle_sets(data, offsets, n_words)]
         ids = table["doc_id"].to_numpy()
-        links = spanning_links(sets, table["visiting"].to_numpy(), percent)
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": ids[a], "b": ids[b]})
+        component = linked_sets(sets, table["visiting"].to_numpy(), percent)
+        least = np.full(len(ids), ids.max())
+        np.minimum.at(least, component, ids)
+        low = least[component]
+        return pa.table({"a": ids[ids > low], "b": low[ids > low]})
 
     texts = docs.join(placed, F.col("doc_id") == F.col("node")).drop("node")
     return stored(texts.groupBy("cluster", "block").applyInArrow(join, "a long, b long"), "block-links")

@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 from cabweather.llm import contamination, near_duplicates, repeats, shingle_join
+from cabweather.llm.graph import components
 from tests.llm.conftest import DOCS, PLAIN
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -66,6 +67,19 @@ def test_joined_documents_equal_brute_force(spark, odd_docs, monkeypatch):
         assert all(got[i].n_shingles == len(shingles(t, 4)) for i, t in enumerate(texts))
 
 
+def test_components_take_few_jobs(spark):
+    chain = [(k, k + 1) for k in range(40)]
+    stars = [(900, k) for k in range(100, 300)] + [(300, k) for k in range(301, 500)]
+    edges = spark.createDataFrame([*chain, *stars, (950, 900), (7, 7), (8, 7), (999, 999)], "a long, b long")
+    spark.sparkContext.setJobGroup("components", "components of a small graph")
+    found = {r.node: r.component for r in components(edges).collect()}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("components")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys([*range(100, 300), 900, 950], 100),
+                     **dict.fromkeys(range(300, 500), 300)}
+    assert len(jobs) <= 60, len(jobs)
+
+
 def brute_removed(texts, length):
     seen, kept = set(), []
     for text in texts:
