@@ -48,7 +48,7 @@ from cabweather.schemas import (
     TRIP_SCHEMA,
     WEATHER_EXTRACT_COLUMNS,
 )
-from cabweather.sources.storage import run_folder
+from cabweather.sources.storage import run_folder, stored_once
 from cabweather.sources.tables import table_path
 from cabweather.streaming.shifts import shifts_of
 
@@ -238,7 +238,7 @@ def stream_trip_weather(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
 
     def enrich_batch(batch: DataFrame, batch_id: int) -> None:
         points = spatial.as_points(endpoints.distinct_locations(batch))
-        lookup = spatial.nearest_join(points, stations).checkpoint()
+        lookup = stored_once(spatial.nearest_join(points, stations), "station-lookup")
         out = combined_from_tables(batch, lookup, prepared=prepared)
         out.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
 

@@ -5,9 +5,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from cabweather.plans import models, movement, split
+from cabweather.operators import spatial
+from cabweather.plans import models, movement, split, stations, trip_weather
+from cabweather.plans.common import RunContext
 from cabweather.schemas import TRIP_SCHEMA
-from cabweather.sources import csv_io
+from cabweather.sources import csv_io, storage
 from cabweather.sources.storage import stored_once, write_partitioned
 from cabweather.streaming.shifts import shifts_of
 
@@ -76,3 +78,24 @@ def test_changes_compare_digests_and_count_copies(spark):
     assert [tuple(r) for r in changes.collect()] == [("m", 4, 2, 1, 3)]
     assert all("_row#" in line or "(ym#" in line for line in exchanges(changes))
     assert not any(" x#" in line for line in exchanges(changes))
+
+
+def test_large_station_lookup_moves_few_trips(spark, sf001, monkeypatch):
+    ctx, looked_up = RunContext(spark, sf001), trip_weather._looked_up
+    trips = ctx.clean_trips()
+    expected = trip_weather.attach_pickup_station(trips, stations.stored_lookup(ctx))
+    monkeypatch.setattr(storage, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(spatial, "SMALL_CELL", 0.005)           # so that some cells have several stations
+    lookup = stations.stored_lookup(ctx)
+    assert not storage.is_small(lookup)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = trip_weather.attach_pickup_station(trips, lookup)
+        assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+        moved = []
+        monkeypatch.setattr(trip_weather, "_looked_up", lambda rows, side: moved.append(rows) or looked_up(rows, side))
+        trip_weather.attach_pickup_station(trips, lookup)
+        assert 0 < moved[0].count() < trips.count() / 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
