@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabweather.functions.dates import DEFAULT_AS_OF, month_window
 from cabweather.functions.scalars import double_columns, money, month_key, row_fingerprint
@@ -128,7 +129,7 @@ def _folders(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str,
     return os.path.join(folder, "table"), os.path.join(folder, "_checkpoint")
 
 
-def distinct_rows(stream: DataFrame, cols: list[str], kept: list[str] | None = None) -> DataFrame:
+def distinct_rows(stream: DataFrame, cols: list[str], kept: list[str] | list[Column] | None = None) -> DataFrame:
     """Each distinct row of a stream once, however late its copy arrives.
 
     Rows are compared in ``cols``; only ``kept`` are passed on, if given.
@@ -137,6 +138,32 @@ def distinct_rows(stream: DataFrame, cols: list[str], kept: list[str] | None = N
             .dropDuplicates(["_row"]).drop("_row"))
 
 
+def row_place() -> list[Column]:
+    """The Parquet file of a row, and its number there from 1."""
+    return [F.col("_metadata.file_path").alias("_file"), (F.col("_metadata.row_index") + 1).alias("_number")]
+
+
+def rows_at(places: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows of Parquet files at ``places`` (``row_place``), read where they are.
+
+    The places are kept as one bit a row, so they can be sent to every task.
+    """
+    spark, bucket = places.sparkSession, F.bitmap_bucket_number("_number").alias("_bucket")
+    marks = stored_once(places.groupBy("_file", bucket).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_number")).alias("_bits")), "row-places")
+    # Paths are given in URL form, where a plus stands for itself.
+    path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    files = [row.path for row in marks.select(path.alias("path")).distinct().collect()]
+    if not files:
+        return spark.createDataFrame([], schema)
+    bit = F.bitmap_bit_position("_number")
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    rows = spark.read.schema(schema).parquet(*files).select("*", *row_place())
+    return (rows.select("*", bucket).join(marks, ["_file", "_bucket"])
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+            .select(*schema.fieldNames()))
+
+
 def clean_trip_stream(trips: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Arriving trips cleaned into the window extract; late rows kept."""
     return clean_trips(trips, month_window(as_of)).select(*EXTRACT_COLUMNS)
@@ -157,12 +184,18 @@ def stream_dedupe_trip_rows(spark: SparkSession, tables_dir: str,
 
     The de-duplication state keeps a 32-byte digest of every row seen; with
     the RocksDB state store it lives on local disk and in the checkpoint,
-    not in memory.
+    not in memory.  Only digests and the places of rows in their files are moved; each
+    batch then copies the rows at the kept places to a folder of its own, which a
+    replay after a restart replaces.
     """
     table, checkpoint = _folders(spark, "stream-dedupe", out_dir)
-    stream = distinct_rows(trip_stream(spark, tables_dir), TRIP_COLUMNS)
-    append_to_table(stream, table, checkpoint, every=every)
-    return spark.read.parquet(table).select(*TRIP_COLUMNS)
+    places = distinct_rows(trip_stream(spark, tables_dir), TRIP_COLUMNS, row_place())
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        rows_at(batch, TRIP_SCHEMA).write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
+
+    _run(places.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store_batch), every)
+    return spark.read.schema(TRIP_SCHEMA).parquet(table).select(*TRIP_COLUMNS)
 
 
 def stream_route_counts(spark: SparkSession, tables_dir: str,

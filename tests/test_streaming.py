@@ -47,6 +47,22 @@ def test_dedupe_stream_keeps_each_row_once(spark, arriving, scratch):
     assert result.exceptAll(batch).count() == 0 and batch.exceptAll(result).count() == 0
 
 
+def test_rows_are_copied_from_their_places(spark, scratch):
+    path = os.path.join(scratch, "a b+c%20d")
+    rows = spark.range(0, 70_000, 1, 2).selectExpr("id", "repeat('made up ', 3) AS text")
+    rows.write.parquet(path)
+    stored = spark.read.parquet(path)
+    places = stored.where("id % 3 = 0 OR id > 69000").select(*jobs.row_place())
+    found = [r.id for r in jobs.rows_at(places, stored.schema).collect()]
+    assert sorted(found) == [i for i in range(70_000) if i % 3 == 0 or i > 69_000]
+    assert jobs.rows_at(places.limit(0), stored.schema).count() == 0
+
+
+def test_dedupe_stream_moves_digests_only(spark, sf001):
+    moved = jobs.distinct_rows(jobs.trip_stream(spark, sf001), TRIP_COLUMNS, jobs.row_place())
+    assert moved.columns == ["_file", "_number"]
+
+
 def test_stream_aggregates_match_sql(spark, sf001):
     con = duck(sf001)
     assert_same(jobs.stream_route_counts(spark, sf001), con, jobs.STREAM_ROUTE_COUNTS_SQL)
