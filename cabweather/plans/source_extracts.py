@@ -26,7 +26,7 @@ from cabweather.schemas import (
     WEATHER_EXTRACT_SCHEMA,
 )
 from cabweather.sources.csv_io import read_csv, write_csv
-from cabweather.sources.storage import run_folder
+from cabweather.sources.storage import run_folder, write_partitioned
 from cabweather.sources.tables import scan_query
 
 TRIP_QUERY = f"""
@@ -53,10 +53,11 @@ def weather_year_path(folder: str, year: int) -> str:
 
 def store_weather_years(observations: DataFrame, folder: str) -> None:
     """Keeps observations as one Parquet table per calendar year under ``folder``,
-    replacing the years that ``observations`` covers."""
-    (observations.withColumn("year", F.year("date")).hint("rebalance", "year")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(folder))
+    replacing the years that ``observations`` covers.
+
+    Every task writes its own rows of each year, as one task could not take a whole year.
+    """
+    write_partitioned(observations.withColumn("year", F.year("date")), folder, "year", dynamic=True)
 
 
 def kept_years(spark: SparkSession, folder: str) -> list[int]:

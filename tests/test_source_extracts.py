@@ -1,8 +1,10 @@
 """The extract run against a window's expected extracts."""
 
+import datetime as dt
 import os
 
 from cabweather.plans import source_extracts
+from cabweather.schemas import OBSERVATION_SCHEMA
 from cabweather.sources.tables import read_table
 
 
@@ -33,3 +35,13 @@ def test_year_without_a_table_gives_an_empty_extract(spark, sf001, scratch):
     found = {r.extract_name.split("_2022-")[0]: (r.records, r.control_total) for r in manifest}
     assert found["taxi_trip"] == found["weather_2022"] == found["weather_2024"] == (0, None)
     assert found["weather_2023"][0] > 0
+
+
+def test_a_year_is_written_by_all_tasks_that_have_its_rows(spark, scratch):
+    # Made-up observations: 40 stations on one day, dealt over four tasks.
+    rows = [(f"S{i}", dt.date(2023, 5, 1), "PRCP", 1.0, None, None, None, None) for i in range(40)]
+    observations = spark.createDataFrame(rows, OBSERVATION_SCHEMA).repartition(4)
+    source_extracts.store_weather_years(observations, scratch)
+    year = source_extracts.weather_year_path(scratch, 2023)
+    assert len([f for f in os.listdir(year) if f.startswith("part-")]) == 4
+    assert source_extracts.read_weather_year(spark, scratch, 2023).count() == 40
