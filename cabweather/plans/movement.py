area_waiting_cabs: one trip per cab and hour tells who waits

Symptom: area_waiting_cabs shuffled six times the bytes of the trips it reads, and read the trips five times.
Evidence: over 1.71 million trips (0.09 GB) it shuffled 539 MB and read 8.56 million rows in 518 CPU seconds a GB; every trip was copied to two full hours, grouped, put beside all trips again and joined to a summary of days.
Fix: at a full hour only the latest end among the trips started by then matters, so trips are reduced to one per cab and hour, and one window per cab finds the free hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 885 -> 367 s, shuffle 6.37 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.51 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 3951 -> 1524 s, shuffle 39.65 -> 10.36 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.05 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 875 -> 409 s, shuffle 6.38 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.51 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -60,6 +60,11 @@ def full_hour(ts: str) -> Column:
     return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
 
 
+def next_full_hour(ts: str) -> Column:
+    """The first full hour at or after a wall-clock timestamp."""
+    return F.when(full_hour(ts) == F.col(ts), F.col(ts)).otherwise(full_hour(ts) + F.expr("interval 1 hour"))
+
+
 def waiting_cabs(trips: DataFrame) -> DataFrame:
     """``taxi_id``, ``hour_start`` and ``community_area`` of cabs without a fare at a full hour.
 
@@ -69,26 +74,19 @@ def waiting_cabs(trips: DataFrame) -> DataFrame:
     known = trips.where("taxi_id is not null and trip_end_timestamp >= trip_start_timestamp").select(
         "taxi_id", F.col("trip_start_timestamp").alias("start"), F.col("trip_end_timestamp").alias("end"),
         F.col("dropoff_community_area").alias("area"))
-    hour = F.expr("interval 1 hour")
-    next_hour = F.when(full_hour("end") == F.col("end"), F.col("end")).otherwise(full_hour("end") + hour)
+    # At a full hour only the latest end among the trips started by then counts: if it is still
+    # to come, the cab is busy.  So one trip stands for all that start between two full hours.
+    last = known.groupBy("taxi_id", next_full_hour("start")).agg(
+        F.max(F.struct("end", "start", "area")).alias("last")).select("taxi_id", "last.*")
+    by_start = Window.partitionBy("taxi_id").orderBy("start")
+    so_far = by_start.rowsBetween(Window.unboundedPreceding, 0)
+    free = last.select("taxi_id", F.max(F.struct("end", "start", "area")).over(so_far).alias("latest"),
+                       F.lead("start").over(by_start).alias("next_start"))
     # Two full hours lie within the two hours after any end.
-    idle = (known.withColumn("at", F.explode(F.array(next_hour, next_hour + hour)))
-            .groupBy("taxi_id", "at").agg(F.max(F.struct("end", "start", "area"))["area"].alias("area")))
-
-    # A trip is under way if one that started by then ends later.  Days are searched apart, so
-    # a busy cab spreads over many tasks, and hand on the latest end seen before them.
-    day = F.to_date("at").alias("day")
-    starts = known.select("taxi_id", F.col("start").alias("at"), "end", F.lit(None).cast("bigint").alias("area"),
-                          F.lit(False).alias("asks"))
-    asks = idle.select("taxi_id", "at", F.lit(None).cast("timestamp_ntz").alias("end"), "area", F.lit(True).alias("asks"))
-    events = starts.union(asks).select("*", day)
-    so_far = Window.partitionBy("taxi_id", "day").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("taxi_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = events.groupBy("taxi_id", "day").agg(F.max("end").alias("latest")).select(
-        "taxi_id", "day", F.max("latest").over(earlier).alias("carried"))
-    seen = events.withColumn("seen", F.max("end").over(so_far)).where("asks").join(days, ["taxi_id", "day"])
-    return seen.where(F.greatest("seen", "carried") <= F.col("at")).select(
-        "taxi_id", F.col("at").alias("hour_start"), F.col("area").alias("community_area"))
+    first = next_full_hour("latest.end")
+    return free.select("taxi_id", F.explode(F.array(first, first + F.expr("interval 1 hour"))).alias("hour_start"),
+                       F.col("latest.area").alias("community_area"), "next_start").where(
+        "next_start is null or hour_start < next_start").drop("next_start")
 
 
 def area_waiting_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,6 +69,23 @@ def test_cabs_are_grouped_by_short_keys(spark):
     assert any("(taxi#" in line for line in exchanges(shifts_of(trips)))
 
 
+def test_waiting_cabs_are_found_with_two_shuffles(spark):
+    hour = lambda h, minute=0, day=1: dt.datetime(2023, 1, day, h, minute)
+    rows = [("a", hour(8, 10), hour(8, 40), 1), ("a", hour(8, 10), hour(8, 40), 1),     # the same trip twice
+            ("a", hour(8, 20), hour(8, 40), None),               # the later start counts, its area is not known
+            ("a", hour(10, 30), hour(11), 2), ("a", hour(12), hour(12), 3),      # over as it starts
+            ("a", hour(13, 5), hour(1, 30, 3), 4), ("a", hour(20), hour(20, 10), 5),    # others within a long trip
+            ("a", hour(23, 50, 2), hour(23, 55, 2), 6), ("a", hour(5, 0, 3), hour(4, 0, 3), 7),
+            ("b", hour(9), None, 8), (None, hour(9), hour(9, 30), 9)]
+    trips = spark.createDataFrame(rows, "taxi_id string, trip_start_timestamp timestamp_ntz, "
+                                        "trip_end_timestamp timestamp_ntz, dropoff_community_area bigint")
+    waiting = movement.waiting_cabs(trips)
+    assert len(exchanges(waiting)) == 2                  # by cab and hour, then by cab
+    assert sorted(map(tuple, waiting.collect()), key=lambda r: r[1]) == [
+        ("a", hour(9), None), ("a", hour(10), None), ("a", hour(11), 2), ("a", hour(12), 3), ("a", hour(13), 3),
+        ("a", hour(2, 0, 3), 4), ("a", hour(3, 0, 3), 4)]
+
+
 def test_changes_compare_digests_and_count_copies(spark):
     day = dt.datetime(2023, 1, 1)
     schema = "a string, x double, at timestamp_ntz, ym string"
