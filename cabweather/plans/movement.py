area_waiting_cabs: pickups are counted by short digests of their keys

Symptom: area_waiting_cabs still shuffled 2.4 times the bytes it reads, much of it keys of trips that are only counted.
Evidence: over 1.71 million trips 216 MB were shuffled; 40 characters of key went with each pickup, and places without an area were moved and dropped at the end.
Fix: 16-byte digests tell the keys apart, and rows without an area are dropped before they are moved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 885 -> 367 s, shuffle 6.37 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.51 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 3951 -> 1524 s, shuffle 39.65 -> 10.36 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.05 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 875 -> 409 s, shuffle 6.38 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.51 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -94,12 +94,14 @@ def area_waiting_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = RunContext(spark, tables_dir).trips()
     place = ["community_area", "hour_start"]
     cabs = trips.withColumn("taxi_id", id_digest("taxi_id"))
-    waiting = waiting_cabs(cabs).groupBy(*place).agg(F.count(F.lit(1)).alias("waiting_cabs"))
-    pickups = trips.select(F.col("pickup_community_area").alias("community_area"),
-                           full_hour("trip_start_timestamp").alias("hour_start"), "unique_key").distinct().groupBy(
-        *place).agg(F.count("unique_key").alias("pickups"))
+    waiting = waiting_cabs(cabs).where("community_area is not null").groupBy(*place).agg(
+        F.count(F.lit(1)).alias("waiting_cabs"))
+    # Keys are only counted, so their digests are enough to tell them apart.
+    pickups = trips.where("pickup_community_area is not null").select(
+        F.col("pickup_community_area").alias("community_area"), full_hour("trip_start_timestamp").alias("hour_start"),
+        id_digest("unique_key").alias("trip")).distinct().groupBy(*place).agg(F.count("trip").alias("pickups"))
     none = F.lit(0).cast("long")
-    return waiting.join(pickups, place, "full").where("community_area is not null").select(
+    return waiting.join(pickups, place, "full").select(
         *place, F.coalesce("waiting_cabs", none).alias("waiting_cabs"), F.coalesce("pickups", none).alias("pickups"))
 
 

@@ -86,6 +86,16 @@ def test_waiting_cabs_are_found_with_two_shuffles(spark):
         ("a", hour(2, 0, 3), 4), ("a", hour(3, 0, 3), 4)]
 
 
+def test_pickups_are_counted_by_digests(spark, scratch):
+    start = dt.datetime(2023, 1, 1, 8, 10)
+    trips = [{"unique_key": key, "trip_start_timestamp": start, "pickup_community_area": area}
+             for key, area in [("p", 1), ("p", 1), ("q", 1), ("p", 2), ("q", None)]]
+    spark.createDataFrame(trips, TRIP_SCHEMA).write.parquet(os.path.join(scratch, "taxi_trips.parquet"))
+    found = movement.area_waiting_cabs(spark, scratch)
+    assert not any("unique_key#" in line for line in exchanges(found))
+    assert sorted(map(tuple, found.collect())) == [(1, start.replace(minute=0), 0, 2), (2, start.replace(minute=0), 0, 1)]
+
+
 def test_changes_compare_digests_and_count_copies(spark):
     day = dt.datetime(2023, 1, 1)
     schema = "a string, x double, at timestamp_ntz, ym string"
