@@ -1,21 +1,28 @@
 """Cutting each taxi's trips into shifts separated by idle gaps.
 
 A shift is a maximal run of trips in which each start is less than the gap
-after the previous start.  The work is split by taxi and hour, so one busy
-taxi spreads over many tasks: gaps are found inside each hour, and a
-small per-hour summary carries the previous hour's last start and open
-shift across hour boundaries.
+after the previous start.  Time is divided into stretches as long as the gap, so
+the trips of a taxi that start in one stretch always share a shift.  They are
+summed first, which spreads one busy taxi over many tasks, and shifts are
+cut between the sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabweather.functions.scalars import id_digest
 from cabweather.operators.aggregates import money_sum
 
 
+def wall_clock_seconds(ts: Column) -> Column:
+    """Whole seconds since 1970, computed without any time zone, so a daylight-saving
+    change in the session zone never shifts a gap."""
+    return (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+            + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+
+
 def shifts_of(trips: DataFrame, gap_seconds: int = 7200) -> DataFrame:
     """One row per shift: ``taxi_id, shift_start, shift_end, trips, income``.
 
@@ -23,47 +30,20 @@ def shifts_of(trips: DataFrame, gap_seconds: int = 7200) -> DataFrame:
     the id is longer than the rest of what a trip needs here.
     """
     ts = F.col("trip_start_timestamp")
-    rows = (trips.where(F.col("taxi_id").isNotNull() & ts.isNotNull())
-            .select(id_digest("taxi_id").alias("taxi"), ts.alias("ts"), "trip_total"))
-    # Wall-clock seconds since 1970, computed without any time zone, so a
-    # daylight-saving change in the session zone never shifts a gap.
-    ts_col = F.col("ts")
-    secs = (F.datediff(F.to_date(ts_col), F.lit("1970-01-01").cast("date")).cast("long") * 86400
-            + F.hour(ts_col) * 3600 + F.minute(ts_col) * 60 + F.second(ts_col))
-    rows = rows.withColumn("secs", secs).withColumn("chunk", F.floor(F.col("secs") / 3600))
-
-    # Inside each taxi-hour: starts that follow a gap within the hour, and the
-    # latest such start at or before each trip.  The range frame takes in
-    # trips with the same start, so equal starts always share a shift.
-    in_chunk = Window.partitionBy("taxi", "chunk").orderBy("secs")
-    prev = F.lag("secs").over(in_chunk)
-    rows = rows.withColumn(
-        "inner_start", F.when(prev.isNotNull() & (F.col("secs") - prev >= gap_seconds),
-                              F.col("secs")))
-    rows = rows.withColumn(
-        "start_here", F.last("inner_start", ignorenulls=True)
-        .over(in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    # Per taxi-hour summary, carried across hours in time order.
-    summary = rows.groupBy("taxi", "chunk").agg(
-        F.min("secs").alias("first_secs"), F.max("secs").alias("last_secs"),
-        F.max("inner_start").alias("inner_last"))
-    by_taxi = Window.partitionBy("taxi").orderBy("chunk")
-    before = F.lag("last_secs").over(by_taxi)
-    summary = summary.withColumn(
-        "first_start", F.when(before.isNull() | (F.col("first_secs") - before >= gap_seconds),
-                              F.col("first_secs")))
-    summary = summary.withColumn("last_start", F.coalesce("inner_last", "first_start"))
-    summary = summary.withColumn(
-        "carry", F.last("last_start", ignorenulls=True)
-        .over(by_taxi.rowsBetween(Window.unboundedPreceding, -1)))
-
-    rows = rows.join(summary.select("taxi", "chunk", "first_start", "carry"),
-                     ["taxi", "chunk"])
-    rows = rows.withColumn("shift_secs", F.coalesce("start_here", "first_start", "carry"))
-    shifts = rows.groupBy("taxi", "shift_secs").agg(
-        F.min("ts").alias("shift_start"), F.max("ts").alias("shift_end"),
-        F.count(F.lit(1)).alias("trips"), money_sum().alias("income"))
+    stretch = F.floor(wall_clock_seconds(ts) / max(gap_seconds, 1))
+    sums = (trips.where(F.col("taxi_id").isNotNull() & ts.isNotNull())
+            .groupBy(id_digest("taxi_id").alias("taxi"), stretch.alias("stretch"))
+            .agg(F.min(ts).alias("first"), F.max(ts).alias("last"),
+                 F.count(F.lit(1)).alias("trips"), money_sum().alias("income")))
+
+    by_taxi = Window.partitionBy("taxi").orderBy("stretch")
+    idle = wall_clock_seconds(F.col("first")) - wall_clock_seconds(F.lag("last").over(by_taxi))
+    shifts = (sums.withColumn("opens", F.coalesce(idle >= gap_seconds, F.lit(True)))
+              .withColumn("shift", F.count_if("opens").over(by_taxi))
+              .groupBy("taxi", "shift")
+              .agg(F.min("first").alias("shift_start"), F.max("last").alias("shift_end"),
+                   F.sum("trips").alias("trips"), money_sum("income").alias("income")))
+    # One row per taxi is small enough to look up, so the shifts need not be sorted for the join.
     names = trips.select("taxi_id").where("taxi_id is not null").distinct().select(
-        "taxi_id", id_digest("taxi_id").alias("taxi"))
+        "taxi_id", id_digest("taxi_id").alias("taxi")).hint("shuffle_hash")
     return shifts.join(names, "taxi").select("taxi_id", "shift_start", "shift_end", "trips", "income")

@@ -101,6 +101,25 @@ def test_shift_gaps_ignore_the_session_time_zone(spark):
     assert got == [("2023-03-12 01:30:00", 2), ("2023-03-12 05:29:00", 1)]
 
 
+@pytest.mark.parametrize("gap", [600, 5000, 100_000])
+def test_shifts_of_other_gaps_match_sql(spark, sf001, gap):
+    trips = spark.read.parquet(os.path.join(sf001, "taxi_trips.parquet")).distinct()
+    assert_same(shifts_of(trips, gap), duck(sf001), jobs.STREAM_TAXI_SHIFTS_SQL.replace("7200", str(gap)))
+
+
+def test_shifts_with_equal_starts_and_unknown_values(spark, scratch):
+    rows = [("a", "2023-01-01 01:59:59.9", None), ("a", "2023-01-01 01:59:59.9", None), ("a", "2023-01-01 02:00:00", 1.0),
+            ("a", None, 2.0), (None, "2023-01-01 02:00:00", 3.0), ("b", None, 4.0)]
+    spark.createDataFrame(rows, "taxi_id string, ts string, trip_total double").selectExpr(
+        "taxi_id", "cast(ts as timestamp_ntz) as trip_start_timestamp", "trip_total").write.parquet(scratch + "/trips")
+    trips = spark.read.parquet(scratch + "/trips")
+    cut = lambda gap: sorted((r.taxi_id, r.trips, r.income and str(r.income)) for r in shifts_of(trips, gap).collect())
+    assert cut(0) == cut(1) == [("a", 1, "1.00"), ("a", 2, None)]
+    assert cut(2) == [("a", 3, "1.00")]
+    plan = shifts_of(trips)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2          # the trips, and the ids of their taxis
+
+
 def test_streaming_enrichment_equals_batch(spark, sf001):
     from cabweather.plans import trip_weather
 
