@@ -102,13 +102,19 @@ def monthly_refresh_keep_months(spark: SparkSession, tables_dir: str,
     return read_trips_by_month(spark, path)
 
 
+def row_digests(table: DataFrame, key: str = "ym") -> DataFrame:
+    """``key`` and ``_row``, a digest of the whole row: all that ``stored_changes`` needs of a table."""
+    return table.select(key, row_fingerprint(table.columns, double_columns(table)).alias("_row"))
+
+
 def stored_changes(before: DataFrame, after: DataFrame, key: str = "ym") -> DataFrame:
     """Rows of each ``key`` in two states of a table, and how many were added and removed.
 
-    Copies count: three equal rows before and one after are two removed.
+    Copies count: three equal rows before and one after are two removed.  Columns are in the
+    same order in both; a state may also be given as its ``row_digests``.
     """
-    row = row_fingerprint(before.columns, double_columns(before)).alias("_row")
-    signed = before.select(key, row, F.lit(-1).alias("_n")).union(after.select(key, row, F.lit(1).alias("_n")))
+    before, after = (t if "_row" in t.columns else row_digests(t, key) for t in (before, after))
+    signed = before.select(key, "_row", F.lit(-1).alias("_n")).union(after.select(key, "_row", F.lit(1).alias("_n")))
     rows = signed.groupBy(key, "_row").agg(
         F.count_if(F.col("_n") < 0).alias("before"), F.count_if(F.col("_n") > 0).alias("after"))
     change = F.col("after") - F.col("before")
@@ -125,9 +131,9 @@ def refresh_changes(spark: SparkSession, first_tables: str, second_tables: str,
     folder = run_folder(spark, "refresh-changes", out_dir)
     path, kept = os.path.join(folder, "trips"), os.path.join(folder, "trips_before")
     store_trips_by_month(RunContext(spark, first_tables, first_as_of), path)
-    write_partitioned(read_trips_by_month(spark, path), kept)
+    write_partitioned(row_digests(read_trips_by_month(spark, path)), kept)
     store_trips_by_month(RunContext(spark, second_tables, second_as_of), path, replace_months_only=True)
-    return stored_changes(read_trips_by_month(spark, kept), read_trips_by_month(spark, path))
+    return stored_changes(read_partitioned(spark, kept), read_trips_by_month(spark, path))
 
 
 # Expected-result SQL (DuckDB); see plans.common.

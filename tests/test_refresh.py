@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cabweather.plans import refresh, split, trip_weather
-from cabweather.sources.storage import is_complete
+from cabweather.sources.storage import is_complete, read_partitioned
 from cabweather.sources.tables import read_table
 
 
@@ -55,3 +55,12 @@ def test_copies_count_in_changes(spark):
     changes = split.stored_changes(table([("a", 1.0)] * 3 + [("a", None), ("b", 1.0)]),
                                    table([("a", 1.0), ("a", None), ("a", None), ("c", 2.0)]))
     assert rows(changes) == [("a", 4, 3, 1, 2), ("b", 1, 0, 0, 1), ("c", 0, 1, 1, 0)]
+
+
+def test_a_refresh_keeps_digests_of_the_rows_before_it(spark, sf001, scratch):
+    changes = split.refresh_changes(spark, sf001, sf001, "2023-10-15", "2023-12-10", scratch)
+    kept = read_partitioned(spark, os.path.join(scratch, "trips_before"))
+    assert kept.columns == ["_row", "ym"]
+    first = split.trips_by_month(split.RunContext(spark, sf001, "2023-10-15"))
+    assert rows(changes) == rows(split.stored_changes(first, split.read_trips_by_month(spark, os.path.join(scratch, "trips"))))
+    assert rows(split.stored_changes(first, kept).where("added + removed > 0")) == []
